@@ -202,3 +202,95 @@ def evaluation_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
 
 def violation_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
     return violation_breakdown(_air_inputs(spark, root)[3])
+
+
+# -- SQL statements of the same results, for cross-checking on another engine ----
+
+def _scorecard_sql(by_quarter: bool) -> str:
+    from siteledger.plans import air
+
+    def body(sql: str) -> str:
+        return sql.split(air._SITES, 1)[1]
+
+    q = (lambda d: f", strftime({d}, '%Y') || 'Q' || quarter({d}) AS quarter") if by_quarter else (lambda d: "")
+    keys = "account_id, quarter" if by_quarter else "account_id"
+    frame = ("SELECT account_id, quarter FROM fac UNION SELECT account_id, quarter FROM ev "
+             "UNION SELECT account_id, quarter FROM vi UNION SELECT account_id, quarter FROM ac"
+             if by_quarter else
+             "SELECT DISTINCT account_id FROM account_rules WHERE rule_kind = 'domain'")
+    fac = ("SELECT account_id, quarter, count(DISTINCT pgm_sys_id) AS facilities FROM act GROUP BY ALL"
+           if by_quarter else
+           "SELECT account_id, count(DISTINCT pgm_sys_id) AS facilities FROM act WHERE quarter = '2025Q2' GROUP BY ALL")
+    act = air.AIR_ACTIVE_SITES_ASOF_SQL.split(air._SITES + ",", 1)[1]
+    return air._SITES + f""",
+{act.split('SELECT s.account_id, l.quarter', 1)[0].rstrip().rstrip(',')},
+act AS (SELECT s.account_id, l.quarter, s.pgm_sys_id FROM sites s JOIN latest l ON l.pgm_sys_id = s.pgm_sys_id
+        WHERE trim(l.code) IN ('OPR', 'SEA', 'TMP', 'CNS', 'PLN')
+        UNION ALL
+        SELECT s.account_id, c.quarter, s.pgm_sys_id FROM sites s, cal c
+        WHERE s.account_id NOT IN (SELECT account_id FROM hist_accts)),
+ev AS (SELECT *{q('eval_date')} FROM ({body(air.AIR_EVALUATION_FACTS_SQL)})),
+vi AS (SELECT *{q('viol_date')} FROM ({body(air.AIR_VIOLATION_FACTS_SQL)})),
+ac AS (SELECT *{q('action_date')} FROM ({body(air.AIR_ACTION_FACTS_SQL)})),
+fac AS ({fac}),
+e AS (SELECT {keys}, count(DISTINCT eval_key) AS evaluations, count(DISTINCT pgm_sys_id) AS facs_with_eval,
+             count(DISTINCT eval_key) FILTER (WHERE found_violation = 'Y') AS evals_with_viol FROM ev GROUP BY ALL),
+v AS (SELECT {keys}, count(DISTINCT viol_key) AS violations,
+             count(*) FILTER (WHERE days_to_resolve IS NULL) AS open_violations,
+             avg(days_to_resolve) AS avg_days FROM vi GROUP BY ALL),
+a AS (SELECT {keys}, count(DISTINCT action_key) AS enforcement_actions, sum(penalty_amt) AS pen FROM ac GROUP BY ALL),
+frame AS ({frame}),
+b AS (SELECT frame.*, coalesce(facilities, 0) AS facilities, coalesce(evaluations, 0) AS evaluations,
+             coalesce(facs_with_eval, 0) AS facs_with_eval, coalesce(evals_with_viol, 0) AS evals_with_viol,
+             coalesce(violations, 0) AS violations, coalesce(enforcement_actions, 0) AS enforcement_actions,
+             CAST(coalesce(round(pen, 2), 0) AS DOUBLE) AS total_penalties,
+             coalesce(open_violations, 0) AS open_violations,
+             CAST(trunc(avg_days) AS BIGINT) AS avg_days_to_resolve
+      FROM frame LEFT JOIN fac USING ({keys}) LEFT JOIN e USING ({keys}) LEFT JOIN v USING ({keys})
+      LEFT JOIN a USING ({keys})),
+r AS (SELECT *,
+        CASE WHEN evaluations = 0 THEN 0.0 ELSE round_even(evals_with_viol::DOUBLE * 1000 / evaluations, 0) / 10 END AS viol_rate_pct,
+        CASE WHEN facilities = 0 THEN 0.0 ELSE round_even(facs_with_eval::DOUBLE * 1000 / facilities, 0) / 10 END AS eval_rate_pct,
+        CASE WHEN facs_with_eval = 0 THEN 0.0 ELSE round_even(evaluations::DOUBLE * 100 / facs_with_eval, 0) / 100 END AS avg_evals_per_evald_fac,
+        CASE WHEN evals_with_viol = 0 THEN 0.0 ELSE round_even(violations::DOUBLE * 100 / evals_with_viol, 0) / 100 END AS avg_viol_per_hit_eval
+      FROM b)
+SELECT {keys}, facilities, evaluations, facs_with_eval, evals_with_viol, violations, enforcement_actions,
+       total_penalties, open_violations, viol_rate_pct, eval_rate_pct, avg_days_to_resolve,
+       avg_evals_per_evald_fac, avg_viol_per_hit_eval,
+       round_even(facilities * (eval_rate_pct / 100) * avg_evals_per_evald_fac * (viol_rate_pct / 100)
+                  * avg_viol_per_hit_eval * 100, 0) / 100 AS expected_violations
+FROM r
+"""
+
+
+ACCOUNT_SCORECARD_SQL = _scorecard_sql(False)
+QUARTERLY_SCORECARD_SQL = _scorecard_sql(True)
+
+
+def _breakdown_sql() -> tuple[str, str]:
+    from siteledger.plans import air
+    ev = air.AIR_EVALUATION_FACTS_SQL.split(air._SITES, 1)[1]
+    vi = air.AIR_VIOLATION_FACTS_SQL.split(air._SITES, 1)[1]
+    evals = air._SITES + f""",
+ev AS ({ev}),
+t AS (SELECT account_id, count(DISTINCT eval_key) AS total FROM ev GROUP BY ALL),
+g AS (SELECT account_id, eval_type_desc, count(DISTINCT eval_key) AS count,
+             count(*) FILTER (WHERE found_violation = 'Y') AS hits FROM ev WHERE eval_type_desc IS NOT NULL GROUP BY ALL)
+SELECT g.account_id, eval_type_desc, count,
+       round_even(count::DOUBLE * 1000 / total, 0) / 10 AS percent_of_evals,
+       round_even(hits::DOUBLE * 1000 / count, 0) / 10 AS hit_rate_pct
+FROM g JOIN t USING (account_id)
+"""
+    viols = air._SITES + f""",
+vi AS ({vi}),
+t AS (SELECT account_id, count(DISTINCT viol_key) AS total FROM vi GROUP BY ALL),
+g AS (SELECT account_id, viol_short_desc, count(DISTINCT viol_key) AS count, avg(days_to_resolve) AS d
+      FROM vi GROUP BY ALL)
+SELECT g.account_id, viol_short_desc, count, round_even(d * 10, 0) / 10 AS avg_resolve_days,
+       round_even(count::DOUBLE * 1000 / total, 0) / 10 AS percent_of_violations
+FROM g JOIN t USING (account_id)
+"""
+    return evals, viols
+
+
+EVALUATION_BREAKDOWN_SQL, VIOLATION_BREAKDOWN_SQL = _breakdown_sql()
