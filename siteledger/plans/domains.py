@@ -117,6 +117,44 @@ def account_air_sites(facilities: DataFrame, rules_df: DataFrame) -> DataFrame:
             .select("account_id", "pgm_sys_id", "registry_id", "facility_name", "state"))
 
 
+# Source type of filings that are biennial hazardous-waste reports.
+REPORT_SOURCE_TYPE = "B"
+
+
+def reporting_by_cycle(filings: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per account and report cycle: domain-matched sites that filed waste reports, and report rows.
+
+    Report filings are the filings of source type 'B' (current or not); the
+    cycle is the year the report was received (NULL when the date is).
+    """
+    reports = (filings.filter(F.col("source_type") == REPORT_SOURCE_TYPE)
+               .select("handler_id", F.substring("receive_date", 1, 4).alias("report_cycle")))
+    return (reports.join(sites, "handler_id")
+            .groupBy("account_id", "report_cycle")
+            .agg(F.countDistinct("handler_id").alias("sites"), F.count(F.lit(1)).alias("records")))
+
+
+def domain_overview(filings: DataFrame, sites: DataFrame) -> DataFrame:
+    """Headline totals per account domain: matched sites, generator mix of current filings, reports."""
+    cur = current_filings(filings).select("handler_id", "fed_waste_generator")
+    status = generator_status("fed_waste_generator")
+    mix = (cur.join(sites, "handler_id").withColumn("_s", status)
+           .groupBy("account_id")
+           .agg(F.count(F.lit(1)).alias("current_filings"),
+                *[F.countDistinct(F.when(F.col("_s") == label, F.col("handler_id"))).alias(name)
+                  for label, name in (("LQG", "lqg_sites"), ("SQG", "sqg_sites"), ("VSQG", "vsqg_sites"),
+                                      ("Not a Generator", "non_generator_sites"), ("Other", "other_sites"))]))
+    reports = (filings.filter(F.col("source_type") == REPORT_SOURCE_TYPE).select("handler_id")
+               .join(sites, "handler_id").groupBy("account_id")
+               .agg(F.count(F.lit(1)).alias("report_filings"), F.countDistinct("handler_id").alias("reporting_sites")))
+    totals = sites.groupBy("account_id").agg(F.countDistinct("handler_id").alias("domain_sites"))
+    zero = F.lit(0).cast("bigint")
+    out = totals.join(mix, "account_id", "left").join(reports, "account_id", "left")
+    counts = ["current_filings", "lqg_sites", "sqg_sites", "vsqg_sites", "non_generator_sites", "other_sites",
+              "report_filings", "reporting_sites"]
+    return out.select("account_id", "domain_sites", *[F.coalesce(c, zero).alias(c) for c in counts])
+
+
 # -- jobs over a data set folder -------------------------------------------------
 
 def handler_domain_index_job(spark: SparkSession, root: str) -> DataFrame:
@@ -153,6 +191,14 @@ def account_air_sites_job(spark: SparkSession, root: str) -> DataFrame:
     return account_air_sites(t.air_facilities, t.account_rules)
 
 
+def reporting_by_cycle_job(spark: SparkSession, root: str) -> DataFrame:
+    return reporting_by_cycle(Tables(spark, root).handler_filings, domain_sites_job(spark, root))
+
+
+def domain_overview_job(spark: SparkSession, root: str) -> DataFrame:
+    return domain_overview(Tables(spark, root).handler_filings, domain_sites_job(spark, root))
+
+
 # -- SQL statements of the same results, for cross-checking on another engine ----
 
 HANDLER_DOMAIN_INDEX_SQL = """
@@ -223,3 +269,33 @@ ids AS (SELECT DISTINCT dom.account_id, idx.registry_id FROM idx JOIN dom ON upp
 SELECT DISTINCT ids.account_id, a.pgm_sys_id, a.registry_id, a.facility_name, a.state
 FROM ids JOIN air_facilities a ON a.registry_id = ids.registry_id
 """
+
+REPORTING_BY_CYCLE_SQL = f"""
+WITH s AS ({DOMAIN_SITES_SQL})
+SELECT s.account_id, substr(f.receive_date, 1, 4) AS report_cycle, count(DISTINCT f.handler_id) AS sites,
+       count(*) AS records
+FROM handler_filings f JOIN s ON s.handler_id = f.handler_id WHERE f.source_type = 'B' GROUP BY ALL
+"""
+
+DOMAIN_OVERVIEW_SQL = f"""
+WITH s AS ({DOMAIN_SITES_SQL}),
+c AS (SELECT s.account_id, f.handler_id,
+             CASE f.fed_waste_generator WHEN '1' THEN 'LQG' WHEN '2' THEN 'SQG' WHEN '3' THEN 'VSQG'
+                  WHEN 'N' THEN 'Not a Generator' ELSE 'Other' END AS st
+      FROM handler_filings f JOIN s ON s.handler_id = f.handler_id WHERE f.current_record = 'Y'),
+m AS (SELECT account_id, count(*) AS current_filings,
+             count(DISTINCT handler_id) FILTER (WHERE st = 'LQG') AS lqg_sites,
+             count(DISTINCT handler_id) FILTER (WHERE st = 'SQG') AS sqg_sites,
+             count(DISTINCT handler_id) FILTER (WHERE st = 'VSQG') AS vsqg_sites,
+             count(DISTINCT handler_id) FILTER (WHERE st = 'Not a Generator') AS non_generator_sites,
+             count(DISTINCT handler_id) FILTER (WHERE st = 'Other') AS other_sites
+      FROM c GROUP BY ALL),
+r AS (SELECT s.account_id, count(*) AS report_filings, count(DISTINCT f.handler_id) AS reporting_sites
+      FROM handler_filings f JOIN s ON s.handler_id = f.handler_id WHERE f.source_type = 'B' GROUP BY ALL),
+t AS (SELECT account_id, count(DISTINCT handler_id) AS domain_sites FROM s GROUP BY ALL)
+SELECT t.account_id, domain_sites, coalesce(current_filings, 0) AS current_filings,
+       coalesce(lqg_sites, 0) AS lqg_sites, coalesce(sqg_sites, 0) AS sqg_sites, coalesce(vsqg_sites, 0) AS vsqg_sites,
+       coalesce(non_generator_sites, 0) AS non_generator_sites, coalesce(other_sites, 0) AS other_sites,
+       coalesce(report_filings, 0) AS report_filings, coalesce(reporting_sites, 0) AS reporting_sites
+FROM t LEFT JOIN m USING (account_id) LEFT JOIN r USING (account_id)
+"""
