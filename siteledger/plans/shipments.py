@@ -28,9 +28,15 @@ from siteledger.sources.tables import Tables
 
 
 def unique_manifests(manifests: DataFrame, *cols: str) -> DataFrame:
-    """One row per tracking number (repeated rows are exact copies)."""
-    df = manifests.select("manifest_tracking_number", *[c for c in cols if c != "manifest_tracking_number"])
-    return df.dropDuplicates(["manifest_tracking_number"])
+    """One row per tracking number.
+
+    Rows that share a tracking number are exact copies, so a plain
+    ``distinct`` over the selected columns is a de-duplication by tracking
+    number; it runs as a hash aggregation with map-side combining instead of
+    the sort-based aggregation that keeping one arbitrary row per key needs.
+    """
+    return manifests.select("manifest_tracking_number",
+                            *[c for c in cols if c != "manifest_tracking_number"]).distinct()
 
 
 def account_site_units(sites: DataFrame) -> DataFrame:
@@ -168,9 +174,12 @@ def latest_shipments(manifests: DataFrame, sites: DataFrame, k: int = 10) -> Dat
     shuffle, so a busy account never ships all its manifests to one task.
     """
     gens = sites.select("account_id", F.col("handler_id").alias("generator_id")).distinct()
-    m = unique_manifests(manifests, "shipped_date", "generator_id", "des_facility_name", "total_quantity_tons")
+    cols = ["manifest_tracking_number", "shipped_date", "generator_id", "des_facility_name", "total_quantity_tons"]
+    # Keep the account's shipments first, then drop repeated rows: only the
+    # accounts' manifests are shuffled for the de-duplication.
+    m = manifests.select(*cols).join(gens, "generator_id").select("account_id", *cols).distinct()
     w = Window.partitionBy("account_id").orderBy(F.desc_nulls_last("shipped_date"), F.asc("manifest_tracking_number"))
-    return (m.join(gens, "generator_id").withColumn("rank", F.row_number().over(w))
+    return (m.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= k)
             .select("account_id", "rank", "manifest_tracking_number", "shipped_date", "generator_id",
                     "des_facility_name", "total_quantity_tons"))
