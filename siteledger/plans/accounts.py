@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.codes import generator_status
 from siteledger.functions.text import contains_ci
+from siteledger.operators.aggregates import ordered_positions
 from siteledger.operators.rules import RuleSet, assign_accounts, load_rules, match_condition
 from siteledger.sources.tables import FILING_KEY, Tables
 
@@ -125,8 +126,7 @@ def rule_match_counts(filings: DataFrame, rules: RuleSet) -> DataFrame:
 def assigned_sites(sites: DataFrame, account_id: int) -> DataFrame:
     """Sorted distinct (site, name) list of one account, with a 1-based position."""
     one = sites.filter(F.col("account_id") == account_id).select("handler_id", "handler_name").distinct()
-    w = Window.orderBy(F.asc_nulls_last("handler_name"), F.asc("handler_id"))
-    return one.withColumn("position", F.row_number().over(w))
+    return ordered_positions(one, [F.asc_nulls_last("handler_name"), F.asc("handler_id")])
 
 
 # -- jobs over a data set folder -------------------------------------------------
