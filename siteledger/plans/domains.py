@@ -109,9 +109,13 @@ def account_air_sites(facilities: DataFrame, rules_df: DataFrame) -> DataFrame:
     (account, site) once without a further de-duplication shuffle.
     """
     domains = domain_rules(rules_df)
-    idx = registry_domain_index(facilities).withColumn("_d", F.upper(F.trim("domain")))
-    ids = (idx.join(F.broadcast(domains), idx["_d"] == domains["domain"])
-           .select(domains["account_id"], idx["registry_id"]).distinct())
+    emails = (facilities.select("registry_id", F.explode("contact_emails").alias("email"))
+              .withColumn("_domain", email_domain("email"))
+              .filter(is_present("_domain"))
+              .withColumn("_d", F.upper(F.trim("_domain"))))
+    # Match domains before de-duplicating, so only the matched pairs shuffle.
+    ids = (emails.join(F.broadcast(domains), emails["_d"] == domains["domain"])
+           .select(domains["account_id"], emails["registry_id"]).distinct())
     return (facilities.select("pgm_sys_id", "registry_id", "facility_name", "state")
             .join(ids, "registry_id")
             .select("account_id", "pgm_sys_id", "registry_id", "facility_name", "state"))

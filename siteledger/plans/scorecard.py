@@ -26,7 +26,7 @@ from siteledger.operators.rules import domain_rules
 from siteledger.plans.air import (DEFAULT_WINDOW, ScoreWindow, action_facts, active_sites_asof,
                                   evaluation_facts, violation_facts)
 from siteledger.plans.domains import account_air_sites
-from siteledger.session import job_dir, shared_dir
+from siteledger.session import job_dir, materialize
 from siteledger.sources.tables import Tables
 
 MEASURES = ("facilities", "evaluations", "facs_with_eval", "evals_with_viol", "violations",
@@ -171,11 +171,10 @@ def violation_breakdown(viols: DataFrame) -> DataFrame:
 
 def _air_inputs(spark: SparkSession, root: str, window: ScoreWindow = DEFAULT_WINDOW):
     t = Tables(spark, root)
-    shared_dir(spark)
     # The account sites feed four fact joins and the status history; storing
-    # them once in the shared checkpoint folder keeps each of those plans
-    # from re-deriving the domain index.
-    sites = account_air_sites(t.air_facilities, t.account_rules).checkpoint()
+    # them once in the shared folder keeps each of those plans from
+    # re-deriving the domain index.
+    sites = materialize(account_air_sites(t.air_facilities, t.account_rules), "account_air_sites")
     accounts = domain_rules(t.account_rules).select("account_id").distinct()
     return (accounts, active_sites_asof(t.air_status_history, sites, window),
             evaluation_facts(t.air_evaluations, sites, window),

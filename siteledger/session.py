@@ -64,3 +64,17 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder below :func:`shared_dir` for one stored table or stream."""
     return os.path.join(shared_dir(spark), "siteledger", *parts)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but computes the plan only once
+    (an RDD checkpoint recomputes it for the write), and the stored files
+    survive the loss of any executor.
+    """
+    import uuid
+
+    path = job_dir(df.sparkSession, "stage", name, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
