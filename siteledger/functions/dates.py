@@ -71,3 +71,13 @@ def window_start(as_of: dt.date, years_lookback: int) -> dt.date:
 
 def as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
+
+
+def utc_date(col: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone.
+
+    Works from epoch seconds, so a session configured for another zone does
+    not move instants near midnight to a neighbouring day.
+    """
+    c = _col(col)
+    return F.date_from_unix_date(F.floor(c.cast("double") / 86400).cast("int"))

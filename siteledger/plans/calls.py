@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteledger.functions.dates import utc_date
 from siteledger.functions.text import url_id
 
 
@@ -22,7 +23,7 @@ def call_timeline(records: DataFrame) -> DataFrame:
 
 def call_duration_stats(timeline: DataFrame) -> DataFrame:
     """Per UTC day of the start: calls, timed calls, mean and total minutes."""
-    return (timeline.groupBy(F.to_date("started").alias("day"))
+    return (timeline.groupBy(utc_date("started").alias("day"))
             .agg(F.count(F.lit(1)).alias("calls"), F.count("minutes").alias("timed"),
                  F.avg("minutes").alias("mean_minutes"),
                  F.coalesce(F.sum("minutes"), F.lit(0.0)).alias("total_minutes")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions.codes import generator_status
-from siteledger.functions.dates import parse_compact, snapshot_stamp
+from siteledger.functions.dates import parse_compact, snapshot_stamp, utc_date
 from siteledger.functions.hazmat import parse_shipping_description, shipping_field
 from siteledger.functions.numbers import amount_or_zero, to_decimal, to_double
 from siteledger.functions.text import email_domain, like_any
@@ -200,8 +200,8 @@ def late_manifest_audit(manifests: DataFrame, late_days: int = 90) -> DataFrame:
     m = (unique_manifests(manifests, "shipped_date", "loaded_at", "generator_location_state")
          .withColumn("shipped", parse_compact("shipped_date"))
          .filter(F.col("shipped").isNotNull())
-         .withColumn("lag_days", F.datediff(F.to_date("loaded_at"), F.col("shipped")).cast("bigint"))
-         .withColumn("load_month", F.trunc(F.to_date("loaded_at"), "month")))
+         .withColumn("lag_days", F.datediff(utc_date("loaded_at"), F.col("shipped")).cast("bigint"))
+         .withColumn("load_month", F.trunc(utc_date("loaded_at"), "month")))
     return (m.groupBy("generator_location_state", "load_month")
             .agg(F.count(F.lit(1)).alias("manifests"), F.count_if(F.col("lag_days") > late_days).alias("late"),
                  F.max("lag_days").alias("max_lag_days")))
@@ -227,7 +227,7 @@ def approx_shipment_weight_quantiles(manifests: DataFrame, accuracy: int = 10000
 
 def weekly_snapshot_stamp(manifests: DataFrame) -> DataFrame:
     """Manifest loads per weekly snapshot (Monday of the UTC load date)."""
-    return (manifests.withColumn("snapshot", snapshot_stamp(F.to_date("loaded_at")))
+    return (manifests.withColumn("snapshot", snapshot_stamp(utc_date("loaded_at")))
             .groupBy("snapshot")
             .agg(F.count(F.lit(1)).alias("row_count"), F.min("loaded_at").alias("first_loaded"),
                  F.max("loaded_at").alias("last_loaded")))

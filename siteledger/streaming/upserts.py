@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions.codes import generator_status
-from siteledger.functions.dates import parse_compact
+from siteledger.functions.dates import parse_compact, utc_date
 from siteledger.functions.numbers import amount_or_zero
 
 
@@ -116,7 +116,7 @@ def daily_tons_stream(manifests: DataFrame, late_days: int = 90) -> DataFrame:
     m = (manifests.dropDuplicates(["manifest_tracking_number"])
          .withColumn("shipped_day", parse_compact("shipped_date"))
          .filter(F.col("shipped_day").isNotNull()))
-    late = F.datediff(F.to_date("loaded_at"), F.col("shipped_day")) > late_days
+    late = F.datediff(utc_date("loaded_at"), F.col("shipped_day")) > late_days
     return (m.groupBy("shipped_day")
             .agg(F.count(F.lit(1)).alias("manifests"),
                  F.sum(amount_or_zero("total_quantity_tons")).alias("tons"),
