@@ -161,23 +161,21 @@ def latest_status(history: DataFrame) -> DataFrame:
 def active_sites_asof(history: DataFrame, sites: DataFrame, window: ScoreWindow = DEFAULT_WINDOW) -> DataFrame:
     """(account, quarter, site) for every account site operating at the quarter's end.
 
-    As-of join without a range join: each status point is valid until the
-    site's next point, and the quarter ends inside that interval are picked
-    from the calendar literal with ``filter`` + ``explode``.  An account whose
-    sites have no parseable history at all counts every site as operating.
+    As-of join without a range join or a per-site window: each status point
+    is paired with the quarter ends on or after its date (picked from the
+    calendar literal with ``filter`` + ``explode``, at most one per quarter),
+    and ``max_by`` over (site, quarter) keeps the latest point.  That is a
+    plain aggregation, so partial aggregation runs before the shuffle and a
+    site with a very long history is spread over many map tasks.  An account
+    whose sites have no parseable history at all counts every site as
+    operating.
     """
-    from pyspark.sql import Window
-
     pts = status_points(history)
-    w = Window.partitionBy("pgm_sys_id").orderBy("status_date")
-    spans = pts.withColumn("valid_to", F.lead("status_date").over(w))
     cal = calendar_array(window)
-    covered = (spans
-               .withColumn("q", F.explode(F.filter(
-                   cal, lambda c: (c["q_end"] >= F.col("status_date"))
-                   & (F.col("valid_to").isNull() | (c["q_end"] < F.col("valid_to"))))))
-               .filter(is_active_air_status("status_code"))
-               .select("pgm_sys_id", F.col("q.quarter").alias("quarter")))
+    latest = (pts.withColumn("q", F.explode(F.filter(cal, lambda c: c["q_end"] >= F.col("status_date"))))
+              .groupBy("pgm_sys_id", F.col("q.quarter").alias("quarter"))
+              .agg(F.max_by("status_code", "status_date").alias("status_code")))
+    covered = latest.filter(is_active_air_status("status_code")).select("pgm_sys_id", "quarter")
     acct_sites = sites.select("account_id", "pgm_sys_id").distinct()
     with_history = acct_sites.join(pts.select("pgm_sys_id").distinct(), "pgm_sys_id", "left_semi")
     accounts_with_history = with_history.select("account_id").distinct()
