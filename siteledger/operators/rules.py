@@ -74,14 +74,15 @@ def load_rules(rules_df: DataFrame) -> RuleSet:
     rows = (rules_df
             .select("account_id", "rule_order", "rule_kind", "field", "any_of", "none_of",
                     "ignore_case", "label")
-            .dropDuplicates()
             .limit(MAX_RULE_TERMS + 1)
             .collect())
     if len(rows) > MAX_RULE_TERMS:
         raise ValueError(f"rules table has more than {MAX_RULE_TERMS} rows")
-    rules = tuple(Rule(int(r.account_id), int(r.rule_order), r.rule_kind, r.field,
-                       tuple(r.any_of or ()), tuple(r.none_of or ()), bool(r.ignore_case), r.label)
-                  for r in rows)
+    # Repeated rule rows are harmless but are dropped here, on the bounded list.
+    rules = tuple(sorted({Rule(int(r.account_id), int(r.rule_order), r.rule_kind, r.field,
+                               tuple(r.any_of or ()), tuple(r.none_of or ()), bool(r.ignore_case), r.label)
+                          for r in rows}, key=lambda r: (r.account_id, r.rule_order, r.rule_kind, r.field,
+                                                        r.any_of, r.none_of, r.ignore_case, r.label or "")))
     terms = sum(len(r.any_of) + len(r.none_of) for r in rules)
     if terms > MAX_RULE_TERMS:
         raise ValueError(f"rules hold {terms} pattern terms, more than {MAX_RULE_TERMS}")
