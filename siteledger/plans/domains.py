@@ -142,12 +142,16 @@ def domain_overview(filings: DataFrame, sites: DataFrame) -> DataFrame:
     """Headline totals per account domain: matched sites, generator mix of current filings, reports."""
     cur = current_filings(filings).select("handler_id", "fed_waste_generator")
     status = generator_status("fed_waste_generator")
-    mix = (cur.join(sites, "handler_id").withColumn("_s", status)
-           .groupBy("account_id")
-           .agg(F.count(F.lit(1)).alias("current_filings"),
-                *[F.countDistinct(F.when(F.col("_s") == label, F.col("handler_id"))).alias(name)
-                  for label, name in (("LQG", "lqg_sites"), ("SQG", "sqg_sites"), ("VSQG", "vsqg_sites"),
-                                      ("Not a Generator", "non_generator_sites"), ("Other", "other_sites"))]))
+    labels = (("LQG", "lqg_sites"), ("SQG", "sqg_sites"), ("VSQG", "vsqg_sites"),
+              ("Not a Generator", "non_generator_sites"), ("Other", "other_sites"))
+    # One row per (account, site) with a flag per status, then counts: the
+    # per-status distinct counts need no Expand.
+    per_site = (cur.join(sites, "handler_id").withColumn("_s", status)
+                .groupBy("account_id", "handler_id")
+                .agg(F.count(F.lit(1)).alias("_filings"),
+                     *[F.max(F.col("_s") == label).alias(name) for label, name in labels]))
+    mix = per_site.groupBy("account_id").agg(
+        F.sum("_filings").alias("current_filings"), *[F.count_if(name).alias(name) for _, name in labels])
     reports = (filings.filter(F.col("source_type") == REPORT_SOURCE_TYPE).select("handler_id")
                .join(sites, "handler_id").groupBy("account_id")
                .agg(F.count(F.lit(1)).alias("report_filings"), F.countDistinct("handler_id").alias("reporting_sites")))

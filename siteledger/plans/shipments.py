@@ -95,11 +95,12 @@ def generator_stats(manifests: DataFrame, year: str = "2024") -> DataFrame:
                          F.avg("tons").alias("tons_mean"))
     m_med = exact_median(per_gen, "manifests").withColumnRenamed("median", "manifests_median")
     t_med = exact_median(per_gen, "tons").withColumnRenamed("median", "tons_median")
-    one = (totals.withColumn("_k", F.lit(1))
-           .join(m_med.withColumn("_k", F.lit(1)), "_k", "left")
-           .join(t_med.withColumn("_k", F.lit(1)), "_k", "left"))
-    return one.select("generators", "manifests_sum", "manifests_mean", "manifests_median",
-                      "tons_sum", "tons_mean", "tons_median")
+    # Three one-row results become one row: stack them and keep each column's value.
+    stacked = totals.unionByName(m_med, allowMissingColumns=True).unionByName(t_med, allowMissingColumns=True)
+    cols = ["generators", "manifests_sum", "manifests_mean", "manifests_median", "tons_sum", "tons_mean",
+            "tons_median"]
+    return stacked.agg(*[F.max(c).alias(c) for c in cols]).select(
+        F.coalesce("generators", F.lit(0).cast("bigint")).alias("generators"), *cols[1:])
 
 
 def vendor_ranking(manifests: DataFrame, filings: DataFrame, sites: DataFrame) -> DataFrame:

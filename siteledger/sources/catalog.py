@@ -1,8 +1,8 @@
 """Data set catalog: tables with row counts, columns with types, e-mail-like columns.
 
-Row counts of all tables are one union of per-table counts, so Spark runs the
-counts as one job (each table's count reads only Parquet metadata and row
-groups, no column data).  E-mail profiling scans each table once: its text
+Row counts of all tables are one aggregation over the union of the tables,
+tagged with their names, so Spark counts them in one job with one small
+shuffle (the scans read no column data).  E-mail profiling scans each table once: its text
 columns are unpivoted into (column, value) pairs, filtered to values holding
 '@', then counted and sampled per column.
 """
@@ -21,9 +21,9 @@ from siteledger.sources.tables import Tables
 def table_inventory(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
     """One row per listed table: name and row count (repeated rows included)."""
     t = Tables(spark, root)
-    counts = [t.table(name).select(F.lit(name).alias("table_name")).groupBy("table_name")
-              .agg(F.count(F.lit(1)).alias("row_count")) for name in tables]
-    found = reduce(lambda a, b: a.unionByName(b), counts)
+    tagged = [t.table(name).select(F.lit(name).alias("table_name")) for name in tables]
+    found = (reduce(lambda a, b: a.unionByName(b), tagged)
+             .groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count")))
     names = spark.createDataFrame([(n,) for n in tables], "table_name string")
     return (names.join(found, "table_name", "left")
             .select("table_name", F.coalesce("row_count", F.lit(0).cast("bigint")).alias("row_count")))
