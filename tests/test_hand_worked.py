@@ -201,3 +201,17 @@ def test_many_accounts_equal_one_at_a_time(spark, rule_case):
     alone = assign_accounts(filings, load_rules(rules_df)).select("handler_id", "business_unit").collect()
     assert sorted((r.handler_id, r.business_unit) for r in together if r.account_id == 2) == \
         sorted(tuple(r) for r in alone)
+
+
+def test_corrective_action_rate(spark):
+    from siteledger.plans.corrective import corrective_action_rate
+    filings = spark.createDataFrame([
+        ("H1", "Y", "1", None, None), ("H2", "Y", "1", None, None), ("H3", "Y", "1", None, None),
+        ("H4", "Y", None, "Y", None), ("H5", "N", "1", None, None), ("H1", "Y", "1", None, None)],
+        "handler_id string, current_record string, fed_waste_generator string, transporter string, "
+        "tsd_activity string")
+    events = spark.createDataFrame([("H1", "E1"), ("H1", "E1"), ("H2", "E2"), ("H5", "E5"), ("H9", "E9")],
+                                   "area_handler_id string, event_handler_id string")
+    got = {(r.generator_status, r.handler_type): (r.sites, r.event_sites, r.rate)
+           for r in corrective_action_rate(filings, events).collect()}
+    assert got == {("LQG", "Generator"): (3, 2, 66.7), ("Other", "Transporter"): (1, 0, 0.0)}
