@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.dates import quarter_label
 from siteledger.functions.numbers import pct, round_to, safe_ratio
+from siteledger.operators.aggregates import nest_records
 from siteledger.operators.rules import domain_rules
 from siteledger.plans.air import (DEFAULT_WINDOW, ScoreWindow, action_facts, active_sites_asof,
                                   evaluation_facts, violation_facts)
@@ -167,6 +168,23 @@ def violation_breakdown(viols: DataFrame) -> DataFrame:
                     pct("count", "_total").alias("percent_of_violations")))
 
 
+def scorecard_with_breakdowns(card: DataFrame, evals: DataFrame, viols: DataFrame) -> DataFrame:
+    """The overall scorecard with both breakdowns nested as arrays of records per account.
+
+    Accounts without evaluations or violations get empty arrays.
+    """
+    ev = nest_records(evaluation_breakdown(evals), ["account_id"],
+                      ["eval_type_desc", "count", "percent_of_evals", "hit_rate_pct"], "eval_type_breakdown")
+    vi = nest_records(violation_breakdown(viols), ["account_id"],
+                      ["viol_short_desc", "count", "avg_resolve_days", "percent_of_violations"],
+                      "viol_short_breakdown")
+    out = card.join(ev, "account_id", "left").join(vi, "account_id", "left")
+    return (out.withColumn("eval_type_breakdown",
+                           F.coalesce("eval_type_breakdown", F.array().cast(ev.schema["eval_type_breakdown"].dataType)))
+            .withColumn("viol_short_breakdown",
+                        F.coalesce("viol_short_breakdown", F.array().cast(vi.schema["viol_short_breakdown"].dataType))))
+
+
 # -- jobs over a data set folder -------------------------------------------------
 
 def _air_inputs(spark: SparkSession, root: str, window: ScoreWindow = DEFAULT_WINDOW):
@@ -187,6 +205,12 @@ def account_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
     return account_scorecard(accounts, active, ev, vi, ac)
 
 
+def account_scorecard_detail_job(spark: SparkSession, root: str) -> DataFrame:
+    """The overall air scorecard with its evaluation and violation breakdowns nested per account."""
+    accounts, active, ev, vi, ac = _air_inputs(spark, root)
+    return scorecard_with_breakdowns(account_scorecard(accounts, active, ev, vi, ac), ev, vi)
+
+
 def quarterly_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
     """Compute the quarterly air scorecard for all accounts and store it.
 

@@ -215,3 +215,14 @@ def test_corrective_action_rate(spark):
     got = {(r.generator_status, r.handler_type): (r.sites, r.event_sites, r.rate)
            for r in corrective_action_rate(filings, events).collect()}
     assert got == {("LQG", "Generator"): (3, 2, 66.7), ("Other", "Transporter"): (1, 0, 0.0)}
+
+
+def test_scorecard_with_nested_breakdowns(spark, air_case):
+    _, active, ev, vi, ac = air_case
+    accounts = spark.createDataFrame([(1,), (3,)], "account_id bigint")
+    card = scorecard.account_scorecard(accounts, active, ev, vi, ac, WINDOW)
+    rows = {r.account_id: r for r in scorecard.scorecard_with_breakdowns(card, ev, vi).collect()}
+    assert [tuple(x) for x in rows[1].eval_type_breakdown] == [("Inspection", 2, 66.7, 100.0), ("Review", 1, 33.3, 0.0)]
+    assert [tuple(x) for x in rows[1].viol_short_breakdown] == [("Air Program Violation", 1, 5.0, 33.3),
+                                                               ("Title V", 2, 10.0, 66.7)]
+    assert rows[3].eval_type_breakdown == [] and rows[3].viol_short_breakdown == []
