@@ -198,6 +198,49 @@ def violation_leaderboard(sites: DataFrame, facilities: DataFrame, violations: D
             .agg(F.countDistinct("activity_id").alias("violations"), F.max("viol_date").alias("latest")))
 
 
+# -- typed event tables ----------------------------------------------------------
+
+TYPED_FACT_COLUMNS = ("fact", "pgm_sys_id", "activity_id", "event_date", "resolved", "penalty")
+
+
+def typed_air_facts(evaluations: DataFrame, violations: DataFrame, actions: DataFrame) -> dict[str, DataFrame]:
+    """The three raw air event tables as typed rows, repeats kept, keyed by fact name.
+
+    Text dates are parsed once here (month-day-year with '-' for
+    evaluations and violations, '/' for actions; unparseable text gives
+    NULL), so jobs reading the stored tables filter typed dates that Parquet
+    statistics can prune.
+    """
+    no_date = F.lit(None).cast("date")
+    no_amount = F.lit(None).cast("decimal(18,2)")
+    return {
+        "evaluation": evaluations.select(
+            F.lit("evaluation").alias("fact"), "pgm_sys_id", "activity_id",
+            parse_mdy_dash("actual_end_date").alias("event_date"), no_date.alias("resolved"),
+            no_amount.alias("penalty")),
+        "violation": violations.select(
+            F.lit("violation").alias("fact"), "pgm_sys_id", "activity_id",
+            parse_mdy_dash("earliest_frv_determ_date").alias("event_date"),
+            parse_mdy_dash("hpv_resolved_date").alias("resolved"), no_amount.alias("penalty")),
+        "action": actions.select(
+            F.lit("action").alias("fact"), "pgm_sys_id", "activity_id",
+            parse_mdy_slash("action_date").alias("event_date"), no_date.alias("resolved"),
+            amount_or_zero("penalty_amount", 18, 2).alias("penalty")),
+    }
+
+
+def store_typed_air_facts(facts: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write one typed table per fact below ``root`` (each replaced whole) and return them stacked."""
+    from functools import reduce
+
+    stored = []
+    for name, df in facts.items():
+        path = f"{root.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        stored.append(df.sparkSession.read.parquet(path))
+    return reduce(lambda a, b: a.unionByName(b), stored).select(*TYPED_FACT_COLUMNS)
+
+
 # -- jobs over a data set folder -------------------------------------------------
 
 def _air(spark: SparkSession, root: str) -> tuple[Tables, DataFrame]:
@@ -243,6 +286,15 @@ def violation_leaderboard_job(spark: SparkSession, root: str) -> DataFrame:
     return violation_leaderboard(sites, t.air_facilities, t.air_violations)
 
 
+def typed_air_facts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the typed air event tables in the shared folder and return their rows."""
+    from siteledger.session import job_dir
+
+    t = Tables(spark, root)
+    facts = typed_air_facts(t.air_evaluations, t.air_violations, t.air_actions)
+    return store_typed_air_facts(facts, job_dir(spark, "typed_air_facts"))
+
+
 # -- SQL statements of the same results, for cross-checking on another engine ----
 
 def _mdy(col: str, sep: str) -> str:
@@ -334,3 +386,14 @@ FROM sites s JOIN air_facilities a ON a.pgm_sys_id = s.pgm_sys_id
 LEFT JOIN air_violations v ON v.pgm_sys_id = s.pgm_sys_id
 GROUP BY ALL
 """
+
+TYPED_AIR_FACTS_SQL = f"""
+SELECT 'evaluation' AS fact, pgm_sys_id, activity_id, {_mdy('actual_end_date', '-')} AS event_date,
+       CAST(NULL AS DATE) AS resolved, CAST(NULL AS DECIMAL(18,2)) AS penalty FROM air_evaluations
+UNION ALL
+SELECT 'violation', pgm_sys_id, activity_id, {_mdy('earliest_frv_determ_date', '-')},
+       {_mdy('hpv_resolved_date', '-')}, CAST(NULL AS DECIMAL(18,2)) FROM air_violations
+UNION ALL
+SELECT 'action', pgm_sys_id, activity_id, {_mdy('action_date', '/')}, CAST(NULL AS DATE),
+       coalesce(TRY_CAST(trim(penalty_amount) AS DECIMAL(18,2)), 0) FROM air_actions
+"""
