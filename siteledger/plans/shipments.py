@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions.codes import generator_status
-from siteledger.functions.dates import parse_compact, snapshot_stamp, utc_date
+from siteledger.functions.dates import parse_compact, quarter_label, snapshot_stamp, utc_date
 from siteledger.functions.hazmat import parse_shipping_description, shipping_field
-from siteledger.functions.numbers import amount_or_zero, to_decimal, to_double
+from siteledger.functions.numbers import amount_or_zero, pct, to_decimal, to_double
 from siteledger.functions.text import email_domain, like_any
 from siteledger.operators.aggregates import distinct_counts, exact_median, null_safe_join
 from siteledger.operators.rules import load_rules
@@ -108,13 +108,7 @@ def vendor_ranking(manifests: DataFrame, filings: DataFrame, sites: DataFrame) -
     gens = sites.select("account_id", F.col("handler_id").alias("generator_id")).distinct()
     m = manifests.select("manifest_tracking_number", "generator_id", "des_facility_id", "transporter_ids")
     acct = m.join(gens, "generator_id")
-    vendors = acct.select(
-        "account_id", "manifest_tracking_number",
-        F.explode(F.concat(
-            F.transform(F.coalesce("transporter_ids", F.array().cast("array<string>")),
-                        lambda t: F.struct(F.lit("transport").alias("vendor_type"), t.alias("vendor_id"))),
-            F.array(F.struct(F.lit("disposal").alias("vendor_type"), F.col("des_facility_id").alias("vendor_id")))
-        )).alias("v"))
+    vendors = _vendor_rows(acct, "account_id")
     counts = (vendors.select("account_id", "v.vendor_type", "v.vendor_id", "manifest_tracking_number")
               .distinct()
               .groupBy("account_id", "vendor_type", "vendor_id").agg(F.count(F.lit(1)).alias("manifests")))
@@ -125,6 +119,49 @@ def vendor_ranking(manifests: DataFrame, filings: DataFrame, sites: DataFrame) -
             .select("account_id", "vendor_type", "vendor_id", "vendor_name", "domain", "manifests"))
 
 
+def _vendor_rows(acct: DataFrame, *keep: str) -> DataFrame:
+    """One row per (manifest, vendor): each transporter in carrying order, then the disposal site."""
+    return acct.select(
+        *keep, "manifest_tracking_number",
+        F.explode(F.concat(
+            F.transform(F.coalesce("transporter_ids", F.array().cast("array<string>")),
+                        lambda t: F.struct(F.lit("transport").alias("vendor_type"), t.alias("vendor_id"))),
+            F.array(F.struct(F.lit("disposal").alias("vendor_type"), F.col("des_facility_id").alias("vendor_id")))
+        )).alias("v"))
+
+
+def account_vendor_trend(manifests: DataFrame, sites: DataFrame) -> DataFrame:
+    """Distinct manifests per company, vendor and shipping quarter, with the vendor's share.
+
+    Shows when a company moves its waste to other transporters or disposal
+    sites.  The quarter comes from the shipped date (NULL when it is absent or
+    not a date, kept as its own group).  ``share_pct`` is the vendor's
+    manifests over the company's distinct manifests in that quarter, so a
+    quarter's disposal shares add up to 100 and transport shares may exceed
+    it when several carriers move one manifest.  Each manifest has exactly
+    one disposal row, so the quarter's total is the sum of its disposal
+    counts, taken with a window over the already aggregated vendor rows (one
+    row per vendor) instead of a second scan.  The vendor counts are a
+    two-level aggregation whose first shuffle key holds the tracking number,
+    so a company that ships a large share of all manifests is spread over
+    tasks.
+    """
+    gens = sites.select("account_id", F.col("handler_id").alias("generator_id")).distinct()
+    m = manifests.select("manifest_tracking_number", "generator_id", "des_facility_id", "transporter_ids",
+                         quarter_label(parse_compact("shipped_date")).alias("quarter"))
+    acct = m.join(gens, "generator_id")
+    vendors = _vendor_rows(acct, "account_id", "quarter")
+    counts = (vendors.select("account_id", "quarter", "v.vendor_type", "v.vendor_id", "manifest_tracking_number")
+              .distinct()
+              .groupBy("account_id", "quarter", "vendor_type", "vendor_id")
+              .agg(F.count(F.lit(1)).alias("manifests")))
+    in_quarter = Window.partitionBy("account_id", "quarter")
+    total = F.sum(F.when(F.col("vendor_type") == "disposal", F.col("manifests"))).over(in_quarter)
+    return (counts.withColumn("quarter_manifests", total)
+            .select("account_id", "quarter", "vendor_type", "vendor_id", "manifests",
+                    pct("manifests", "quarter_manifests", 1).alias("share_pct")))
+
+
 def parse_shipping_descriptions(lines: DataFrame) -> DataFrame:
     """Parsed fields of every distinct printed shipping description."""
     d = lines.select("dot_printed_information").filter(F.col("dot_printed_information").isNotNull()).distinct()
@@ -250,6 +287,29 @@ def typed_manifests(manifests: DataFrame) -> DataFrame:
         "loaded_at")
 
 
+def typed_manifest_quality(manifests: DataFrame) -> DataFrame:
+    """Per generator state: distinct manifests and how many lack usable dates or quantities.
+
+    A value is unusable when the typed manifest table holds NULL for it:
+    absent, blank, or text that does not parse (dates as yyyyMMdd, quantities
+    as decimals).  ``unusable`` counts manifests that tonnage reports cannot
+    place, lacking a shipped date or a tonnage, and ``unusable_pct`` its share.
+    The state is NULL for manifests without one.
+    """
+    m = unique_manifests(manifests, "generator_location_state", "shipped_date", "received_date",
+                         "total_quantity_kg", "total_quantity_tons")
+    no_shipped = parse_compact("shipped_date").isNull()
+    no_tons = to_decimal("total_quantity_tons").isNull()
+    out = m.groupBy("generator_location_state").agg(
+        F.count(F.lit(1)).alias("manifests"),
+        F.count_if(no_shipped).alias("no_shipped_date"),
+        F.count_if(parse_compact("received_date").isNull()).alias("no_received_date"),
+        F.count_if(to_decimal("total_quantity_kg").isNull()).alias("no_kg"),
+        F.count_if(no_tons).alias("no_tons"),
+        F.count_if(no_shipped | no_tons).alias("unusable"))
+    return out.withColumn("unusable_pct", pct("unusable", "manifests", 1))
+
+
 def store_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table whole, replacing the earlier copy, and return the stored rows.
 
@@ -289,6 +349,11 @@ def vendor_ranking_job(spark: SparkSession, root: str) -> DataFrame:
     return vendor_ranking(t.manifests, t.handler_filings, sites)
 
 
+def account_vendor_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    t, sites = _sites(spark, root)
+    return account_vendor_trend(t.manifests, sites)
+
+
 def parse_shipping_descriptions_job(spark: SparkSession, root: str) -> DataFrame:
     return parse_shipping_descriptions(Tables(spark, root).waste_lines)
 
@@ -332,6 +397,10 @@ def typed_manifests_job(spark: SparkSession, root: str) -> DataFrame:
     return store_table(typed_manifests(Tables(spark, root).manifests), job_dir(spark, "typed_manifests"))
 
 
+def typed_manifest_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    return typed_manifest_quality(Tables(spark, root).manifests)
+
+
 # -- SQL statements of the same results, for cross-checking on another engine ----
 
 def _account_sites_cte() -> str:
@@ -383,6 +452,38 @@ SELECT v.account_id, v.vendor_type, v.vendor_id, d.vendor_name, d.domain, count(
 FROM v JOIN d USING (vendor_id) GROUP BY ALL
 """
 
+_QUARTER = "CAST(year(d) AS VARCHAR) || 'Q' || CAST(quarter(d) AS VARCHAR)"
+
+ACCOUNT_VENDOR_TREND_SQL = _account_sites_cte() + f""",
+g AS (SELECT DISTINCT account_id, handler_id FROM s),
+md AS (SELECT g.account_id, m.manifest_tracking_number, m.transporter_ids, m.des_facility_id, {_SHIPPED} AS d
+       FROM manifests m JOIN g ON m.generator_id = g.handler_id),
+am AS (SELECT *, {_QUARTER} AS quarter FROM md),
+v AS (SELECT account_id, quarter, 'transport' AS vendor_type, unnest(transporter_ids) AS vendor_id, manifest_tracking_number FROM am
+      UNION ALL SELECT account_id, quarter, 'disposal', des_facility_id, manifest_tracking_number FROM am),
+c AS (SELECT account_id, quarter, vendor_type, vendor_id, count(DISTINCT manifest_tracking_number) AS manifests
+      FROM v GROUP BY ALL),
+t AS (SELECT account_id, quarter, count(DISTINCT manifest_tracking_number) AS quarter_manifests FROM am GROUP BY ALL)
+SELECT c.account_id, c.quarter, vendor_type, vendor_id, manifests,
+       round_even(manifests * 1000.0 / quarter_manifests, 0) / 10.0 AS share_pct
+FROM c JOIN t ON c.account_id = t.account_id AND c.quarter IS NOT DISTINCT FROM t.quarter
+"""
+
+TYPED_MANIFEST_QUALITY_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (manifest_tracking_number) * FROM manifests),
+f AS (SELECT generator_location_state,
+             {_SHIPPED} IS NULL AS no_shipped,
+             (CASE WHEN regexp_full_match(received_date, '\\d{{8}}') THEN try_strptime(received_date, '%Y%m%d')::DATE END) IS NULL AS no_received,
+             TRY_CAST(trim(total_quantity_kg) AS DECIMAL(18,4)) IS NULL AS no_kg,
+             TRY_CAST(trim(total_quantity_tons) AS DECIMAL(18,4)) IS NULL AS no_tons
+      FROM m)
+SELECT generator_location_state, count(*) AS manifests, count(*) FILTER (WHERE no_shipped) AS no_shipped_date,
+       count(*) FILTER (WHERE no_received) AS no_received_date, count(*) FILTER (WHERE no_kg) AS no_kg,
+       count(*) FILTER (WHERE no_tons) AS no_tons, count(*) FILTER (WHERE no_shipped OR no_tons) AS unusable,
+       round_even(count(*) FILTER (WHERE no_shipped OR no_tons) * 1000.0 / count(*), 0) / 10.0 AS unusable_pct
+FROM f GROUP BY ALL
+"""
+
 _RX = ("'(UN\\d{4}),\\s*(.+?)(?:\\s*\\((.*?)\\))?,\\s*(\\d{1,2}(?:\\.\\d)?)(?:\\s*\\((.*?)\\))?,?\\s*(?:PG\\s*)?([IVX]{1,3})'")
 
 PARSE_SHIPPING_DESCRIPTIONS_SQL = f"""
