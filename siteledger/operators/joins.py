@@ -1,0 +1,23 @@
+"""Join helpers: broadcast a side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Most rows a join side may hold and still be hinted for broadcast.  The
+# sides hinted in this library are configuration and reference lookups
+# (company domains, industry codes) of narrow rows, a few MB at this bound.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Return ``df`` hinted for broadcast if it holds at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap however
+    large the input is.  Beyond the bound the frame is returned without a
+    hint: the join then shuffles both sides on the key, and adaptive
+    execution may still broadcast it if the measured size at runtime allows.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df

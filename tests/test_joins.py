@@ -1,0 +1,30 @@
+"""The size-checked broadcast: hinted at or below its bound, left to the planner above it."""
+
+from __future__ import annotations
+
+from siteledger.operators.joins import bounded_broadcast
+
+
+def _hinted(df) -> bool:
+    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_small_side_is_hinted_and_join_is_unchanged(spark):
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "n")], "k bigint, v string")
+    side = bounded_broadcast(small, max_rows=4)
+    assert _hinted(side)
+    got = sorted(tuple(r) for r in big.join(side, "k").collect())
+    assert got == [(1, "a"), (2, "b"), (2, "b")]
+
+
+def test_side_over_the_bound_is_not_hinted(spark):
+    side = spark.range(0, 50).withColumnRenamed("id", "k")
+    out = bounded_broadcast(side, max_rows=49)
+    assert not _hinted(out)
+    assert out.count() == 50
+
+
+def test_empty_side_is_hinted(spark):
+    empty = spark.createDataFrame([], "k bigint")
+    assert _hinted(bounded_broadcast(empty, max_rows=0))
