@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from siteledger.functions.codes import generator_status
 from siteledger.functions.dates import parse_compact, quarter_label, snapshot_stamp, utc_date
 from siteledger.functions.hazmat import parse_shipping_description, shipping_field
-from siteledger.functions.numbers import amount_or_zero, pct, to_decimal, to_double
+from siteledger.functions.numbers import amount_or_zero, pct, round_to, to_decimal, to_double
 from siteledger.functions.text import email_domain, like_any
 from siteledger.operators.aggregates import distinct_counts, exact_median, null_safe_join
 from siteledger.operators.rules import load_rules
@@ -162,6 +162,59 @@ def account_vendor_trend(manifests: DataFrame, sites: DataFrame) -> DataFrame:
                     pct("manifests", "quarter_manifests", 1).alias("share_pct")))
 
 
+def waste_code_profile(manifests: DataFrame, lines: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per account and waste code: manifests, lines and generators whose lines carry the code.
+
+    Codes come from each line's code list, trimmed and upper-cased; repeated
+    line rows and a code listed twice on one line count once.  The account's
+    manifests are picked first (a join on the generator), so only they meet
+    the exploded lines, in a shuffle keyed on the tracking number; distinct
+    counts are two-level aggregations, so a company or code holding a large
+    share of the rows is spread over tasks.  ``share_pct`` is the part of the
+    account's manifests that carry the code.
+    """
+    gens = sites.select("account_id", F.col("handler_id").alias("generator_id")).distinct()
+    acct = (manifests.select("manifest_tracking_number", "generator_id").join(gens, "generator_id")
+            .select("account_id", "manifest_tracking_number", "generator_id").distinct())
+    codes = (lines.select("manifest_tracking_number", "line_number", F.explode("waste_codes").alias("_code"))
+             .select("manifest_tracking_number", "line_number", F.upper(F.trim("_code")).alias("waste_code"))
+             .filter(F.col("waste_code").isNotNull() & (F.col("waste_code") != ""))
+             .distinct())
+    keys = ["account_id", "waste_code"]
+    rows = acct.join(codes, "manifest_tracking_number")
+    base = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"))
+    counts = distinct_counts(rows, keys, {"manifests": "manifest_tracking_number", "generators": "generator_id"},
+                             base=base)
+    totals = acct.groupBy("account_id").agg(F.count(F.lit(1)).alias("_account_manifests"))
+    return (counts.join(totals, "account_id")
+            .select(*keys, "manifests", "lines", "generators",
+                    pct("manifests", "_account_manifests", 1).alias("share_pct")))
+
+
+def receipt_lag(manifests: DataFrame, late_days: int = 45) -> DataFrame:
+    """Per disposal site: manifests, receipts and the days from shipping to receipt.
+
+    One row per manifest is kept first.  ``received`` counts manifests with
+    both dates readable; ``unreceived`` those lacking a readable received
+    date; ``late`` those received more than ``late_days`` days after
+    shipping (45 days is when a large generator must report a missing
+    signed copy); ``before_shipped`` those whose receipt precedes shipping,
+    a data error.  All measures are partial aggregates, so a disposal site
+    that receives most manifests does not hold its rows in one task.
+    """
+    m = (unique_manifests(manifests, "des_facility_id", "shipped_date", "received_date")
+         .withColumn("_received", parse_compact("received_date"))
+         .withColumn("_lag", F.datediff("_received", parse_compact("shipped_date")).cast("bigint")))
+    return (m.groupBy("des_facility_id")
+            .agg(F.count(F.lit(1)).alias("manifests"),
+                 F.count("_lag").alias("received"),
+                 F.count_if(F.col("_received").isNull()).alias("unreceived"),
+                 round_to(F.avg("_lag"), 1).alias("mean_lag_days"),
+                 F.max("_lag").alias("max_lag_days"),
+                 F.count_if(F.col("_lag") > late_days).alias("late"),
+                 F.count_if(F.col("_lag") < 0).alias("before_shipped")))
+
+
 def parse_shipping_descriptions(lines: DataFrame) -> DataFrame:
     """Parsed fields of every distinct printed shipping description."""
     d = lines.select("dot_printed_information").filter(F.col("dot_printed_information").isNotNull()).distinct()
@@ -401,6 +454,15 @@ def typed_manifest_quality_job(spark: SparkSession, root: str) -> DataFrame:
     return typed_manifest_quality(Tables(spark, root).manifests)
 
 
+def waste_code_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    t, sites = _sites(spark, root)
+    return waste_code_profile(t.manifests, t.waste_lines, sites)
+
+
+def receipt_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    return receipt_lag(Tables(spark, root).manifests)
+
+
 # -- SQL statements of the same results, for cross-checking on another engine ----
 
 def _account_sites_cte() -> str:
@@ -560,3 +622,30 @@ SELECT manifest_tracking_number,
        CAST(len(transporter_ids) AS INTEGER) AS transporter_count, loaded_at
 FROM m
 """
+
+
+WASTE_CODE_PROFILE_SQL = _account_sites_cte() + """,
+g AS (SELECT DISTINCT account_id, handler_id FROM s),
+am AS (SELECT DISTINCT g.account_id, m.manifest_tracking_number, m.generator_id
+       FROM manifests m JOIN g ON m.generator_id = g.handler_id),
+c AS (SELECT DISTINCT manifest_tracking_number, line_number, upper(trim(code)) AS waste_code
+      FROM (SELECT manifest_tracking_number, line_number, unnest(waste_codes) AS code FROM waste_lines)
+      WHERE code IS NOT NULL AND trim(code) <> ''),
+t AS (SELECT account_id, count(*) AS account_manifests FROM am GROUP BY ALL)
+SELECT am.account_id, c.waste_code, count(DISTINCT am.manifest_tracking_number) AS manifests, count(*) AS lines,
+       count(DISTINCT am.generator_id) AS generators,
+       round_even(count(DISTINCT am.manifest_tracking_number) * 1000.0 / t.account_manifests, 0) / 10.0 AS share_pct
+FROM am JOIN c USING (manifest_tracking_number) JOIN t USING (account_id)
+GROUP BY am.account_id, c.waste_code, t.account_manifests
+"""
+
+_RECEIVED = _SHIPPED.replace("shipped_date", "received_date")
+
+RECEIPT_LAG_SQL = f"""
+WITH m AS (SELECT DISTINCT manifest_tracking_number, des_facility_id, shipped_date, received_date FROM manifests),
+l AS (SELECT des_facility_id, {_RECEIVED} AS received, date_diff('day', {_SHIPPED}, {_RECEIVED}) AS lag FROM m)
+SELECT des_facility_id, count(*) AS manifests, count(lag) AS received, count(*) FILTER (WHERE received IS NULL) AS unreceived,
+       round_even(avg(lag) * 10, 0) / 10 AS mean_lag_days, max(lag) AS max_lag_days,
+       count(*) FILTER (WHERE lag > 45) AS late, count(*) FILTER (WHERE lag < 0) AS before_shipped
+FROM l GROUP BY des_facility_id
+"""
