@@ -170,13 +170,15 @@ def active_sites_asof(history: DataFrame, sites: DataFrame, window: ScoreWindow
     whose sites have no parseable history at all counts every site as
     operating.
     """
-    pts = status_points(history)
+    acct_sites = sites.select("account_id", "pgm_sys_id").distinct()
+    # Only the accounts' sites are expanded over quarter ends: the history of
+    # every other site is dropped by a semi join before the explode.
+    pts = status_points(history).join(acct_sites.select("pgm_sys_id"), "pgm_sys_id", "left_semi")
     cal = calendar_array(window)
     latest = (pts.withColumn("q", F.explode(F.filter(cal, lambda c: c["q_end"] >= F.col("status_date"))))
               .groupBy("pgm_sys_id", F.col("q.quarter").alias("quarter"))
               .agg(F.max_by("status_code", "status_date").alias("status_code")))
     covered = latest.filter(is_active_air_status("status_code")).select("pgm_sys_id", "quarter")
-    acct_sites = sites.select("account_id", "pgm_sys_id").distinct()
     with_history = acct_sites.join(pts.select("pgm_sys_id").distinct(), "pgm_sys_id", "left_semi")
     accounts_with_history = with_history.select("account_id").distinct()
     by_status = acct_sites.join(covered, "pgm_sys_id").select("account_id", "quarter", "pgm_sys_id")

@@ -36,8 +36,8 @@ def handler_domain_index(filings: DataFrame, contacts: DataFrame) -> DataFrame:
             .select("handler_id", "domain").distinct())
 
 
-def contact_domain_index(filings: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Variant index: current contact e-mails plus certification e-mails of any filing.
+def contact_domain_pairs(filings: DataFrame, contacts: DataFrame) -> DataFrame:
+    """(handler_id, domain) of current contact e-mails and certification e-mails of any filing, repeats kept.
 
     Drops NULL and '' domains; the '0.0' placeholder is kept.
     """
@@ -45,12 +45,19 @@ def contact_domain_index(filings: DataFrame, contacts: DataFrame) -> DataFrame:
     certs = contacts.filter(F.col("contact_source") == "certification").select("handler_id", "email")
     return (own.unionByName(certs).withColumn("domain", email_domain("email"))
             .filter(F.col("domain").isNotNull() & (F.col("domain") != ""))
-            .select("handler_id", "domain").distinct())
+            .select("handler_id", "domain"))
+
+
+def contact_domain_index(filings: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Variant index: distinct (site, domain) of :func:`contact_domain_pairs`."""
+    return contact_domain_pairs(filings, contacts).distinct()
 
 
 def domain_sites(index: DataFrame, rules_df: DataFrame) -> DataFrame:
     """Distinct (account_id, handler_id) whose indexed domain equals an account domain.
 
+    ``index`` holds (handler_id, domain) pairs and may repeat them.
+
     Comparison is exact after upper-casing both sides; no trimming of the
     index, so subdomains and padded values do not match.
     """
@@ -178,7 +185,9 @@ def contact_domain_index_job(spark: SparkSession, root: str) -> DataFrame:
 
 def domain_sites_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return domain_sites(contact_domain_index(t.handler_filings, t.filing_contacts), t.account_rules)
+    # The pairs are matched to the account domains before any de-duplication,
+    # so only matched pairs are shuffled, not the whole registry's index.
+    return domain_sites(contact_domain_pairs(t.handler_filings, t.filing_contacts), t.account_rules)
 
 
 def domain_status_shares_job(spark: SparkSession, root: str) -> DataFrame:
