@@ -275,8 +275,12 @@ def quarter_calendar_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def air_active_sites_asof_job(spark: SparkSession, root: str) -> DataFrame:
+    from siteledger.session import materialize
+
     t, sites = _air(spark, root)
-    return active_sites_asof(t.air_status_history, sites)
+    # The account sites feed three branches; storing them once keeps each
+    # branch from re-deriving the domain matches.
+    return active_sites_asof(t.air_status_history, materialize(sites, "account_air_sites"))
 
 
 def air_latest_status_job(spark: SparkSession, root: str) -> DataFrame:

@@ -168,10 +168,11 @@ def waste_code_profile(manifests: DataFrame, lines: DataFrame, sites: DataFrame)
     Codes come from each line's code list, trimmed and upper-cased; repeated
     line rows and a code listed twice on one line count once.  The account's
     manifests are picked first (a join on the generator), so only they meet
-    the exploded lines, in a shuffle keyed on the tracking number; distinct
-    counts are two-level aggregations, so a company or code holding a large
-    share of the rows is spread over tasks.  ``share_pct`` is the part of the
-    account's manifests that carry the code.
+    the exploded lines, in a shuffle keyed on the tracking number.  Counts are
+    two-level aggregations whose first shuffle key holds the tracking number,
+    so a company or code holding a large share of the rows is spread over
+    tasks.  ``share_pct`` is the part of the account's manifests that carry
+    the code.
     """
     gens = sites.select("account_id", F.col("handler_id").alias("generator_id")).distinct()
     acct = (manifests.select("manifest_tracking_number", "generator_id").join(gens, "generator_id")
@@ -181,10 +182,14 @@ def waste_code_profile(manifests: DataFrame, lines: DataFrame, sites: DataFrame)
              .filter(F.col("waste_code").isNotNull() & (F.col("waste_code") != ""))
              .distinct())
     keys = ["account_id", "waste_code"]
-    rows = acct.join(codes, "manifest_tracking_number")
-    base = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"))
-    counts = distinct_counts(rows, keys, {"manifests": "manifest_tracking_number", "generators": "generator_id"},
-                             base=base)
+    # One row per (account, code, manifest) first: a manifest has one
+    # generator, so the second level counts manifests by rows and needs a
+    # distinct count of generators only.
+    per_manifest = (acct.join(codes, "manifest_tracking_number")
+                    .groupBy(*keys, "manifest_tracking_number", "generator_id")
+                    .agg(F.count(F.lit(1)).alias("_lines")))
+    counts = per_manifest.groupBy(*keys).agg(F.count(F.lit(1)).alias("manifests"), F.sum("_lines").alias("lines"),
+                                            F.countDistinct("generator_id").alias("generators"))
     totals = acct.groupBy("account_id").agg(F.count(F.lit(1)).alias("_account_manifests"))
     return (counts.join(totals, "account_id")
             .select(*keys, "manifests", "lines", "generators",
