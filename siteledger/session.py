@@ -44,6 +44,39 @@ def build_session(master: str | None = None, app_name: str = "siteledger",
     return builder.getOrCreate()
 
 
+MB = 1 << 20
+GB = 1 << 30
+
+
+def scale_settings(input_bytes: int, cores: int, shuffle_bytes_per_partition: int = 2 * GB,
+                   max_partitions: int = 32768) -> dict[str, str]:
+    """Partition sizing for a cluster run over ``input_bytes`` of Parquet on ``cores`` task slots.
+
+    * Scans split files at 512 MB, so a 100 TB input is about 200,000 read
+      tasks of a size one core reads in seconds.
+    * The initial shuffle width is one partition per ``shuffle_bytes_per_partition``
+      of input (the jobs filter and aggregate before they shuffle, so the
+      shuffled bytes are a fraction of the input), at least two per core and
+      at most ``max_partitions``, which keeps the map-output bookkeeping of
+      200,000 map tasks bounded.  Adaptive execution then coalesces small
+      partitions towards 256 MB.
+    * A partition over 1 GB and five times the median is split by the
+      skew-join handling, so one key holding a third of the rows does not
+      end up in one task.
+
+    Pass the result as ``extra`` to :func:`build_session`.
+    """
+    partitions = min(max_partitions, max(2 * cores, -(-input_bytes // shuffle_bytes_per_partition)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(512 * MB),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * MB),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(GB),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for stored tables and checkpoints.
 

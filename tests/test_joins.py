@@ -1,4 +1,4 @@
-"""The size-checked broadcast: hinted at or below its bound, left to the planner above it."""
+"""Size-checked broadcasts, and partition sizing for cluster runs."""
 
 from __future__ import annotations
 
@@ -28,3 +28,12 @@ def test_side_over_the_bound_is_not_hinted(spark):
 def test_empty_side_is_hinted(spark):
     empty = spark.createDataFrame([], "k bigint")
     assert _hinted(bounded_broadcast(empty, max_rows=0))
+
+
+def test_scale_settings_bounds():
+    from siteledger.session import scale_settings
+    big = scale_settings(100 * 2**40, 8000)
+    assert big["spark.sql.shuffle.partitions"] == "32768"
+    assert scale_settings(10 * 2**30, 8)["spark.sql.shuffle.partitions"] == "16"
+    assert scale_settings(1000 * 2**30, 100)["spark.sql.shuffle.partitions"] == "500"
+    assert big["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == big["spark.sql.shuffle.partitions"]
