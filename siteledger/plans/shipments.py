@@ -244,9 +244,13 @@ def waste_line_profile(lines: DataFrame) -> DataFrame:
 def verify_generator_status(manifests: DataFrame, sites: DataFrame) -> DataFrame:
     """Each account filing's registered generator status beside its actual shipments.
 
-    Shipments are aggregated per generator first, so the join to sites is
-    one row per generator however skewed the shipping is.
+    Manifests are first cut to the accounts' generators by a semi join (the
+    site list is small, so adaptive execution broadcasts it and the cut runs
+    inside the scan stage), then aggregated per generator, so the join to
+    sites is one row per generator however skewed the shipping is.
     """
+    gens = sites.select(F.col("handler_id").alias("generator_id"))
+    manifests = manifests.join(gens, "generator_id", "left_semi")
     per_gen = (manifests.groupBy("generator_id").agg(
         F.count(F.lit(1)).alias("shipments"),
         F.max(parse_compact("shipped_date")).alias("last_shipped"),
