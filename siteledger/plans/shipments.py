@@ -220,6 +220,37 @@ def receipt_lag(manifests: DataFrame, late_days: int = 45) -> DataFrame:
                  F.count_if(F.col("_lag") < 0).alias("before_shipped")))
 
 
+def transporter_reach(manifests: DataFrame, filings: DataFrame) -> DataFrame:
+    """Per transporter: manifests carried, generators and generator states served, first and last shipping day.
+
+    Every transporter on a manifest's carrier list counts; one listed twice on
+    a manifest counts once, and copies of a manifest row count once.  The
+    (transporter, manifest) pairs are de-duplicated with a shuffle keyed on
+    both, and the distinct generator and state counts go through (transporter,
+    value) pairs first, so a transporter that carries a large share of all
+    manifests is spread over many tasks.  The name comes from the
+    transporter's current filings (the smallest when there are several) and
+    is attached after the counts are one row per transporter; transporters
+    unknown to the registry keep a NULL name.
+    """
+    pairs = (manifests.select(F.explode("transporter_ids").alias("transporter_id"), "manifest_tracking_number",
+                              "generator_id", "generator_location_state", "shipped_date")
+             .filter(F.col("transporter_id").isNotNull())
+             .distinct())
+    base = pairs.groupBy("transporter_id").agg(
+        F.count(F.lit(1)).alias("manifests"),
+        F.min(parse_compact("shipped_date")).alias("first_shipped"),
+        F.max(parse_compact("shipped_date")).alias("last_shipped"))
+    counts = distinct_counts(pairs, ["transporter_id"],
+                             {"generators": "generator_id", "generator_states": "generator_location_state"},
+                             base=base)
+    names = (current_filings(filings).groupBy("handler_id")
+             .agg(F.min("handler_name").alias("transporter_name")))
+    return (counts.join(names, counts["transporter_id"] == names["handler_id"], "left")
+            .select("transporter_id", "transporter_name", "manifests", "generators", "generator_states",
+                    "first_shipped", "last_shipped"))
+
+
 def parse_shipping_descriptions(lines: DataFrame) -> DataFrame:
     """Parsed fields of every distinct printed shipping description."""
     d = lines.select("dot_printed_information").filter(F.col("dot_printed_information").isNotNull()).distinct()
@@ -472,6 +503,11 @@ def receipt_lag_job(spark: SparkSession, root: str) -> DataFrame:
     return receipt_lag(Tables(spark, root).manifests)
 
 
+def transporter_reach_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return transporter_reach(t.manifests, t.handler_filings)
+
+
 # -- SQL statements of the same results, for cross-checking on another engine ----
 
 def _account_sites_cte() -> str:
@@ -658,3 +694,16 @@ SELECT des_facility_id, count(*) AS manifests, count(lag) AS received, count(*)
        count(*) FILTER (WHERE lag > 45) AS late, count(*) FILTER (WHERE lag < 0) AS before_shipped
 FROM l GROUP BY des_facility_id
 """
+
+TRANSPORTER_REACH_SQL = f"""
+WITH p AS (SELECT DISTINCT unnest(transporter_ids) AS transporter_id, manifest_tracking_number, generator_id,
+                  generator_location_state, {_SHIPPED} AS shipped
+           FROM manifests),
+n AS (SELECT handler_id, min(handler_name) AS transporter_name FROM handler_filings WHERE current_record = 'Y' GROUP BY ALL)
+SELECT transporter_id, n.transporter_name, count(DISTINCT manifest_tracking_number) AS manifests,
+       count(DISTINCT generator_id) AS generators, count(DISTINCT generator_location_state) AS generator_states,
+       min(shipped) AS first_shipped, max(shipped) AS last_shipped
+FROM p LEFT JOIN n ON n.handler_id = p.transporter_id
+WHERE transporter_id IS NOT NULL
+GROUP BY transporter_id, n.transporter_name
+"""
