@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import diff
-from siteledger.plans import accounts, air, scorecard, shipments
+from siteledger.plans import accounts, air, industry, scorecard, shipments
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +43,9 @@ def test_overall_facilities_are_the_last_quarter(spark, folder):
 
 
 @pytest.mark.parametrize("job", [accounts.account_site_counts_job, shipments.vendor_ranking_job,
-                                 shipments.shipment_summary_job, accounts.assigned_sites_job])
+                                 shipments.shipment_summary_job, accounts.assigned_sites_job,
+                                 shipments.waste_code_profile_job, shipments.transporter_reach_job,
+                                 industry.generator_status_changes_job, industry.current_record_audit_job])
 def test_results_do_not_depend_on_partitioning(spark, folder, job):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
