@@ -2,9 +2,10 @@
 
 Row counts of all tables are one aggregation over the union of the tables,
 tagged with their names, so Spark counts them in one job with one small
-shuffle (the scans read no column data).  E-mail profiling scans each table once: its text
-columns are unpivoted into (column, value) pairs, filtered to values holding
-'@', then counted and sampled per column.
+shuffle (the scans read no column data).  E-mail profiling scans each table once: each row's
+text values holding '@' become (column, value) pairs (an array filtered before
+it is exploded, so rows are not first multiplied by the number of columns),
+then counted and sampled per column.
 """
 
 from __future__ import annotations
@@ -43,9 +44,12 @@ def email_columns(df: DataFrame, table_name: str, samples: int = 5) -> DataFrame
     if not text_cols:
         return df.sparkSession.createDataFrame(
             [], "table_name string, column_name string, email_rows bigint, samples array<string>")
-    pairs = (df.select(*text_cols)
-             .unpivot([], text_cols, "column_name", "value")
-             .filter(F.col("value").contains("@")))
+    # Each row yields only its e-mail-like (column, value) pairs: the array is
+    # filtered before it is exploded, so rows are not multiplied by the number
+    # of text columns first.
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text_cols])
+    pairs = (df.select(F.explode(F.filter(entries, lambda e: e["value"].contains("@"))).alias("_e"))
+             .select("_e.column_name", "_e.value"))
     counts = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("email_rows"))
     distinct_values = pairs.select("column_name", "value").distinct()
     w = Window.partitionBy("column_name").orderBy("value")
