@@ -251,6 +251,23 @@ def transporter_reach(manifests: DataFrame, filings: DataFrame) -> DataFrame:
                     "first_shipped", "last_shipped"))
 
 
+def area_activity(manifests: DataFrame, since: str = "20240501") -> DataFrame:
+    """Per generator state and city: manifest rows, distinct manifests and distinct generators since a day.
+
+    ``since`` is a yyyyMMdd day compared as text with the shipped date, so
+    rows without a shipped date drop out and no date is parsed.  Rows count
+    every manifest row as loaded (copies included); ``manifests`` counts
+    tracking numbers once.  All cities are reported at once; the distinct
+    counts go through (area, value) pairs first, so the city of a generator
+    that ships a large share of all manifests is spread over many tasks.
+    """
+    keys = ["generator_location_state", "generator_location_city"]
+    recent = manifests.filter(F.col("shipped_date") >= F.lit(since))
+    base = recent.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    return distinct_counts(recent, keys, {"manifests": "manifest_tracking_number", "generators": "generator_id"},
+                           base=base).select(*keys, "rows", "manifests", "generators")
+
+
 def parse_shipping_descriptions(lines: DataFrame) -> DataFrame:
     """Parsed fields of every distinct printed shipping description."""
     d = lines.select("dot_printed_information").filter(F.col("dot_printed_information").isNotNull()).distinct()
@@ -508,6 +525,10 @@ def transporter_reach_job(spark: SparkSession, root: str) -> DataFrame:
     return transporter_reach(t.manifests, t.handler_filings)
 
 
+def area_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    return area_activity(Tables(spark, root).manifests)
+
+
 # -- SQL statements of the same results, for cross-checking on another engine ----
 
 def _account_sites_cte() -> str:
@@ -707,3 +728,10 @@ FROM p LEFT JOIN n ON n.handler_id = p.transporter_id
 WHERE transporter_id IS NOT NULL
 GROUP BY transporter_id, n.transporter_name
 """
+
+AREA_ACTIVITY_SQL = """
+SELECT generator_location_state, generator_location_city, count(*) AS rows,
+       count(DISTINCT manifest_tracking_number) AS manifests, count(DISTINCT generator_id) AS generators
+FROM manifests WHERE shipped_date >= '20240501'
+GROUP BY ALL
+"""
