@@ -165,14 +165,24 @@ def assign_accounts(filings: DataFrame, rs: RuleSet) -> DataFrame:
 
 
 def domain_table(spark, rs: RuleSet) -> DataFrame:
-    """(account_id, domain) of the accounts' domain rules, trimmed and upper-cased.
+    """Distinct (account_id, domain) of the accounts' domain rules, trimmed of spaces and upper-cased.
 
-    Small by construction (bounded by the rule set), so it can be broadcast.
+    Small by construction (at most :data:`MAX_RULE_TERMS` rows), so it can be broadcast.
     """
-    rows = [(a, d.strip().upper()) for a in rs.account_ids for d in rs.domains(a)]
+    rows = sorted({(a, d.strip(" ").upper()) for a in rs.account_ids for d in rs.domains(a) if d is not None})
     return spark.createDataFrame(rows, "account_id bigint, domain string")
 
 
+def domain_side(rules_df: DataFrame) -> DataFrame:
+    """The account domain table as a broadcast join side.
+
+    The rules are read through :func:`load_rules`, which proves the set holds
+    at most :data:`MAX_RULE_TERMS` terms, so the side's size is bounded
+    before it is broadcast, without a separate counting job.
+    """
+    return F.broadcast(domain_table(rules_df.sparkSession, load_rules(rules_df)))
+
+
 def domain_rules(rules_df: DataFrame) -> DataFrame:
     """(account_id, domain) straight from the rules table, trimmed and upper-cased."""
     return (rules_df.filter(F.col("rule_kind") == "domain")

@@ -2,8 +2,8 @@
 
 Sites are indexed by the domains of the e-mail addresses in their filings;
 an account's domain rules then pick its sites by an equi-join on the upper-
-cased domain.  The account domain table comes from the rule set; it is
-broadcast once its row count is checked; the index itself is de-duplicated with a shuffle on its two
+cased domain.  The account domain table comes from the rule set, whose size
+is checked when it is read, and is broadcast; the index itself is de-duplicated with a shuffle on its two
 columns only.
 """
 
@@ -16,8 +16,7 @@ from siteledger.functions.codes import generator_status
 from siteledger.functions.dates import parse_compact
 from siteledger.functions.numbers import pct
 from siteledger.functions.text import email_domain, is_present, street_address
-from siteledger.operators.joins import bounded_broadcast
-from siteledger.operators.rules import domain_rules
+from siteledger.operators.rules import domain_side
 from siteledger.plans.accounts import current_filings
 from siteledger.sources.tables import FILING_KEY, Tables
 
@@ -61,8 +60,8 @@ def domain_sites(index: DataFrame, rules_df: DataFrame) -> DataFrame:
     Comparison is exact after upper-casing both sides; no trimming of the
     index, so subdomains and padded values do not match.
     """
-    domains = domain_rules(rules_df)
-    return (index.join(bounded_broadcast(domains), F.upper(index["domain"]) == domains["domain"])
+    domains = domain_side(rules_df)
+    return (index.join(domains, F.upper(index["domain"]) == domains["domain"])
             .select(domains["account_id"], index["handler_id"]).distinct())
 
 
@@ -83,11 +82,11 @@ def filing_history(filings: DataFrame, rules_df: DataFrame, since: str = "2020-0
     domain test is an equi-join on the text after the last '@', which is
     exactly "ends with '@' + domain" for domains without '@'.
     """
-    domains = domain_rules(rules_df)
+    domains = domain_side(rules_df)
     email = F.upper(F.col("contact_email_address"))
     tail = F.substring_index(email, "@", -1)
     cand = filings.filter(F.col("contact_email_address").contains("@")).withColumn("_tail", tail)
-    hits = cand.join(bounded_broadcast(domains), cand["_tail"] == domains["domain"])
+    hits = cand.join(domains, cand["_tail"] == domains["domain"])
     w = Window.partitionBy("account_id", "handler_id").orderBy(
         F.desc_nulls_last("receive_date"), F.desc_nulls_last(F.col("seq_number").try_cast("bigint")),
         F.asc("activity_location"), F.asc("source_type"), F.asc("seq_number"))
@@ -116,13 +115,13 @@ def account_air_sites(facilities: DataFrame, rules_df: DataFrame) -> DataFrame:
     the (account, registry ID) pairs are distinct, so the join yields each
     (account, site) once without a further de-duplication shuffle.
     """
-    domains = domain_rules(rules_df)
+    domains = domain_side(rules_df)
     emails = (facilities.select("registry_id", F.explode("contact_emails").alias("email"))
               .withColumn("_domain", email_domain("email"))
               .filter(is_present("_domain"))
               .withColumn("_d", F.upper(F.trim("_domain"))))
     # Match domains before de-duplicating, so only the matched pairs shuffle.
-    ids = (emails.join(bounded_broadcast(domains), emails["_d"] == domains["domain"])
+    ids = (emails.join(domains, emails["_d"] == domains["domain"])
            .select(domains["account_id"], emails["registry_id"]).distinct())
     return (facilities.select("pgm_sys_id", "registry_id", "facility_name", "state")
             .join(ids, "registry_id")
