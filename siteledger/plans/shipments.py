@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from siteledger.functions.codes import generator_status
 from siteledger.functions.dates import parse_compact, quarter_label, snapshot_stamp, utc_date
 from siteledger.functions.hazmat import parse_shipping_description, shipping_field
-from siteledger.functions.numbers import amount_or_zero, pct, round_to, to_decimal, to_double
+from siteledger.functions.numbers import amount_or_zero, pct, round_to, safe_ratio, to_decimal, to_double
 from siteledger.functions.text import email_domain, like_any
 from siteledger.operators.aggregates import distinct_counts, exact_median, null_safe_join
 from siteledger.operators.rules import load_rules
@@ -268,6 +268,34 @@ def area_activity(manifests: DataFrame, since: str = "20240501") -> DataFrame:
                            base=base).select(*keys, "rows", "manifests", "generators")
 
 
+def status_shipping_profile(filings: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Per registered generator status: current sites, shipping sites, manifests and tons per shipping site.
+
+    A site's status comes from its current filings (a site whose current
+    filings disagree counts under each status).  Manifests are reduced to one
+    row per manifest and then to one row per generator before they meet the
+    site list, so a generator that ships a large share of all manifests is
+    already one row when it is joined.  Sites that shipped nothing count as
+    sites but not as shipping sites.
+    """
+    statuses = (current_filings(filings)
+                .select("handler_id", generator_status("fed_waste_generator").alias("generator_status"))
+                .distinct())
+    per_gen = (unique_manifests(manifests, "generator_id", "total_quantity_tons")
+               .groupBy("generator_id")
+               .agg(F.count(F.lit(1)).alias("_manifests"),
+                    F.sum(amount_or_zero("total_quantity_tons")).alias("_tons")))
+    rows = statuses.join(per_gen, statuses["handler_id"] == per_gen["generator_id"], "left")
+    out = rows.groupBy("generator_status").agg(
+        F.count(F.lit(1)).alias("sites"),
+        F.count("_manifests").alias("shipping_sites"),
+        F.coalesce(F.sum("_manifests"), F.lit(0).cast("bigint")).alias("manifests"),
+        F.coalesce(F.sum("_tons"), F.lit(0).cast("decimal(28,4)")).alias("tons"))
+    return out.select("generator_status", "sites", "shipping_sites", "manifests", "tons",
+                      safe_ratio("manifests", "shipping_sites", 1.0, 1).alias("manifests_per_shipping_site"),
+                      safe_ratio("tons", "shipping_sites", 1.0, 2).alias("tons_per_shipping_site"))
+
+
 def parse_shipping_descriptions(lines: DataFrame) -> DataFrame:
     """Parsed fields of every distinct printed shipping description."""
     d = lines.select("dot_printed_information").filter(F.col("dot_printed_information").isNotNull()).distinct()
@@ -529,6 +557,11 @@ def area_activity_job(spark: SparkSession, root: str) -> DataFrame:
     return area_activity(Tables(spark, root).manifests)
 
 
+def status_shipping_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return status_shipping_profile(t.handler_filings, t.manifests)
+
+
 # -- SQL statements of the same results, for cross-checking on another engine ----
 
 def _account_sites_cte() -> str:
@@ -735,3 +768,20 @@ SELECT generator_location_state, generator_location_city, count(*) AS rows,
 FROM manifests WHERE shipped_date >= '20240501'
 GROUP BY ALL
 """
+
+STATUS_SHIPPING_PROFILE_SQL = f"""
+WITH st AS (SELECT DISTINCT handler_id,
+                   CASE fed_waste_generator WHEN '1' THEN 'LQG' WHEN '2' THEN 'SQG' WHEN '3' THEN 'VSQG'
+                        WHEN 'N' THEN 'Not a Generator' ELSE 'Other' END AS generator_status
+            FROM handler_filings WHERE current_record = 'Y'),
+m AS (SELECT DISTINCT manifest_tracking_number, generator_id, total_quantity_tons FROM manifests),
+g AS (SELECT generator_id, count(*) AS n, sum({_TONS}) AS tons FROM m GROUP BY ALL),
+p AS (SELECT generator_status, count(*) AS sites, count(g.n) AS shipping_sites, coalesce(sum(g.n), 0) AS manifests,
+             CAST(coalesce(sum(g.tons), 0) AS DECIMAL(28,4)) AS tons
+      FROM st LEFT JOIN g ON g.generator_id = st.handler_id GROUP BY generator_status)
+SELECT *, CASE WHEN shipping_sites = 0 THEN 0.0 ELSE round_even(manifests::DOUBLE * 10 / shipping_sites, 0) / 10 END
+            AS manifests_per_shipping_site,
+       CASE WHEN shipping_sites = 0 THEN 0.0 ELSE round_even(tons::DOUBLE * 100 / shipping_sites, 0) / 100 END
+            AS tons_per_shipping_site
+FROM p
+"""
