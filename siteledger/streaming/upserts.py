@@ -105,15 +105,23 @@ def merged_manifests(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # -- running daily tonnage -------------------------------------------------------
 
-def daily_tons_stream(manifests: DataFrame, late_days: int = 90) -> DataFrame:
+def daily_tons_stream(manifests: DataFrame, late_days: int = 90, arrival_delay: str = "7 days") -> DataFrame:
     """Per shipped day: distinct manifests, their tons, and those loaded late.
 
-    De-duplication on the tracking number keeps one state entry per
-    manifest, so a repeat arriving in any later batch is not counted twice;
-    the daily aggregation keeps one state row per day and, in update mode,
-    emits the days a batch changed, late arrivals included.
+    Rows arrive in load order, and copies of a manifest row carry the same
+    ``loaded_at``.  De-duplication on the tracking number within a watermark
+    on ``loaded_at`` therefore keeps a manifest in state only until loads
+    ``arrival_delay`` later have been seen: a copy arriving while it is held
+    is dropped as a repeat, and one arriving after that is older than the
+    watermark and dropped as late, so no copy is counted twice and the state
+    does not grow with the whole history.  ``arrival_delay`` must cover how
+    far out of load order files may arrive.  A manifest shipped long before
+    it is loaded is not late here (its load time is current), so it updates
+    the day it was shipped.  The daily aggregation keeps one state row per
+    day and, in update mode, emits the days a batch changed.
     """
-    m = (manifests.dropDuplicates(["manifest_tracking_number"])
+    m = (manifests.withWatermark("loaded_at", arrival_delay)
+         .dropDuplicatesWithinWatermark(["manifest_tracking_number"])
          .withColumn("shipped_day", parse_compact("shipped_date"))
          .filter(F.col("shipped_day").isNotNull()))
     late = F.datediff(utc_date("loaded_at"), F.col("shipped_day")) > late_days
@@ -124,9 +132,9 @@ def daily_tons_stream(manifests: DataFrame, late_days: int = 90) -> DataFrame:
 
 
 def run_daily_shipped_tons(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                           max_files_per_trigger: int = 1) -> None:
+                           max_files_per_trigger: int = 1, arrival_delay: str = "7 days") -> None:
     """Keep the stored daily table current: each batch writes the days it changed."""
-    stream = daily_tons_stream(read_stream(spark, source_dir, max_files_per_trigger))
+    stream = daily_tons_stream(read_stream(spark, source_dir, max_files_per_trigger), arrival_delay=arrival_delay)
     _run(stream, _log_writer(table_dir, lambda b: b), checkpoint_dir, mode="update")
 
 

@@ -153,3 +153,26 @@ def test_current_sites_do_not_depend_on_arrival_order(spark, scratch_dir):
         upserts.run_current_sites_upsert(spark, f"{base}/src/*", f"{base}/table", f"{base}/ckpt")
         results.append(sorted(tuple(r) for r in upserts.current_sites(spark, f"{base}/table").collect()))
     assert results[0] == results[1] == [("H1", "10", "A", "newest", "TX", "20240201", "SQG")]
+
+
+def test_daily_tons_drops_copies_after_state_expiry_but_keeps_late_shipments(spark, scratch_dir):
+    import datetime as dt
+    schema = ("manifest_tracking_number string, shipped_date string, generator_id string, des_facility_id string, "
+              "total_quantity_tons string, loaded_at timestamp")
+    t0 = dt.datetime(2024, 1, 2)
+    src, table, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/table", f"{scratch_dir}/ckpt"
+    batches = [
+        [("M1", "20240101", "G", "D", "1.5", t0)],
+        # Loads 200 days later move the watermark far past M1's load time.
+        [("M2", "20240101", "G", "D", "2", t0 + dt.timedelta(days=200))],
+        # A copy of M1 (same load time) long after its state expired, and a
+        # manifest shipped on the same day but loaded only now.
+        [("M1", "20240101", "G", "D", "1.5", t0),
+         ("M3", "20240101", "G", "D", "4", t0 + dt.timedelta(days=201))],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/b{i}")
+        upserts.run_daily_shipped_tons(spark, f"{src}/*", table, ckpt)
+    rows = upserts.daily_shipped_tons(spark, table).collect()
+    assert [(r.shipped_day.isoformat(), r.manifests, float(r.tons), r.late_manifests) for r in rows] == [
+        ("2024-01-01", 3, 7.5, 2)]
