@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.codes import is_active_air_status
-from siteledger.functions.dates import (as_date, days_between, parse_mdy_dash, parse_mdy_slash,
-                                        window_start)
+from siteledger.functions.dates import days_between, parse_mdy_dash, parse_mdy_slash, window_start
 from siteledger.functions.numbers import amount_or_zero
 from siteledger.functions.text import composite_key
 from siteledger.plans.domains import account_air_sites

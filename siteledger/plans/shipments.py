@@ -20,7 +20,7 @@ from siteledger.functions.dates import parse_compact, quarter_label, snapshot_st
 from siteledger.functions.hazmat import parse_shipping_description, shipping_field
 from siteledger.functions.numbers import amount_or_zero, pct, round_to, safe_ratio, to_decimal, to_double
 from siteledger.functions.text import email_domain, like_any
-from siteledger.operators.aggregates import distinct_counts, exact_median, null_safe_join
+from siteledger.operators.aggregates import distinct_counts, exact_median
 from siteledger.operators.rules import load_rules
 from siteledger.plans.accounts import account_sites, current_filings
 from siteledger.session import job_dir
