@@ -55,7 +55,7 @@ def duck(folder):
     return _duck(folder)
 
 
-def test_every_oracle_has_a_report():
+def test_every_sql_statement_has_a_report():
     assert len(PAIRS) >= 60
 
 
