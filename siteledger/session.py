@@ -64,6 +64,9 @@ def scale_settings(input_bytes: int, cores: int, shuffle_bytes_per_partition: in
     * A partition over 1 GB and five times the median is split by the
       skew-join handling, so one key holding a third of the rows does not
       end up in one task.
+    * Adaptive execution broadcasts a join side whose measured shuffle
+      output is under 64 MB; the size is taken at runtime, after filters and
+      aggregations, not from the table's file sizes.
 
     Pass the result as ``extra`` to :func:`build_session`.
     """
@@ -75,6 +78,7 @@ def scale_settings(input_bytes: int, cores: int, shuffle_bytes_per_partition: in
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * MB),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(GB),
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * MB),
     }
 
 
