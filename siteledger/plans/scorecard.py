@@ -223,12 +223,24 @@ def quarterly_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _account_sites_once(spark: SparkSession, root: str) -> tuple[Tables, DataFrame]:
+    """The tables and the account air sites, for jobs that join a single fact table.
+
+    Storing the sites first (as the scorecards do for their four inputs)
+    would cost a write job that one join does not repay.
+    """
+    t = Tables(spark, root)
+    return t, account_air_sites(t.air_facilities, t.account_rules)
+
+
 def evaluation_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation_breakdown(_air_inputs(spark, root)[2])
+    t, sites = _account_sites_once(spark, root)
+    return evaluation_breakdown(evaluation_facts(t.air_evaluations, sites, DEFAULT_WINDOW))
 
 
 def violation_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
-    return violation_breakdown(_air_inputs(spark, root)[3])
+    t, sites = _account_sites_once(spark, root)
+    return violation_breakdown(violation_facts(t.air_violations, sites, DEFAULT_WINDOW))
 
 
 # -- SQL statements of the same results, for cross-checking on another engine ----
