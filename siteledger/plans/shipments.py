@@ -20,7 +20,7 @@ from siteledger.functions.dates import parse_compact, quarter_label, snapshot_st
 from siteledger.functions.hazmat import parse_shipping_description, shipping_field
 from siteledger.functions.numbers import amount_or_zero, pct, round_to, safe_ratio, to_decimal, to_double
 from siteledger.functions.text import email_domain, like_any
-from siteledger.operators.aggregates import distinct_counts, exact_median
+from siteledger.operators.aggregates import distinct_counts, exact_medians
 from siteledger.operators.rules import load_rules
 from siteledger.plans.accounts import account_sites, current_filings
 from siteledger.session import job_dir
@@ -93,10 +93,9 @@ def generator_stats(manifests: DataFrame, year: str = "2024") -> DataFrame:
                          F.avg("manifests").alias("manifests_mean"),
                          F.sum("tons").alias("tons_sum"),
                          F.avg("tons").alias("tons_mean"))
-    m_med = exact_median(per_gen, "manifests").withColumnRenamed("median", "manifests_median")
-    t_med = exact_median(per_gen, "tons").withColumnRenamed("median", "tons_median")
-    # Three one-row results become one row: stack them and keep each column's value.
-    stacked = totals.unionByName(m_med, allowMissingColumns=True).unionByName(t_med, allowMissingColumns=True)
+    medians = exact_medians(per_gen, {"manifests_median": "manifests", "tons_median": "tons"})
+    # Two one-row results become one row: stack them and keep each column's value.
+    stacked = totals.unionByName(medians, allowMissingColumns=True)
     cols = ["generators", "manifests_sum", "manifests_mean", "manifests_median", "tons_sum", "tons_mean",
             "tons_median"]
     return stacked.agg(*[F.max(c).alias(c) for c in cols]).select(

@@ -116,3 +116,19 @@ def test_exact_median_matches_numpy(spark):
         want = float(np.median([v for v in values if v is not None]))
         assert exact_median(df, "x").first()[0] == pytest.approx(want)
     assert F is not None
+
+
+def test_exact_medians_of_several_columns_match_numpy(spark):
+    import numpy as np
+    from siteledger.operators.aggregates import exact_medians
+    rows = [(5, 1.5), (1, None), (3, 2.5), (3, 9.0), (None, 0.5), (8, 0.5)]
+    df = spark.createDataFrame(rows, "a bigint, b double")
+    got = exact_medians(df, {"a_median": "a", "b_median": "b", "a_again": "a"}).first()
+    a = [r[0] for r in rows if r[0] is not None]
+    b = [r[1] for r in rows if r[1] is not None]
+    assert got.a_median == pytest.approx(float(np.median(a)))
+    assert got.b_median == pytest.approx(float(np.median(b)))
+    assert got.a_again == got.a_median
+    empty = spark.createDataFrame([(None, 1.0)], "a bigint, b double")
+    got = exact_medians(empty, {"a_median": "a", "b_median": "b"}).first()
+    assert got.a_median is None and got.b_median == 1.0
