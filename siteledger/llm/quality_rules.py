@@ -11,7 +11,6 @@ DataFrame functions only.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -19,6 +18,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteledger.llm.expressions import let
 from siteledger.session import materialize
 from siteledger.sources.tables import scan_table
 
@@ -37,11 +37,6 @@ MIN_PRECISION = 0.8
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _let(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)`` with the value worked out once per row."""
-    return F.transform(F.array(value), then)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Words inside windows that occur twice or more in the list of words."""
     def covered(starts: Column) -> Column:
@@ -52,15 +47,15 @@ def _repeated_words(words: Column) -> Column:
     def repeated(places: Column) -> Column:
         again = F.filter(places, lambda w, n: (F.get(places, n + 1)["hash"] == w["hash"])
                          | F.coalesce(F.get(places, F.when(n > 0, n - 1))["hash"] == w["hash"], F.lit(False)))
-        return _let(F.array_sort(F.transform(again, lambda w: w["at"])), covered)
+        return let(F.array_sort(F.transform(again, lambda w: w["at"])), covered)
 
     def count(windows: Column) -> Column:
         placed = F.sort_array(F.transform(windows, lambda h, n: F.struct(h.alias("hash"), n.alias("at"))))
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(_let(placed, repeated))
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(placed, repeated))
 
     windows = F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1),
                           lambda n: F.xxhash64(F.slice(words, n, WINDOW_WORDS)))
-    return F.when(F.size(words) <= WINDOW_WORDS, 0).otherwise(_let(windows, count))
+    return F.when(F.size(words) <= WINDOW_WORDS, 0).otherwise(let(windows, count))
 
 
 def text_statistics(docs: DataFrame, text: str = "text", output: str = "statistics") -> DataFrame:
@@ -76,11 +71,11 @@ def text_statistics(docs: DataFrame, text: str = "text", output: str = "statisti
         return F.regexp_count(body, F.lit(pattern)).cast("long")
 
     return docs.withColumn(output, F.struct(
-        _let(words, lambda w: F.struct(
+        let(words, lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             F.size(F.array_distinct(w)).cast("long").alias("n_different_words"),
             _repeated_words(w).cast("long").alias("n_repeat_words"))).alias("words"),
-        _let(lines, lambda n: F.struct(
+        let(lines, lambda n: F.struct(
             F.size(n).cast("long").alias("n_lines"),
             (F.size(n) - F.size(F.array_distinct(n))).cast("long").alias("n_dup_lines"))).alias("lines"),
         count(r"[#*$%&|<>]").alias("n_symbols"), count("[A-Z]").alias("n_capitals"), count("[0-9]").alias("n_digits"),
