@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteledger.llm.components import connected_components
+from siteledger.llm.expressions import let
 from siteledger.session import materialize
 from siteledger.sources.tables import scan_table
 
@@ -22,7 +23,7 @@ from siteledger.sources.tables import scan_table
 SHINGLE_CHARS, SIMILARITY = 5, 0.8
 
 #: Bands of a signature, the hashes in each, and characters from a word's start that one hash covers.
-BANDS, BAND_ROWS, SIGNATURE_CHARS = 8, 2, 8
+BANDS, BAND_ROWS, SIGNATURE_CHARS = 8, 3, 8
 
 # Starts: the line's first character and those after white space or a non-ASCII character.
 _AT_STARTS = rf"(?s)(?<![!-~])(?=(.{{1,{SIGNATURE_CHARS}}}))"
@@ -37,25 +38,39 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """The bands of every distinct line, each as one hash."""
-    shingles = lines.select("hash", F.explode(F.regexp_extract_all("line", F.lit(_AT_STARTS), F.lit(1))).alias("s"))
-    hashed = shingles.select("hash", F.xxhash64("s").alias("s"))
-    least = hashed.groupBy("hash").agg(*[F.min(F.hash(F.lit(n), "s")).alias(f"m{n}") for n in range(BANDS * BAND_ROWS)])
-    bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
-    return least.select("hash", F.array(*bands).alias("bands"))
+    """Every line's hash and bands.
 
+    The shingles are hashed once.  Each of the signature's values is the hash
+    nearest to a fixed number by exclusive or, which picks any shingle of a
+    line alike, as another hash function would.
+    """
+    def least(hashes: Column, n: int) -> Column:
+        number = F.lit((n + 1) * 0x9E3779B97F4A7C15 % (1 << 63))
+        return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(number)))
+
+    def bands(hashes: Column) -> Column:
+        return F.array(*[F.xxhash64(F.lit(b), *[least(hashes, b * BAND_ROWS + r) for r in range(BAND_ROWS)])
+                         for b in range(BANDS)])
+
+    shingles = F.regexp_extract_all("line", F.lit(_AT_STARTS), F.lit(1))
+    return lines.select("hash", let(F.transform(shingles, lambda s: F.xxhash64(s)), bands).alias("bands"))
+
+
+def _are_similar(a: str, b: str, similarity: float) -> Column:
+    """Whether two lines share enough of their shingles."""
+    def shingles(line: str) -> Column:
+        found = F.regexp_extract_all(line, F.lit(_ALL_SHINGLES), F.lit(1))
+        return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))  # sets of numbers are much faster
 
-def _shingle_set(line: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(_ALL_SHINGLES), F.lit(1)))
+    return let(F.struct(shingles(a).alias("a"), shingles(b).alias("b")), lambda s: let(
+        F.size(F.array_intersect(s["a"], s["b"])),
+        lambda both: (both > 0) & (both >= similarity * (F.size(s["a"]) + F.size(s["b"]) - both))))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose lines share enough of their shingles."""
+    """The pairs whose lines are similar."""
     with_texts = pairs.join(texts.toDF("hash", "a"), "hash").join(texts.toDF("first", "b"), "first")
-    sets = with_texts.select("hash", "first", _shingle_set("a").alias("a"), _shingle_set("b").alias("b"))
-    both = F.size(F.array_intersect("a", "b"))
-    return sets.filter(both >= similarity * (F.size("a") + F.size("b") - both)).filter(F.size("a") > 0).select(
-        "hash", "first")
+    return with_texts.filter(_are_similar("a", "b", similarity)).select("hash", "first")
 
 
 def _first_of_bands(members: DataFrame, n: int) -> DataFrame:
@@ -80,11 +95,11 @@ def _links(lines: DataFrame, similarity: float) -> DataFrame | None:
         pairs = compared.filter("hash > first").select("hash", "first").distinct()
         links = materialize(_similar(pairs, texts, similarity), "line_links")
         found = links if found is None else found.union(links)
-        # Lines like none of those they were compared with go on, against four times as many.
+        # Lines like none of those they were compared with go on, against eight times as many.
         done = compared.join(links, ["hash", "first"], "left_semi").unionByName(
             compared.filter("hash = first"))
         rest = compared.select("band", "hash").distinct().join(done, ["band", "hash"], "left_anti")
-        n *= 4
+        n *= 8
         compared = materialize(rest.join(_first_of_bands(rest, n), "band").filter("hash >= first"), "line_bands")
         compared = compared.join(compared.filter("hash > first").select("band").distinct(), "band", "left_semi")
     return found
