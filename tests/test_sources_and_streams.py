@@ -155,24 +155,39 @@ def test_current_sites_do_not_depend_on_arrival_order(spark, scratch_dir):
     assert results[0] == results[1] == [("H1", "10", "A", "newest", "TX", "20240201", "SQG")]
 
 
-def test_daily_tons_drops_copies_after_state_expiry_but_keeps_late_shipments(spark, scratch_dir):
+def test_daily_tons_take_manifests_in_any_order(spark, scratch_dir):
     import datetime as dt
     schema = ("manifest_tracking_number string, shipped_date string, generator_id string, des_facility_id string, "
               "total_quantity_tons string, loaded_at timestamp")
-    t0 = dt.datetime(2024, 1, 2)
+    t0 = dt.datetime(2024, 6, 1)
     src, table, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/table", f"{scratch_dir}/ckpt"
     batches = [
-        [("M1", "20240101", "G", "D", "1.5", t0)],
-        # Loads 200 days later move the watermark far past M1's load time.
+        [("M1", "20240101", "G", "D", "1", t0)],
         [("M2", "20240101", "G", "D", "2", t0 + dt.timedelta(days=200))],
-        # A copy of M1 (same load time) long after its state expired, and a
-        # manifest shipped on the same day but loaded only now.
-        [("M1", "20240101", "G", "D", "1.5", t0),
-         ("M3", "20240101", "G", "D", "4", t0 + dt.timedelta(days=201))],
+        # A copy of the first, and a manifest loaded long before both.
+        [("M1", "20240101", "G", "D", "1", t0),
+         ("M3", "20240101", "G", "D", "4", t0 - dt.timedelta(days=100))],
+        [("M4", "20240102", "G", "D", "x", t0)],
     ]
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/b{i}")
         upserts.run_daily_shipped_tons(spark, f"{src}/*", table, ckpt)
-    rows = upserts.daily_shipped_tons(spark, table).collect()
+        upserts.run_daily_shipped_tons(spark, f"{src}/*", table, ckpt)  # nothing new: nothing changes
+    rows = upserts.daily_shipped_tons(spark, table).orderBy("shipped_day").collect()
     assert [(r.shipped_day.isoformat(), r.manifests, float(r.tons), r.late_manifests) for r in rows] == [
-        ("2024-01-01", 3, 7.5, 2)]
+        ("2024-01-01", 3, 7.0, 2), ("2024-01-02", 1, 0.0, 1)]
+
+
+def test_a_merged_log_gives_the_same_table(spark, scratch_dir, monkeypatch):
+    import datetime as dt
+    monkeypatch.setattr(upserts, "MERGE_EVERY", 2)
+    schema = ("manifest_tracking_number string, shipped_date string, generator_id string, des_facility_id string, "
+              "total_quantity_tons string, loaded_at timestamp")
+    src, table, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/table", f"{scratch_dir}/ckpt"
+    for i, days in enumerate((3, 1, 5, 2, 4)):
+        row = ("M1", "20240101", "G", "D", str(days), dt.datetime(2024, 6, days))
+        spark.createDataFrame([row, ("M2", *row[1:])][:1 + (i == 0)], schema).coalesce(1).write.parquet(f"{src}/b{i}")
+        upserts.run_manifest_upsert(spark, f"{src}/*", table, ckpt)
+    assert spark.read.parquet(table).filter("merged = 1 and batch_id = 3").count() == 2
+    got = {r.manifest_tracking_number: r.total_quantity_tons for r in upserts.merged_manifests(spark, table).collect()}
+    assert got == {"M1": "5", "M2": "3"}
