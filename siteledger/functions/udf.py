@@ -35,18 +35,16 @@ def register_scalar(spark: SparkSession, name: str, fn: Callable, return_type: s
 
 
 def aggregate_with(df: DataFrame, by: Sequence[str], col: str, fn: Callable[[pd.Series], object],
-                   return_type: str = "double", merge: Callable[[pd.Series], object] | None = None,
+                   merge: Callable[[pd.Series], object], return_type: str = "double",
                    buckets: int = 64, name: str | None = None) -> DataFrame:
     """Reduce ``col`` within each group of ``by`` with a caller's pandas function.
 
     The reduction runs in two levels so that no task holds a whole group: each
     group's rows are spread over ``buckets`` sub-groups by a hash of the row,
-    ``fn`` reduces each sub-group, and ``merge`` (default ``fn`` itself)
-    reduces the partial results of a group.  ``fn`` followed by ``merge`` must
-    equal ``fn`` over the whole group, as for sums, counts merged by sum,
-    minima and maxima.  NULL values of ``col`` reach ``fn`` as missing values.
+    ``fn`` reduces each sub-group, and ``merge`` reduces the partial results
+    of a group.  Only reductions that can be taken apart like this are right:
+    sums, counts (merged by sum), minima and maxima, but no means or medians.  NULL values of ``col`` reach ``fn`` as missing values.
     """
-    merge = merge or fn
     out_name = name or f"{col}_agg"
 
     @F.pandas_udf(return_type)

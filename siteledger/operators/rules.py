@@ -11,7 +11,7 @@ A company (an *account*) is described by rows of a rules table:
 * ``domain`` rules: the company's e-mail domains.
 
 The rules table is configuration: a few rows per company.  It is read once on
-the driver, bounded by :data:`MAX_RULE_TERMS`, and turned into one projection,
+the driver and turned into one projection,
 so recognising every company costs one pass over the filings with no shuffle
 and no join; Catalyst simplifies each LIKE into a prefix, suffix or substring
 test that runs inside whole-stage code generation.
@@ -27,10 +27,6 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.text import like
 
-# Upper bound on the pattern terms compiled into one projection.  Rule sets
-# are per-company configuration; a larger set means the table is not rules.
-MAX_RULE_TERMS = 20000
-
 DEFAULT_LABEL = "Other"
 
 
@@ -70,22 +66,16 @@ class RuleSet:
 
 
 def load_rules(rules_df: DataFrame) -> RuleSet:
-    """Read a rules table into a :class:`RuleSet` (bounded configuration)."""
+    """Read a rules table into a :class:`RuleSet`."""
     rows = (rules_df
             .select("account_id", "rule_order", "rule_kind", "field", "any_of", "none_of",
                     "ignore_case", "label")
-            .limit(MAX_RULE_TERMS + 1)
             .collect())
-    if len(rows) > MAX_RULE_TERMS:
-        raise ValueError(f"rules table has more than {MAX_RULE_TERMS} rows")
-    # Repeated rule rows are harmless but are dropped here, on the bounded list.
+    # Repeated rule rows are harmless but are dropped here.
     rules = tuple(sorted({Rule(int(r.account_id), int(r.rule_order), r.rule_kind, r.field,
                                tuple(r.any_of or ()), tuple(r.none_of or ()), bool(r.ignore_case), r.label)
                           for r in rows}, key=lambda r: (r.account_id, r.rule_order, r.rule_kind, r.field,
                                                         r.any_of, r.none_of, r.ignore_case, r.label or "")))
-    terms = sum(len(r.any_of) + len(r.none_of) for r in rules)
-    if terms > MAX_RULE_TERMS:
-        raise ValueError(f"rules hold {terms} pattern terms, more than {MAX_RULE_TERMS}")
     return RuleSet(rules)
 
 
@@ -165,24 +155,11 @@ def assign_accounts(filings: DataFrame, rs: RuleSet) -> DataFrame:
 
 
 def domain_table(spark, rs: RuleSet) -> DataFrame:
-    """Distinct (account_id, domain) of the accounts' domain rules, trimmed of spaces and upper-cased.
-
-    Small by construction (at most :data:`MAX_RULE_TERMS` rows), so it can be broadcast.
-    """
+    """Distinct (account_id, domain) of the accounts' domain rules, trimmed of spaces and upper-cased."""
     rows = sorted({(a, d.strip(" ").upper()) for a in rs.account_ids for d in rs.domains(a) if d is not None})
     return spark.createDataFrame(rows, "account_id bigint, domain string")
 
 
-def domain_side(rules_df: DataFrame) -> DataFrame:
-    """The account domain table as a broadcast join side.
-
-    The rules are read through :func:`load_rules`, which proves the set holds
-    at most :data:`MAX_RULE_TERMS` terms, so the side's size is bounded
-    before it is broadcast, without a separate counting job.
-    """
-    return F.broadcast(domain_table(rules_df.sparkSession, load_rules(rules_df)))
-
-
 def domain_rules(rules_df: DataFrame) -> DataFrame:
     """(account_id, domain) straight from the rules table, trimmed and upper-cased."""
     return (rules_df.filter(F.col("rule_kind") == "domain")

@@ -79,13 +79,13 @@ def unit_parent_totals(sites: DataFrame) -> DataFrame:
             .select("account_id", "business_unit", "location_state", "state_sites", "unit_sites"))
 
 
-def near_misses(filings: DataFrame, rules: RuleSet, sites: DataFrame) -> DataFrame:
+def near_misses(filings: DataFrame, rules: RuleSet) -> DataFrame:
     """Current name/e-mail pairs holding an account's brand word that its rules reject.
 
     The brand word is the first match pattern without '%'.  Pairs are counted
     per account; NULL names or e-mails form their own groups.
     """
-    cur = current_filings(filings).select(*FILING_KEY, "handler_name", "contact_email_address")
+    cur = current_filings(filings).select("handler_name", "contact_email_address")
     entries = []
     for a in rules.account_ids:
         term = rules.brand_term(a)
@@ -93,14 +93,12 @@ def near_misses(filings: DataFrame, rules: RuleSet, sites: DataFrame) -> DataFra
             continue
         loose = F.coalesce(contains_ci("handler_name", term), F.lit(False)) | F.coalesce(
             contains_ci("contact_email_address", term), F.lit(False))
-        entries.append(F.when(loose, F.lit(a).cast("bigint")))
+        entries.append(F.when(loose & ~match_condition(rules, a), F.lit(a).cast("bigint")))
     if not entries:
-        return sites.sparkSession.createDataFrame(
+        return filings.sparkSession.createDataFrame(
             [], "account_id bigint, handler_name string, contact_email_address string, filings bigint")
     candidates = (cur.withColumn("account_id", F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull()))))
-    taken = sites.select("account_id", *FILING_KEY)
-    return (candidates.join(taken, ["account_id", *FILING_KEY], "left_anti")
-            .groupBy("account_id", "handler_name", "contact_email_address")
+    return (candidates.groupBy("account_id", "handler_name", "contact_email_address")
             .agg(F.count(F.lit(1)).alias("filings")))
 
 
@@ -158,8 +156,8 @@ def unit_parent_totals_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_misses_job(spark: SparkSession, root: str) -> DataFrame:
-    t, rules, sites = _sites(spark, root)
-    return near_misses(t.handler_filings, rules, sites)
+    t = Tables(spark, root)
+    return near_misses(t.handler_filings, load_rules(t.account_rules))
 
 
 def rule_match_counts_job(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.codes import generator_status, handler_type
 from siteledger.functions.numbers import safe_ratio
-from siteledger.operators.aggregates import distinct_counts
 from siteledger.plans.accounts import current_filings
 
 
@@ -32,7 +31,8 @@ def event_rate(sites: DataFrame, events: DataFrame, by: Sequence[str], scale: fl
     """
     ev = events.select(F.col("area_handler_id").alias("handler_id"), "event_handler_id").distinct()
     joined = sites.select("handler_id", *by).join(ev, "handler_id", "left")
-    counts = distinct_counts(joined, list(by), {"sites": "handler_id", "event_sites": "event_handler_id"})
+    counts = joined.groupBy(*by).agg(F.countDistinct("handler_id").alias("sites"),
+                                     F.countDistinct("event_handler_id").alias("event_sites"))
     return (counts.filter(F.col("sites") >= min_sites)
             .withColumn("rate", safe_ratio("event_sites", "sites", scale, digits)))
 

@@ -16,7 +16,7 @@ from siteledger.functions.codes import generator_status
 from siteledger.functions.dates import parse_compact
 from siteledger.functions.numbers import pct
 from siteledger.functions.text import email_domain, is_present, street_address
-from siteledger.operators.rules import domain_side
+from siteledger.operators.rules import domain_rules
 from siteledger.plans.accounts import current_filings
 from siteledger.sources.tables import FILING_KEY, Tables
 
@@ -60,7 +60,7 @@ def domain_sites(index: DataFrame, rules_df: DataFrame) -> DataFrame:
     Comparison is exact after upper-casing both sides; no trimming of the
     index, so subdomains and padded values do not match.
     """
-    domains = domain_side(rules_df)
+    domains = domain_rules(rules_df)
     return (index.join(domains, F.upper(index["domain"]) == domains["domain"])
             .select(domains["account_id"], index["handler_id"]).distinct())
 
@@ -82,7 +82,7 @@ def filing_history(filings: DataFrame, rules_df: DataFrame, since: str = "2020-0
     domain test is an equi-join on the text after the last '@', which is
     exactly "ends with '@' + domain" for domains without '@'.
     """
-    domains = domain_side(rules_df)
+    domains = domain_rules(rules_df)
     email = F.upper(F.col("contact_email_address"))
     tail = F.substring_index(email, "@", -1)
     cand = filings.filter(F.col("contact_email_address").contains("@")).withColumn("_tail", tail)
@@ -115,7 +115,7 @@ def account_air_sites(facilities: DataFrame, rules_df: DataFrame) -> DataFrame:
     the (account, registry ID) pairs are distinct, so the join yields each
     (account, site) once without a further de-duplication shuffle.
     """
-    domains = domain_side(rules_df)
+    domains = domain_rules(rules_df)
     emails = (facilities.select("registry_id", F.explode("contact_emails").alias("email"))
               .withColumn("_domain", email_domain("email"))
               .filter(is_present("_domain"))
@@ -147,27 +147,19 @@ def reporting_by_cycle(filings: DataFrame, sites: DataFrame) -> DataFrame:
 
 def domain_overview(filings: DataFrame, sites: DataFrame) -> DataFrame:
     """Headline totals per account domain: matched sites, generator mix of current filings, reports."""
-    cur = current_filings(filings).select("handler_id", "fed_waste_generator")
+    current = F.coalesce(F.col("current_record") == "Y", F.lit(False))
+    reported = F.coalesce(F.col("source_type") == REPORT_SOURCE_TYPE, F.lit(False))
     status = generator_status("fed_waste_generator")
     labels = (("LQG", "lqg_sites"), ("SQG", "sqg_sites"), ("VSQG", "vsqg_sites"),
               ("Not a Generator", "non_generator_sites"), ("Other", "other_sites"))
-    # One row per (account, site) with a flag per status, then counts: the
-    # per-status distinct counts need no Expand.
-    per_site = (cur.join(sites, "handler_id").withColumn("_s", status)
-                .groupBy("account_id", "handler_id")
-                .agg(F.count(F.lit(1)).alias("_filings"),
-                     *[F.max(F.col("_s") == label).alias(name) for label, name in labels]))
-    mix = per_site.groupBy("account_id").agg(
-        F.sum("_filings").alias("current_filings"), *[F.count_if(name).alias(name) for _, name in labels])
-    reports = (filings.filter(F.col("source_type") == REPORT_SOURCE_TYPE).select("handler_id")
-               .join(sites, "handler_id").groupBy("account_id")
-               .agg(F.count(F.lit(1)).alias("report_filings"), F.countDistinct("handler_id").alias("reporting_sites")))
-    totals = sites.groupBy("account_id").agg(F.countDistinct("handler_id").alias("domain_sites"))
-    zero = F.lit(0).cast("bigint")
-    out = totals.join(mix, "account_id", "left").join(reports, "account_id", "left")
-    counts = ["current_filings", "lqg_sites", "sqg_sites", "vsqg_sites", "non_generator_sites", "other_sites",
-              "report_filings", "reporting_sites"]
-    return out.select("account_id", "domain_sites", *[F.coalesce(c, zero).alias(c) for c in counts])
+    per_site = (filings.filter(current | reported).groupBy("handler_id")
+                .agg(F.count_if(current).alias("_filings"), F.count_if(reported).alias("_reports"),
+                     *[F.max(current & (status == label)).alias(f"_{name}") for label, name in labels]))
+    return sites.join(per_site, "handler_id", "left").groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("domain_sites"), F.coalesce(F.sum("_filings"), F.lit(0)).alias("current_filings"),
+        *[F.count_if(f"_{name}").alias(name) for _, name in labels],
+        F.coalesce(F.sum("_reports"), F.lit(0)).alias("report_filings"),
+        F.count_if(F.col("_reports") > 0).alias("reporting_sites"))
 
 
 # -- jobs over a data set folder -------------------------------------------------

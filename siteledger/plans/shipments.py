@@ -20,10 +20,10 @@ from siteledger.functions.dates import parse_compact, quarter_label, snapshot_st
 from siteledger.functions.hazmat import parse_shipping_description, shipping_field
 from siteledger.functions.numbers import amount_or_zero, pct, round_to, safe_ratio, to_decimal, to_double
 from siteledger.functions.text import email_domain, like_any
-from siteledger.operators.aggregates import distinct_counts, exact_medians
+from siteledger.operators.aggregates import exact_medians
 from siteledger.operators.rules import load_rules
 from siteledger.plans.accounts import account_sites, current_filings
-from siteledger.session import job_dir
+from siteledger.session import job_dir, materialize
 from siteledger.sources.tables import Tables
 
 
@@ -56,16 +56,13 @@ def account_manifests(manifests: DataFrame, sites: DataFrame, year: str = "2024"
 
 def shipment_summary(manifests: DataFrame) -> DataFrame:
     """Per generator: rows, distinct manifests, first/last ship date, tons, destinations."""
-    base = (manifests.groupBy("generator_id").agg(
+    return manifests.groupBy("generator_id").agg(
         F.count(F.lit(1)).alias("shipments"),
+        F.countDistinct("manifest_tracking_number").alias("distinct_manifests"),
         F.min(parse_compact("shipped_date")).alias("first_shipped"),
         F.max(parse_compact("shipped_date")).alias("last_shipped"),
-        F.sum(amount_or_zero("total_quantity_tons")).alias("total_tons")))
-    out = distinct_counts(manifests, ["generator_id"],
-                          {"distinct_manifests": "manifest_tracking_number", "destinations": "des_facility_id"},
-                          base=base)
-    return out.select("generator_id", "shipments", "distinct_manifests", "first_shipped", "last_shipped",
-                      "total_tons", "destinations")
+        F.sum(amount_or_zero("total_quantity_tons")).alias("total_tons"),
+        F.countDistinct("des_facility_id").alias("destinations"))
 
 
 def shipment_lanes(manifests: DataFrame, patterns: list[str]) -> DataFrame:
@@ -83,11 +80,12 @@ def generator_stats(manifests: DataFrame, year: str = "2024") -> DataFrame:
     Tons are summed over distinct manifests per generator and rounded to a
     whole number; medians are exact and computed from value histograms.
     """
-    per_gen = (unique_manifests(manifests.filter(F.col("shipped_date").startswith(year)),
-                                "generator_id", "total_quantity_tons")
-               .groupBy("generator_id")
-               .agg(F.count(F.lit(1)).alias("manifests"),
-                    F.round(F.sum(amount_or_zero("total_quantity_tons")), 0).cast("double").alias("tons")))
+    per_gen = materialize(unique_manifests(manifests.filter(F.col("shipped_date").startswith(year)),
+                                           "generator_id", "total_quantity_tons")
+                          .groupBy("generator_id")
+                          .agg(F.count(F.lit(1)).alias("manifests"),
+                               F.round(F.sum(amount_or_zero("total_quantity_tons")), 0).cast("double").alias("tons")),
+                          "generator_totals")
     totals = per_gen.agg(F.count(F.lit(1)).alias("generators"),
                          F.sum("manifests").alias("manifests_sum"),
                          F.avg("manifests").alias("manifests_mean"),
@@ -167,7 +165,7 @@ def waste_code_profile(manifests: DataFrame, lines: DataFrame, sites: DataFrame)
     Codes come from each line's code list, trimmed and upper-cased; repeated
     line rows and a code listed twice on one line count once.  The account's
     manifests are picked first (a join on the generator), so only they meet
-    the exploded lines, in a shuffle keyed on the tracking number.  Counts are
+    the lines, in a shuffle keyed on the tracking number.  Counts are
     two-level aggregations whose first shuffle key holds the tracking number,
     so a company or code holding a large share of the rows is spread over
     tasks.  ``share_pct`` is the part of the account's manifests that carry
@@ -176,17 +174,18 @@ def waste_code_profile(manifests: DataFrame, lines: DataFrame, sites: DataFrame)
     gens = sites.select("account_id", F.col("handler_id").alias("generator_id")).distinct()
     acct = (manifests.select("manifest_tracking_number", "generator_id").join(gens, "generator_id")
             .select("account_id", "manifest_tracking_number", "generator_id").distinct())
-    codes = (lines.select("manifest_tracking_number", "line_number", F.explode("waste_codes").alias("_code"))
-             .select("manifest_tracking_number", "line_number", F.upper(F.trim("_code")).alias("waste_code"))
+    own = acct.join(lines.select("manifest_tracking_number", "line_number", "waste_codes"), "manifest_tracking_number")
+    codes = (own.select("account_id", "manifest_tracking_number", "generator_id", "line_number",
+                        F.explode("waste_codes").alias("_code"))
+             .withColumn("waste_code", F.upper(F.trim("_code"))).drop("_code")
              .filter(F.col("waste_code").isNotNull() & (F.col("waste_code") != ""))
              .distinct())
     keys = ["account_id", "waste_code"]
     # One row per (account, code, manifest) first: a manifest has one
     # generator, so the second level counts manifests by rows and needs a
     # distinct count of generators only.
-    per_manifest = (acct.join(codes, "manifest_tracking_number")
-                    .groupBy(*keys, "manifest_tracking_number", "generator_id")
-                    .agg(F.count(F.lit(1)).alias("_lines")))
+    per_manifest = codes.groupBy(*keys, "manifest_tracking_number", "generator_id").agg(
+        F.count(F.lit(1)).alias("_lines"))
     counts = per_manifest.groupBy(*keys).agg(F.count(F.lit(1)).alias("manifests"), F.sum("_lines").alias("lines"),
                                             F.countDistinct("generator_id").alias("generators"))
     totals = acct.groupBy("account_id").agg(F.count(F.lit(1)).alias("_account_manifests"))
@@ -236,13 +235,12 @@ def transporter_reach(manifests: DataFrame, filings: DataFrame) -> DataFrame:
                               "generator_id", "generator_location_state", "shipped_date")
              .filter(F.col("transporter_id").isNotNull())
              .distinct())
-    base = pairs.groupBy("transporter_id").agg(
+    counts = pairs.groupBy("transporter_id").agg(
         F.count(F.lit(1)).alias("manifests"),
         F.min(parse_compact("shipped_date")).alias("first_shipped"),
-        F.max(parse_compact("shipped_date")).alias("last_shipped"))
-    counts = distinct_counts(pairs, ["transporter_id"],
-                             {"generators": "generator_id", "generator_states": "generator_location_state"},
-                             base=base)
+        F.max(parse_compact("shipped_date")).alias("last_shipped"),
+        F.countDistinct("generator_id").alias("generators"),
+        F.countDistinct("generator_location_state").alias("generator_states"))
     names = (current_filings(filings).groupBy("handler_id")
              .agg(F.min("handler_name").alias("transporter_name")))
     return (counts.join(names, counts["transporter_id"] == names["handler_id"], "left")
@@ -262,9 +260,9 @@ def area_activity(manifests: DataFrame, since: str = "20240501") -> DataFrame:
     """
     keys = ["generator_location_state", "generator_location_city"]
     recent = manifests.filter(F.col("shipped_date") >= F.lit(since))
-    base = recent.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    return distinct_counts(recent, keys, {"manifests": "manifest_tracking_number", "generators": "generator_id"},
-                           base=base).select(*keys, "rows", "manifests", "generators")
+    return recent.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
+                                     F.countDistinct("manifest_tracking_number").alias("manifests"),
+                                     F.countDistinct("generator_id").alias("generators"))
 
 
 def status_shipping_profile(filings: DataFrame, manifests: DataFrame) -> DataFrame:
@@ -328,10 +326,9 @@ def verify_generator_status(manifests: DataFrame, sites: DataFrame) -> DataFrame
     manifests = manifests.join(gens, "generator_id", "left_semi")
     per_gen = (manifests.groupBy("generator_id").agg(
         F.count(F.lit(1)).alias("shipments"),
+        F.countDistinct("manifest_tracking_number").alias("distinct_manifests"),
         F.max(parse_compact("shipped_date")).alias("last_shipped"),
         F.sum(amount_or_zero("total_quantity_tons")).alias("tons")))
-    per_gen = distinct_counts(manifests, ["generator_id"], {"distinct_manifests": "manifest_tracking_number"},
-                              base=per_gen)
     s = sites.select("account_id", "handler_id", "seq_number", "generator_status")
     zero = F.lit(0).cast("bigint")
     return (s.join(per_gen, s["handler_id"] == per_gen["generator_id"], "left")
@@ -364,10 +361,9 @@ def destination_state_totals(manifests: DataFrame) -> DataFrame:
     """Per destination state: distinct manifests, tons, generators and destinations."""
     m = unique_manifests(manifests, "des_fac_location_state", "total_quantity_tons", "generator_id",
                          "des_facility_id")
-    base = m.groupBy("des_fac_location_state").agg(
-        F.count(F.lit(1)).alias("manifests"), F.sum(amount_or_zero("total_quantity_tons")).alias("tons"))
-    return distinct_counts(m, ["des_fac_location_state"],
-                           {"generators": "generator_id", "destinations": "des_facility_id"}, base=base)
+    return m.groupBy("des_fac_location_state").agg(
+        F.count(F.lit(1)).alias("manifests"), F.sum(amount_or_zero("total_quantity_tons")).alias("tons"),
+        F.countDistinct("generator_id").alias("generators"), F.countDistinct("des_facility_id").alias("destinations"))
 
 
 def late_manifest_audit(manifests: DataFrame, late_days: int = 90) -> DataFrame:

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from siteledger.sources.csv_ingest import list_files, normalize_header, read_csv_shards, replace_table
 
-MAX_NESTING = 8
-
 EXPANDED_SCHEMA = "archive string, member string, bytes long"
 
 
@@ -32,11 +30,9 @@ def _safe_member(name: str) -> str:
     return clean
 
 
-def _expand_one(zf, prefix: str, filesystem, target: str, depth: int, out: list[tuple[str, int]]) -> None:
+def _expand_one(zf, prefix: str, filesystem, target: str, out: list[tuple[str, int]]) -> None:
     import zipfile
 
-    if depth > MAX_NESTING:
-        raise ValueError(f"archives nested deeper than {MAX_NESTING} levels")
     for info in zf.infolist():
         if info.is_dir():
             continue
@@ -44,7 +40,7 @@ def _expand_one(zf, prefix: str, filesystem, target: str, depth: int, out: list[
         rel = posixpath.join(prefix, member) if prefix else member
         if member.lower().endswith(".zip"):
             with zf.open(info) as inner_raw, zipfile.ZipFile(inner_raw) as inner:
-                _expand_one(inner, rel[:-4], filesystem, target, depth + 1, out)
+                _expand_one(inner, rel[:-4], filesystem, target, out)
             continue
         final = posixpath.join(target, rel)
         filesystem.create_dir(posixpath.dirname(final), recursive=True)
@@ -73,7 +69,7 @@ def _expand_batches(target_uri: str):
                 in_fs, inner_path = pafs.FileSystem.from_uri(path)
                 members: list[tuple[str, int]] = []
                 with in_fs.open_input_file(inner_path) as raw, zipfile.ZipFile(raw) as zf:
-                    _expand_one(zf, "", out_fs, target, 0, members)
+                    _expand_one(zf, "", out_fs, target, members)
                 rows.extend((path, m, n) for m, n in members)
             yield pd.DataFrame(rows, columns=["archive", "member", "bytes"])
     return run

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from siteledger.session import materialize
 from siteledger.sources.tables import Tables
 
 
@@ -50,10 +51,10 @@ def email_columns(df: DataFrame, table_name: str, samples: int = 5) -> DataFrame
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text_cols])
     pairs = (df.select(F.explode(F.filter(entries, lambda e: e["value"].contains("@"))).alias("_e"))
              .select("_e.column_name", "_e.value"))
-    counts = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("email_rows"))
-    distinct_values = pairs.select("column_name", "value").distinct()
+    values = materialize(pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")), "email_values")
+    counts = values.groupBy("column_name").agg(F.sum("rows").alias("email_rows"))
     w = Window.partitionBy("column_name").orderBy("value")
-    picks = (distinct_values.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= samples)
+    picks = (values.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= samples)
              .groupBy("column_name")
              .agg(F.sort_array(F.collect_list("value")).alias("samples")))
     return (counts.join(picks, "column_name")

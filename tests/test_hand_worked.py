@@ -173,8 +173,8 @@ def test_account_sites_rules(rule_case):
 
 
 def test_near_misses(rule_case):
-    _, rules, filings, sites = rule_case
-    got = {(r.handler_name, r.contact_email_address) for r in near_misses(filings, rules, sites).collect()}
+    _, rules, filings, _ = rule_case
+    got = {(r.handler_name, r.contact_email_address) for r in near_misses(filings, rules).collect()}
     assert got == {("YARD 2", "j.acme@other.example"), ("ACME HOA", None)}
 
 

@@ -6,27 +6,26 @@ import re
 
 from pyspark.sql import functions as F
 
-from siteledger.operators.aggregates import distinct_counts
+from siteledger.plans.shipments import shipment_summary
 
 
-def _hot_rows(spark):
-    # One key holds a third of the 900 rows; the others are small groups.
-    rows = [("hot", i % 50) for i in range(300)] + [(f"k{i % 200}", i) for i in range(600)]
-    return spark.createDataFrame(rows, "k string, v bigint")
+def _hot_manifests(spark):
+    # One generator ships a third of the 900 rows, to 50 destinations; the others are small groups.
+    rows = [("hot", f"M{i}", f"D{i % 50}") for i in range(300)] + [(f"g{i % 200}", f"N{i}", f"D{i}") for i in range(600)]
+    return spark.createDataFrame(rows, "generator_id string, manifest_tracking_number string, des_facility_id string"
+                                 ).selectExpr("*", "'20240101' AS shipped_date", "'1' AS total_quantity_tons")
 
 
 def test_distinct_counts_are_exact_for_a_hot_key(spark):
-    out = distinct_counts(_hot_rows(spark), ["k"], {"values": "v"})
-    got = {r.k: r.values for r in out.collect()}
-    assert got["hot"] == 50
-    assert len(got) == 201 and all(got[f"k{j}"] == 3 for j in range(200))
+    got = {r.generator_id: (r.distinct_manifests, r.destinations) for r in shipment_summary(_hot_manifests(spark)).collect()}
+    assert got == {"hot": (300, 50), **{f"g{j}": (3, 3) for j in range(200)}}
 
 
-def test_first_shuffle_of_a_distinct_count_is_keyed_on_the_value_too(spark):
-    out = distinct_counts(_hot_rows(spark), ["k"], {"values": "v"})
+def test_first_shuffle_of_a_distinct_count_is_keyed_on_the_values_too(spark):
+    out = shipment_summary(_hot_manifests(spark))
     out.collect()
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"hashpartitioning\(k#\d+, v#\d+", plan), plan
+    assert re.search(r"hashpartitioning\(generator_id#\d+, .*manifest_tracking_number#\d+", plan), plan
 
 
 def test_latest_shipments_limit_a_hot_company_before_the_shuffle(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from siteledger.functions.udf import aggregate_with, null_guarded_udf, register_scalar
@@ -53,11 +54,13 @@ def test_aggregate_with_matches_direct_reduction_on_a_hot_group(spark):
     # One hot group holding most rows, a small group, and NULL values.
     rows = [("hot", "Y" if i % 3 else "N") for i in range(3000)] + [("cold", "Y"), ("cold", None)]
     df = spark.createDataFrame(rows, "site string, found string")
-    out = aggregate_with(df, ["site"], "found", lambda s: float((s == "Y").sum()), "double",
+    out = aggregate_with(df, ["site"], "found", lambda s: float((s == "Y").sum()),
                          merge=lambda s: float(s.sum()), buckets=16, name="hits")
     got = {r.site: r.hits for r in out.collect()}
     expected = {r.site: float(r.n) for r in df.groupBy("site").agg(F.count_if(F.col("found") == "Y").alias("n")).collect()}
     assert got == expected
     biggest = aggregate_with(df.withColumn("v", F.length("found").cast("double")), ["site"], "v",
-                             lambda s: float(s.max()), "double", name="top")
+                             lambda s: float(s.max()), lambda s: float(s.max()), name="top")
+    with pytest.raises(TypeError):
+        aggregate_with(df, ["site"], "found", lambda s: float((s == "Y").sum()))
     assert {r.site: r.top for r in biggest.collect()} == {"hot": 1.0, "cold": 1.0}
