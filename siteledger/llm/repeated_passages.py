@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from siteledger.llm.text_bytes import utf8
 from siteledger.llm.workers import ship_package
+from siteledger.session import materialize
 from siteledger.sources.tables import scan_table
 
 #: Bytes of a string that must repeat, and of the anchor in it.
@@ -290,8 +291,9 @@ def repeated_ranges(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def merge(lists: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([merge_ranges(packed) for packed in lists], columns=["begins", "ends"])
 
-    by_text = ranges.groupBy("id", "print").agg(F.collect_list("ranges").alias("ranges")).select(
-        F.col("id").alias("_id"), F.col("print").alias("_print"), merge("ranges").alias(output))
+    # Stored, so that the fragments can be let go before the texts are joined.
+    by_text = materialize(ranges.groupBy("id", "print").agg(F.collect_list("ranges").alias("ranges")).select(
+        F.col("id").alias("_id"), F.col("print").alias("_print"), merge("ranges").alias(output)), "repeated_ranges")
     return keyed.join(by_text, ["_id", "_print"], "left").drop("_id", "_print")
 
 
@@ -306,7 +308,6 @@ def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def digest(texts: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.Series:
-        none = ()
         return pd.Series([hashlib.sha256(text if a is None else without_ranges(text, a, b)).hexdigest()
                           for text, a, b in zip(texts, begins, ends)])
 
