@@ -20,9 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Streaming state (manifests held for de-duplication within the watermark,
-    # one row per day of running totals) lives in RocksDB on local disk with
-    # changelog checkpoints, not on the JVM heap.
+    # State of streaming queries lives in RocksDB with changelog checkpoints, not on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
