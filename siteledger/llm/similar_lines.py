@@ -1,8 +1,7 @@
 """Keep one of each group of lines that are equal or nearly so, over all documents.
 
-Lines are compared as sets of character shingles.  MinHash signatures, taken
-from the shingles at word starts, put similar lines into a common band; lines
-in a band are checked against its first line by their exact Jaccard
+Lines are compared as sets of character shingles.  MinHash signatures put
+similar lines into a common band; lines in a band are checked against its first line by their exact Jaccard
 similarity, and those that differ from it go on among themselves, against ever
 more at a time, until none are left.  The links make components, of which the first line stays.
 
@@ -22,11 +21,12 @@ from siteledger.sources.tables import scan_table
 #: Characters in a shingle, and the part of their shingles that similar lines share.
 SHINGLE_CHARS, SIMILARITY = 5, 0.8
 
-#: Bands of a signature, the hashes in each, and characters from a word's start that one hash covers.
-BANDS, BAND_ROWS, SIGNATURE_CHARS = 8, 3, 8
+#: Bands of a signature and the values in each: of lines just similar enough, two in 10,000 share no band.
+BANDS, BAND_ROWS = 12, 3
+
+#: Shingles that the signature of a longer line is taken from: those with the smallest hashes.
+SKETCH = 64
 
-# Starts: the line's first character and those after white space or a non-ASCII character.
-_AT_STARTS = rf"(?s)(?<![!-~])(?=(.{{1,{SIGNATURE_CHARS}}}))"
 _ALL_SHINGLES = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))"
 
 
@@ -37,32 +37,38 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         .filter(F.col("line").rlike(r"\S")).withColumn("hash", F.xxhash64("line"))
 
 
+def _shingles(line: str) -> Column:
+    """The hashes of a line's different shingles: sets of numbers are much faster than sets of strings."""
+    found = F.regexp_extract_all(line, F.lit(_ALL_SHINGLES), F.lit(1))
+    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
+
+
 def _signatures(lines: DataFrame) -> DataFrame:
-    """Every line's hash and bands.
+    """Every line's hash and bands; lines without shingles have none.
 
-    The shingles are hashed once.  Each of the signature's values is the hash
-    nearest to a fixed number by exclusive or, which picks any shingle of a
-    line alike, as another hash function would.
+    For each value the shingles are put in another order, and the first one
+    counts.  A mixed hash gives four orders: by all of its bits, and by those
+    from the 17th, 33rd and 49th on.
     """
-    def least(hashes: Column, n: int) -> Column:
-        number = F.lit((n + 1) * 0x9E3779B97F4A7C15 % (1 << 63))
-        return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(number)))
+    def least_from(mixed: Column, bit: int) -> Column:
+        return F.array_min(F.transform(mixed, lambda h: F.shiftleft(h, bit)) if bit else mixed)
 
-    def bands(hashes: Column) -> Column:
-        return F.array(*[F.xxhash64(F.lit(b), *[least(hashes, b * BAND_ROWS + r) for r in range(BAND_ROWS)])
+    def four(hashes: Column, n: int) -> Column:
+        return let(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(n))),
+                   lambda mixed: F.array(*[least_from(mixed, bit) for bit in (0, 16, 32, 48)]))
+
+    def bands(values: Column) -> Column:
+        return F.array(*[F.xxhash64(F.lit(b), *[values[b * BAND_ROWS + r] for r in range(BAND_ROWS)])
                          for b in range(BANDS)])
 
-    shingles = F.regexp_extract_all("line", F.lit(_AT_STARTS), F.lit(1))
-    return lines.select("hash", let(F.transform(shingles, lambda s: F.xxhash64(s)), bands).alias("bands"))
+    sketch = F.slice(F.sort_array(_shingles("line")), 1, SKETCH)
+    values = let(sketch, lambda hashes: F.concat(*[four(hashes, n) for n in range(BANDS * BAND_ROWS // 4)]))
+    return lines.filter(F.length("line") >= SHINGLE_CHARS).select("hash", let(values, bands).alias("bands"))
 
 
 def _are_similar(a: str, b: str, similarity: float) -> Column:
     """Whether two lines share enough of their shingles."""
-    def shingles(line: str) -> Column:
-        found = F.regexp_extract_all(line, F.lit(_ALL_SHINGLES), F.lit(1))
-        return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))  # sets of numbers are much faster
-
-    return let(F.struct(shingles(a).alias("a"), shingles(b).alias("b")), lambda s: let(
+    return let(F.struct(_shingles(a).alias("a"), _shingles(b).alias("b")), lambda s: let(
         F.size(F.array_intersect(s["a"], s["b"])),
         lambda both: (both > 0) & (both >= similarity * (F.size(s["a"]) + F.size(s["b"]) - both))))
 

@@ -130,6 +130,31 @@ def test_similar_lines_keep_the_first_of_each_group(spark, words):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def kept_lines(spark, lines):
+    """The lines that stay when each is a document."""
+    return {r.text for r in drop_repeated_lines(make_docs(spark, lines)).collect() if r.text}
+
+
+def share_of_shingles(a, b):
+    a, b = ({line[i:i + SHINGLE_CHARS] for i in range(len(line) - SHINGLE_CHARS + 1)} for line in (a, b))
+    return len(a & b) / len(a | b)
+
+
+def test_short_lines_that_differ_in_one_word_are_found(spark, words):
+    rng = random.Random(4)
+    pairs = []
+    while len(pairs) < 1500:
+        line = words(rng.randint(5, 15)).split()
+        other = list(line)
+        other[rng.randrange(len(line))] = words(1)
+        a, b = " ".join(line), " ".join(other)
+        if a != b and share_of_shingles(a, b) >= 0.8:
+            pairs.append((a, b))
+    kept = kept_lines(spark, [a for a, _ in pairs] + [b for _, b in pairs])
+    assert all(a in kept for a, _ in pairs)
+    assert sum(b in kept for _, b in pairs) <= 3
+
+
 def test_byte_model_predicts_like_texts_better_than_others(spark, words, odd_texts):
     texts = [words(80) for _ in range(150)]
     other = "".join(random.Random(1).choices("0123456789#", k=500))
