@@ -155,6 +155,11 @@ def test_short_lines_that_differ_in_one_word_are_found(spark, words):
     assert sum(b in kept for _, b in pairs) <= 3
 
 
+def test_lines_without_spaces_are_compared_in_full(spark, words):
+    rows = [words(20).replace(" ", ",") for _ in range(50)]
+    assert kept_lines(spark, rows + [f"{n:08d}{row[8:]}" for n, row in enumerate(rows)]) == set(rows)
+
+
 def test_byte_model_predicts_like_texts_better_than_others(spark, words, odd_texts):
     texts = [words(80) for _ in range(150)]
     other = "".join(random.Random(1).choices("0123456789#", k=500))
