@@ -1,16 +1,17 @@
 """Keep one of each group of lines that are equal or nearly so, over all documents.
 
 Lines are compared as sets of character shingles.  MinHash signatures put
-similar lines into a common band; lines in a band are checked against its first line by their exact Jaccard
-similarity, and those that differ from it go on among themselves, against ever
-more at a time, until none are left.  The links make components, of which the first line stays.
+similar lines into a common band.  Lines in a band are checked against its
+first line by their exact Jaccard similarity, and those that differ from it
+against all others in the band.  The links make components, of which the
+first line stays.
 
 DataFrame functions only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.llm.components import connected_components
@@ -27,6 +28,9 @@ BANDS, BAND_ROWS = 12, 3
 #: Shingles that the signature of a longer line is taken from: those with the smallest hashes.
 SKETCH = 64
 
+#: Of the 64 bits that mark a signature, those in which similar lines differ at most; 6 are usual.
+MARKS_APART = 20
+
 _ALL_SHINGLES = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))"
 
 
@@ -44,7 +48,7 @@ def _shingles(line: str) -> Column:
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """Every line's hash and bands; lines without shingles have none.
+    """Every distinct line's hash, bands and marks (two bits of each of 32 values); lines without shingles have none.
 
     For each value the shingles are put in another order, and the first one
     counts.  A mixed hash gives four orders: by all of its bits, and by those
@@ -61,9 +65,15 @@ def _signatures(lines: DataFrame) -> DataFrame:
         return F.array(*[F.xxhash64(F.lit(b), *[values[b * BAND_ROWS + r] for r in range(BAND_ROWS)])
                          for b in range(BANDS)])
 
+    def marks(values: Column) -> Column:
+        return F.aggregate(F.slice(values, 1, 32), F.lit(0).cast("long"), lambda bits, value: F.shiftleft(bits, 2)
+                           .bitwiseOR(F.shiftrightunsigned(value, 48).bitwiseAND(F.lit(3).cast("long"))))
+
     sketch = F.slice(F.sort_array(_shingles("line")), 1, SKETCH)
     values = let(sketch, lambda hashes: F.concat(*[four(hashes, n) for n in range(BANDS * BAND_ROWS // 4)]))
-    return lines.filter(F.length("line") >= SHINGLE_CHARS).select("hash", let(values, bands).alias("bands"))
+    signed = let(values, lambda v: F.struct(bands(v).alias("bands"), marks(v).alias("marks")))
+    return lines.filter(F.length("line") >= SHINGLE_CHARS).select("hash", signed.alias("signed")) \
+        .select("hash", "signed.*").dropDuplicates(["hash"])
 
 
 def _are_similar(a: str, b: str, similarity: float) -> Column:
@@ -73,42 +83,35 @@ def _are_similar(a: str, b: str, similarity: float) -> Column:
         lambda both: (both > 0) & (both >= similarity * (F.size(s["a"]) + F.size(s["b"]) - both))))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose lines are similar."""
+def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``hash`` and ``first``) whose lines are similar."""
+    pairs = materialize(pairs.distinct(), "line_pairs")
+    named = pairs.select("hash").union(pairs.select("first")).distinct()
+    texts = materialize(lines.select("hash", "line").join(named, "hash", "left_semi").dropDuplicates(["hash"]),
+                        "candidate_lines")
     with_texts = pairs.join(texts.toDF("hash", "a"), "hash").join(texts.toDF("first", "b"), "first")
-    return with_texts.filter(_are_similar("a", "b", similarity)).select("hash", "first")
-
-
-def _first_of_bands(members: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` lines of every band that has more than one."""
-    if n == 1:  # a band may still hold a large part of all lines: nothing but its ends is gathered
-        ends = members.groupBy("band").agg(F.min("hash").alias("first"), F.max("hash").alias("last"))
-        return ends.filter("first < last").select("band", "first")
-    order = Window.partitionBy("band").orderBy("hash")
-    return members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= n).select(
-        "band", F.col("hash").alias("first"))
+    return materialize(with_texts.filter(_are_similar("a", "b", similarity)).select("hash", "first"), "line_links")
 
 
-def _links(lines: DataFrame, similarity: float) -> DataFrame | None:
+def _links(lines: DataFrame, similarity: float) -> DataFrame:
     """Links that join similar distinct lines."""
-    signatures = materialize(_signatures(lines), "line_signatures")
-    members = signatures.select("hash", F.explode("bands").alias("band"))
-    compared = materialize(members.join(_first_of_bands(members, 1), "band").filter("hash >= first"), "line_bands")
-    texts = materialize(lines.select("hash", "line").join(compared.select("hash").distinct(), "hash", "left_semi")
-                        .dropDuplicates(["hash"]), "candidate_lines")
-    found, n = None, 1
-    while not compared.isEmpty():
-        pairs = compared.filter("hash > first").select("hash", "first").distinct()
-        links = materialize(_similar(pairs, texts, similarity), "line_links")
-        found = links if found is None else found.union(links)
-        # Lines like none of those they were compared with go on, against eight times as many.
-        done = compared.join(links, ["hash", "first"], "left_semi").unionByName(
-            compared.filter("hash = first"))
-        rest = compared.select("band", "hash").distinct().join(done, ["band", "hash"], "left_anti")
-        n *= 8
-        compared = materialize(rest.join(_first_of_bands(rest, n), "band").filter("hash >= first"), "line_bands")
-        compared = compared.join(compared.filter("hash > first").select("band").distinct(), "band", "left_semi")
-    return found
+    def alike(a: str, b: str) -> Column:
+        return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MARKS_APART
+
+    members = materialize(_signatures(lines), "line_signatures").select("hash", "marks", F.explode("bands").alias("band"))
+    firsts = members.groupBy("band").agg(F.min("hash").alias("first"), F.min_by("marks", "hash").alias("first_marks"),
+                                         F.max("hash").alias("last")).filter("first < last").drop("last")
+    compared = materialize(members.join(firsts, "band").filter("hash > first"), "line_bands")
+    to_first = _similar(compared.filter(alike("marks", "first_marks")).select("hash", "first"), lines, similarity)
+    # Two lines like the first are linked through it.  Any other line may be like one of them, or like another.
+    rest = compared.join(to_first.withColumn("linked", F.lit(True)), ["hash", "first"], "left").select(
+        "band", "hash", "marks", F.coalesce("linked", F.lit(False)).alias("linked"))
+    others = rest.toDF("band", "other", "other_marks", "other_linked")
+    pairs = rest.filter("not linked").join(others, "band").filter(
+        (F.col("other_linked") | (F.col("hash") > F.col("other"))) & alike("marks", "other_marks"))
+    among_others = _similar(pairs.select(F.greatest("hash", "other").alias("hash"), F.least("hash", "other").alias("first")),
+                            lines, similarity)
+    return to_first.union(among_others)
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -122,11 +125,9 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     identifier and text are one document and lose the same lines.
     """
     lines = _lines(docs, doc_id, text)
-    links = _links(lines, similarity)
+    roots = connected_components(_links(lines, similarity), "hash", "first").withColumnRenamed("node", "hash")
     places = lines.select("doc_id", "print", "line_no", "hash").distinct()
-    if links is not None:
-        roots = connected_components(links, "hash", "first").withColumnRenamed("node", "hash")
-        places = places.join(roots, "hash", "left").withColumn("hash", F.coalesce("root", "hash"))
+    places = places.join(roots, "hash", "left").withColumn("hash", F.coalesce("root", "hash"))
     places = materialize(places.select("doc_id", "print", "line_no", "hash"), "line_groups")
     place = F.struct("doc_id", "print", "line_no")
     kept = places.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("n")).filter("n > 1")

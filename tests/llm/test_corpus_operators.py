@@ -155,6 +155,21 @@ def test_short_lines_that_differ_in_one_word_are_found(spark, words):
     assert sum(b in kept for _, b in pairs) <= 3
 
 
+def test_lines_linked_only_through_others_are_one_group(spark, words):
+    chains = []
+    for _ in range(40):
+        line = words(24).split()
+        chain = [" ".join(line)]
+        for at in range(0, 24, 2):
+            line[at] = line[at][::-1] + "x"
+            chain.append(" ".join(line))
+        assert share_of_shingles(chain[0], chain[-1]) < 0.5
+        if all(share_of_shingles(a, b) >= 0.8 for a, b in zip(chain, chain[1:])):
+            chains.append(chain)
+    assert len(chains) > 20
+    assert kept_lines(spark, [line for chain in chains for line in chain]) == {chain[0] for chain in chains}
+
+
 def test_lines_without_spaces_are_compared_in_full(spark, words):
     rows = [words(20).replace(" ", ",") for _ in range(50)]
     assert kept_lines(spark, rows + [f"{n:08d}{row[8:]}" for n, row in enumerate(rows)]) == set(rows)
