@@ -1,15 +1,17 @@
 """Count a text's tokens under a unigram vocabulary, without building them.
 
-An Aho-Corasick automaton lists every vocabulary piece in a word.  Dynamic
-programming over the word's characters then keeps only the best score and its
-number of pieces.  Pieces never cross the mark that replaces a space, so each
-word is settled by itself and remembered.
+An Aho-Corasick automaton lists every vocabulary piece in a word and the spaces
+before it.  Dynamic programming over the characters then keeps only the best
+score and its number of pieces.  Where no piece goes on from a word into the
+space after it, each word is settled by itself, with all spaces before it, and
+remembered; under other vocabularies a text is settled as a whole.
 """
 
 from __future__ import annotations
 
 import math
 import os
+import re
 from functools import lru_cache
 
 import ahocorasick
@@ -24,6 +26,8 @@ from siteledger.sources.tables import scan_table
 #: Stands for a space at the start of a word.
 SPACE = "▁"
 
+_SPACES_AND_WORD = re.compile(" +[^ ]*")
+
 #: How much worse an unknown character scores than the worst piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -34,6 +38,8 @@ REMEMBERED = 400_000
 class PieceCounter(dict):
     """Number of tokens of each word, worked out when first asked for.
 
+    A word follows one space; further spaces before it are part of the key.
+
     Of equally good ways to a character, the one whose last piece begins first
     wins.  Unknown characters in a row make one token, or one per UTF-8 byte if
     the vocabulary has all byte pieces (``<0x00>`` to ``<0xFF>``).
@@ -44,6 +50,7 @@ class PieceCounter(dict):
         self._unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
         self._bytes = all(f"<0x{b:02X}>" in scores for b in range(256))
         self._letters = {piece for piece in scores if len(piece) == 1}
+        self._words_apart = SPACE in scores and not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in scores)
         self._pieces = ahocorasick.Automaton()
         for piece, score in scores.items():
             if piece:
@@ -52,7 +59,7 @@ class PieceCounter(dict):
             self._pieces.make_automaton()
 
     def __missing__(self, word: str) -> int:
-        count = self._count(SPACE + word)
+        count = self._count(SPACE + word.replace(" ", SPACE))
         if len(self) >= REMEMBERED:
             self.clear()
         if len(word) <= 32:
@@ -83,7 +90,13 @@ class PieceCounter(dict):
 
     def count(self, text: str) -> int:
         """Tokens of a text, which begins with a space mark in any case; the empty text has none."""
-        return sum(map(self.__getitem__, text.removeprefix(" ").split(" "))) if text else 0
+        if not text:
+            return 0
+        text = " " + text.removeprefix(" ")
+        if not self._words_apart:
+            return self._count(text.replace(" ", SPACE))
+        words = [part[1:] for part in _SPACES_AND_WORD.findall(text)] if "  " in text else text[1:].split(" ")
+        return sum(map(self.__getitem__, words))
 
 
 def read_vocabulary(model_file: str) -> dict[str, float]:
@@ -118,7 +131,9 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
     """Characters and tokens of every document of a data set.
 
     The vocabulary is that of ``piece_bpe_32k.model`` in a folder of tokenizers,
-    by default the one ``TOKENIZER_DIR`` names.
+    by default the one ``TOKENIZER_DIR`` names.  That model was made by merging
+    pairs, and its scores are the ranks of the merges: the counts are those of
+    the pieces with the best sum of ranks, not of the model's own encoding.
     """
     vocabulary = read_vocabulary(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = scan_table(spark, folder, "documents").select("doc_id", "text")

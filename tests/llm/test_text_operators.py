@@ -109,6 +109,19 @@ def test_token_counts_equal_the_unigram_tokenizer(spark, odd_texts):
     assert got[None] == got[""] == 0 and got["a"] == 1
 
 
+@pytest.mark.parametrize("across", [{}, {"a▁b": -2.0, "c▁": -3.0}])
+def test_token_counts_with_several_spaces_equal_the_unigram_tokenizer(across):
+    rng = random.Random(6)
+    scores = {letter: -5.0 - n / 7 for n, letter in enumerate("▁abcd")} | {
+        "▁▁": -4.1, "▁▁▁▁": -4.3, "▁▁a": -6.2, "▁ab": -5.3, "cd": -6.7, "bcd": -7.9} | across
+    wanted = Tokenizer(models.Unigram([("<unk>", 0.0), *scores.items()], 0, False))
+    counter = PieceCounter(scores)
+    for _ in range(2000):
+        text = "".join(rng.choices("abcd   ", k=rng.randint(1, 30)))
+        marked = "▁" + text.removeprefix(" ").replace(" ", "▁")
+        assert counter.count(text) == len(wanted.encode(marked).ids), text
+
+
 @pytest.mark.parametrize("text,choices", [
     ("MIT", [{"mit"}]), ("MIT OR Apache-2.0", [{"mit"}, {"apache-2.0"}]),
     ("mit and (bsd or isc)", [{"mit", "bsd"}, {"mit", "isc"}]),
