@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.codes import is_active_air_status
-from siteledger.functions.dates import days_between, parse_mdy_dash, parse_mdy_slash, window_start
+from siteledger.functions.dates import days_between, parse_mdy_dash, parse_mdy_slash, quarter_label, window_start
 from siteledger.functions.numbers import amount_or_zero
 from siteledger.functions.text import composite_key
 from siteledger.plans.domains import account_air_sites
@@ -64,6 +64,19 @@ def quarter_calendar(spark: SparkSession, window: ScoreWindow = DEFAULT_WINDOW)
     return spark.createDataFrame(window.quarters(), "quarter string, q_start date, q_end date")
 
 
+def quarter_events(evaluations: DataFrame, violations: DataFrame, actions: DataFrame,
+                   window: ScoreWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The quarter calendar with the distinct air evaluations, violations and actions dated in each quarter."""
+    out = quarter_calendar(evaluations.sparkSession, window)
+    for name, events, date in (("evaluations", evaluations, parse_mdy_dash("actual_end_date")),
+                               ("violations", violations, parse_mdy_dash("earliest_frv_determ_date")),
+                               ("actions", actions, parse_mdy_slash("action_date"))):
+        counts = (events.filter(window.contains(date)).groupBy(quarter_label(date).alias("quarter"))
+                  .agg(F.count_distinct("activity_id").alias(name)))
+        out = out.join(counts, "quarter", "left").withColumn(name, F.coalesce(name, F.lit(0).cast("long")))
+    return out
+
+
 def calendar_array(window: ScoreWindow) -> Column:
     """The window's quarters as an array literal of (quarter, q_end) structs."""
     return F.array(*[F.struct(F.lit(label).alias("quarter"), F.lit(q_end).alias("q_end"))
@@ -270,7 +283,8 @@ def air_stand_in_permits_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarter_calendar_job(spark: SparkSession, root: str) -> DataFrame:
-    return quarter_calendar(spark, DEFAULT_WINDOW)
+    t = Tables(spark, root)
+    return quarter_events(t.air_evaluations, t.air_violations, t.air_actions)
 
 
 def air_active_sites_asof_job(spark: SparkSession, root: str) -> DataFrame:
@@ -352,12 +366,23 @@ SELECT s.account_id, s.pgm_sys_id, s.pgm_sys_id AS permit_id, 1 AS version, DATE
 FROM sites s JOIN air_facilities a ON a.pgm_sys_id = s.pgm_sys_id
 """
 
-QUARTER_CALENDAR_SQL = """
+_CALENDAR = """
 SELECT strftime(d, '%Y') || 'Q' || quarter(d) AS quarter, d::DATE AS q_start,
        least((d + INTERVAL 3 MONTH - INTERVAL 1 DAY)::DATE, DATE '2025-06-30') AS q_end
 FROM (SELECT unnest(generate_series(DATE '2020-01-01', DATE '2025-06-30', INTERVAL 3 MONTH)) AS d)
 """
 
+def _events_in_quarter(table: str, date: str) -> str:
+    return f"(SELECT count(DISTINCT activity_id) FROM {table} WHERE {date} BETWEEN c.q_start AND c.q_end)"
+
+
+QUARTER_CALENDAR_SQL = f"""
+SELECT c.*, {_events_in_quarter('air_evaluations', _mdy('actual_end_date', '-'))} AS evaluations,
+       {_events_in_quarter('air_violations', _mdy('earliest_frv_determ_date', '-'))} AS violations,
+       {_events_in_quarter('air_actions', _mdy('action_date', '/'))} AS actions
+FROM ({_CALENDAR}) c
+"""
+
 _POINTS = f"""
 pts AS (SELECT pgm_sys_id, d AS status_date, min(air_operating_status_code) AS status_code
         FROM (SELECT pgm_sys_id, air_operating_status_code, {_mdy('coalesce(updated_date, begin_date)', '/')} AS d
@@ -373,7 +398,7 @@ FROM pts GROUP BY pgm_sys_id
 
 AIR_ACTIVE_SITES_ASOF_SQL = _SITES + f""",
 {_POINTS},
-cal AS ({QUARTER_CALENDAR_SQL}),
+cal AS ({_CALENDAR}),
 latest AS (SELECT p.pgm_sys_id, c.quarter, arg_max(p.status_code, p.status_date) AS code
            FROM pts p JOIN cal c ON p.status_date <= c.q_end GROUP BY ALL),
 hist_accts AS (SELECT DISTINCT s.account_id FROM sites s WHERE s.pgm_sys_id IN (SELECT pgm_sys_id FROM pts))

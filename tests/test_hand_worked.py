@@ -226,3 +226,16 @@ def test_scorecard_with_nested_breakdowns(spark, air_case):
     assert [tuple(x) for x in rows[1].viol_short_breakdown] == [("Air Program Violation", 1, 5.0, 33.3),
                                                                ("Title V", 2, 10.0, 66.7)]
     assert rows[3].eval_type_breakdown == [] and rows[3].viol_short_breakdown == []
+
+
+def test_quarters_count_distinct_events(spark):
+    from siteledger.plans.air import quarter_events
+
+    evaluations = spark.createDataFrame([("a", "01-01-2024"), ("a", "3-31-2024"), ("b", "02-10-2024"), ("c", "07-01-2025"),
+                                         ("d", None)], "activity_id string, actual_end_date string")
+    violations = spark.createDataFrame([("v", "06-30-2025")], "activity_id string, earliest_frv_determ_date string")
+    actions = spark.createDataFrame([("x", "4/1/2024"), ("y", "?")], "activity_id string, action_date string")
+    rows = {r.quarter: (r.evaluations, r.violations, r.actions)
+            for r in quarter_events(evaluations, violations, actions).collect()}
+    assert len(rows) == 22
+    assert {q: n for q, n in rows.items() if any(n)} == {"2024Q1": (2, 0, 0), "2024Q2": (0, 0, 1), "2025Q2": (0, 1, 0)}
