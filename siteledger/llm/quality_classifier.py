@@ -134,8 +134,10 @@ def fit_quality(labelled: DataFrame, text: str = "text", quality: str = "quality
 
     rows = labelled.filter(F.col(quality).isNotNull()).select(
         F.col(quality).cast("int").alias("label"), features(F.col(text).cast("string")).alias("found")) \
-        .select("label", "found.*").toPandas()
-    return fit_classifier(list(zip(rows["buckets"], rows["counts"])), rows["label"].tolist())
+        .select("label", "found.*").toArrow()
+    found = zip(rows["buckets"], rows["counts"])
+    return fit_classifier([(buckets.values.to_numpy(), counts.values.to_numpy()) for buckets, counts in found],
+                          rows["label"].to_pylist())
 
 
 def score_quality(docs: DataFrame, model: TextClassifier, text: str = "text", output: str = "quality_score") -> DataFrame:
