@@ -20,7 +20,7 @@ from siteledger.llm.workers import share, ship_package
 from siteledger.sources.tables import scan_table
 
 #: Labelled documents the model is fitted on, at most.
-FIT_DOCUMENTS = 10_000
+FIT_DOCUMENTS = 5_000
 
 #: Lengths of the character runs; a word's first and last run include the space beside it.
 RUNS = (2, 3, 4)
