@@ -9,7 +9,7 @@ columns only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions.codes import generator_status
@@ -107,6 +107,18 @@ def registry_domain_index(facilities: DataFrame) -> DataFrame:
             .select("registry_id", "domain").distinct())
 
 
+def account_registry_ids(facilities: DataFrame, rules_df: DataFrame) -> DataFrame:
+    """Distinct (account_id, registry_id) whose registry contacts use one of the account's domains."""
+    domains = domain_rules(rules_df)
+    emails = (facilities.select("registry_id", F.explode("contact_emails").alias("email"))
+              .withColumn("_domain", email_domain("email"))
+              .filter(is_present("_domain"))
+              .withColumn("_d", F.upper(F.trim("_domain"))))
+    # Match domains before de-duplicating, so only the matched pairs shuffle.
+    return (emails.join(domains, emails["_d"] == domains["domain"])
+            .select(domains["account_id"], emails["registry_id"]).distinct())
+
+
 def account_air_sites(facilities: DataFrame, rules_df: DataFrame) -> DataFrame:
     """Air sites of each account: every site sharing a registry ID with a domain hit.
 
@@ -115,51 +127,35 @@ def account_air_sites(facilities: DataFrame, rules_df: DataFrame) -> DataFrame:
     the (account, registry ID) pairs are distinct, so the join yields each
     (account, site) once without a further de-duplication shuffle.
     """
-    domains = domain_rules(rules_df)
-    emails = (facilities.select("registry_id", F.explode("contact_emails").alias("email"))
-              .withColumn("_domain", email_domain("email"))
-              .filter(is_present("_domain"))
-              .withColumn("_d", F.upper(F.trim("_domain"))))
-    # Match domains before de-duplicating, so only the matched pairs shuffle.
-    ids = (emails.join(domains, emails["_d"] == domains["domain"])
-           .select(domains["account_id"], emails["registry_id"]).distinct())
     return (facilities.select("pgm_sys_id", "registry_id", "facility_name", "state")
-            .join(ids, "registry_id")
+            .join(account_registry_ids(facilities, rules_df), "registry_id")
             .select("account_id", "pgm_sys_id", "registry_id", "facility_name", "state"))
 
 
-# Source type of filings that are biennial hazardous-waste reports.
-REPORT_SOURCE_TYPE = "B"
-
+def domain_overview(filings: DataFrame, site_records: DataFrame, sites: DataFrame) -> DataFrame:
+    """Headline totals per account domain: matched sites, generator mix, waste reports and inspections.
 
-def reporting_by_cycle(filings: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per account and report cycle: domain-matched sites that filed waste reports, and report rows.
-
-    Report filings are the filings of source type 'B' (current or not); the
-    cycle is the year the report was received (NULL when the date is).
+    A site counts under every generator status that one of its current filings
+    gives.  Filings and records are summed per site before they meet accounts.
     """
-    reports = (filings.filter(F.col("source_type") == REPORT_SOURCE_TYPE)
-               .select("handler_id", F.substring("receive_date", 1, 4).alias("report_cycle")))
-    return (reports.join(sites, "handler_id")
-            .groupBy("account_id", "report_cycle")
-            .agg(F.countDistinct("handler_id").alias("sites"), F.count(F.lit(1)).alias("records")))
-
-
-def domain_overview(filings: DataFrame, sites: DataFrame) -> DataFrame:
-    """Headline totals per account domain: matched sites, generator mix of current filings, reports."""
-    current = F.coalesce(F.col("current_record") == "Y", F.lit(False))
-    reported = F.coalesce(F.col("source_type") == REPORT_SOURCE_TYPE, F.lit(False))
     status = generator_status("fed_waste_generator")
     labels = (("LQG", "lqg_sites"), ("SQG", "sqg_sites"), ("VSQG", "vsqg_sites"),
               ("Not a Generator", "non_generator_sites"), ("Other", "other_sites"))
-    per_site = (filings.filter(current | reported).groupBy("handler_id")
-                .agg(F.count_if(current).alias("_filings"), F.count_if(reported).alias("_reports"),
-                     *[F.max(current & (status == label)).alias(f"_{name}") for label, name in labels]))
-    return sites.join(per_site, "handler_id", "left").groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("domain_sites"), F.coalesce(F.sum("_filings"), F.lit(0)).alias("current_filings"),
+    filed = current_filings(filings).groupBy("handler_id").agg(
+        F.count(F.lit(1)).alias("_filings"), *[F.max(status == label).alias(f"_{name}") for label, name in labels])
+    kind = F.col("record_kind")
+    recorded = site_records.filter(kind.isin("REPORT", "EVALUATION")).groupBy("handler_id").agg(
+        F.count_if(kind == "REPORT").alias("_reports"), F.count_if(kind == "EVALUATION").alias("_inspections"),
+        F.count_if((kind == "EVALUATION") & (F.col("found_violation") == "Y")).alias("_with_findings"))
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    return sites.join(filed, "handler_id", "left").join(recorded, "handler_id", "left").groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("domain_sites"), total("_filings").alias("current_filings"),
         *[F.count_if(f"_{name}").alias(name) for _, name in labels],
-        F.coalesce(F.sum("_reports"), F.lit(0)).alias("report_filings"),
-        F.count_if(F.col("_reports") > 0).alias("reporting_sites"))
+        total("_reports").alias("report_records"), F.count_if(F.col("_reports") > 0).alias("reporting_sites"),
+        total("_inspections").alias("evaluations"), total("_with_findings").alias("evaluations_with_violation"))
 
 
 # -- jobs over a data set folder -------------------------------------------------
@@ -200,12 +196,9 @@ def account_air_sites_job(spark: SparkSession, root: str) -> DataFrame:
     return account_air_sites(t.air_facilities, t.account_rules)
 
 
-def reporting_by_cycle_job(spark: SparkSession, root: str) -> DataFrame:
-    return reporting_by_cycle(Tables(spark, root).handler_filings, domain_sites_job(spark, root))
-
-
 def domain_overview_job(spark: SparkSession, root: str) -> DataFrame:
-    return domain_overview(Tables(spark, root).handler_filings, domain_sites_job(spark, root))
+    t = Tables(spark, root)
+    return domain_overview(t.handler_filings, t.site_records, domain_sites_job(spark, root))
 
 
 # -- SQL statements of the same results, for cross-checking on another engine ----
@@ -279,13 +272,6 @@ SELECT DISTINCT ids.account_id, a.pgm_sys_id, a.registry_id, a.facility_name, a.
 FROM ids JOIN air_facilities a ON a.registry_id = ids.registry_id
 """
 
-REPORTING_BY_CYCLE_SQL = f"""
-WITH s AS ({DOMAIN_SITES_SQL})
-SELECT s.account_id, substr(f.receive_date, 1, 4) AS report_cycle, count(DISTINCT f.handler_id) AS sites,
-       count(*) AS records
-FROM handler_filings f JOIN s ON s.handler_id = f.handler_id WHERE f.source_type = 'B' GROUP BY ALL
-"""
-
 DOMAIN_OVERVIEW_SQL = f"""
 WITH s AS ({DOMAIN_SITES_SQL}),
 c AS (SELECT s.account_id, f.handler_id,
@@ -299,12 +285,16 @@ m AS (SELECT account_id, count(*) AS current_filings,
              count(DISTINCT handler_id) FILTER (WHERE st = 'Not a Generator') AS non_generator_sites,
              count(DISTINCT handler_id) FILTER (WHERE st = 'Other') AS other_sites
       FROM c GROUP BY ALL),
-r AS (SELECT s.account_id, count(*) AS report_filings, count(DISTINCT f.handler_id) AS reporting_sites
-      FROM handler_filings f JOIN s ON s.handler_id = f.handler_id WHERE f.source_type = 'B' GROUP BY ALL),
+r AS (SELECT s.account_id, count(*) FILTER (WHERE record_kind = 'REPORT') AS report_records,
+             count(DISTINCT handler_id) FILTER (WHERE record_kind = 'REPORT') AS reporting_sites,
+             count(*) FILTER (WHERE record_kind = 'EVALUATION') AS evaluations,
+             count(*) FILTER (WHERE record_kind = 'EVALUATION' AND found_violation = 'Y') AS with_violation
+      FROM site_records JOIN s USING (handler_id) GROUP BY ALL),
 t AS (SELECT account_id, count(DISTINCT handler_id) AS domain_sites FROM s GROUP BY ALL)
 SELECT t.account_id, domain_sites, coalesce(current_filings, 0) AS current_filings,
        coalesce(lqg_sites, 0) AS lqg_sites, coalesce(sqg_sites, 0) AS sqg_sites, coalesce(vsqg_sites, 0) AS vsqg_sites,
        coalesce(non_generator_sites, 0) AS non_generator_sites, coalesce(other_sites, 0) AS other_sites,
-       coalesce(report_filings, 0) AS report_filings, coalesce(reporting_sites, 0) AS reporting_sites
+       coalesce(report_records, 0) AS report_records, coalesce(reporting_sites, 0) AS reporting_sites,
+       coalesce(evaluations, 0) AS evaluations, coalesce(with_violation, 0) AS evaluations_with_violation
 FROM t LEFT JOIN m USING (account_id) LEFT JOIN r USING (account_id)
 """

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siteledger.functions.codes import handler_size, handler_type
-from siteledger.functions.text import contains_ci, like_any
+from siteledger.functions.codes import generator_status, handler_size, handler_type
+from siteledger.functions.text import contains_ci, exclude_patterns, like_all, like_any
 from siteledger.plans.accounts import current_filings
-from siteledger.sources.tables import Tables
+from siteledger.sources.tables import FILING_KEY, Tables
 
 
 def search_address(filings: DataFrame, state: str, variants: list[str]) -> DataFrame:
@@ -61,6 +61,30 @@ def cross_program_search(filings: DataFrame, air_facilities: DataFrame, patterns
     return waste.unionByName(air)
 
 
+def name_search(filings: DataFrame, air_facilities: DataFrame, water_facilities: DataFrame,
+                patterns: list[str]) -> DataFrame:
+    """Name hits of :func:`cross_program_search` and those among water-permit sites."""
+    water = (water_facilities.filter(like_any("facility_name", patterns, True))
+             .select(F.lit("water").alias("source"), F.col("npdes_id").alias("source_id"),
+                     F.col("facility_name").alias("name"), "city", F.col("state_code").alias("state")))
+    return cross_program_search(filings, air_facilities, patterns).unionByName(water)
+
+
+def search_all_terms(filings: DataFrame, searches: dict[str, list[str]], deny: list[str]) -> DataFrame:
+    """Current filings whose name holds every term of a search, in any order and any case.
+
+    A row is found once per search that fits.  Contacts whose e-mail address
+    matches a ``deny`` pattern are left out; filings without an address stay.
+    All searches are answered in one scan.
+    """
+    hits = F.array(*[F.when(like_all("handler_name", [f"%{term}%" for term in terms], True), F.lit(name))
+                     for name, terms in searches.items()])
+    return (current_filings(filings).filter(exclude_patterns("contact_email_address", deny))
+            .withColumn("search", F.explode(F.array_compact(hits)))
+            .select("search", *FILING_KEY, "handler_name", "location_city", "location_state", "location_zip",
+                    "contact_email_address", generator_status("fed_waste_generator").alias("generator_status")))
+
+
 # -- jobs over a data set folder -------------------------------------------------
 
 def search_address_job(spark: SparkSession, root: str) -> DataFrame:
@@ -85,6 +109,17 @@ def cross_program_search_job(spark: SparkSession, root: str) -> DataFrame:
     return cross_program_search(t.handler_filings, t.air_facilities, ["%quillon%", "%osterby%"])
 
 
+def name_search_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return name_search(t.handler_filings, t.air_facilities, t.water_facilities, ["%quillon%", "%osterby%"])
+
+
+def search_all_terms_job(spark: SparkSession, root: str) -> DataFrame:
+    return search_all_terms(Tables(spark, root).handler_filings,
+                            {"freight": ["tarnwell", "freight"], "chemical": ["quillon", "chemical"]},
+                            ["%@d%", "%@f%", "%@p%"])
+
+
 # -- SQL statements of the same results, for cross-checking on another engine ----
 
 SEARCH_ADDRESS_SQL = """
@@ -124,3 +159,19 @@ UNION ALL
 SELECT 'air', pgm_sys_id, facility_name, city, state FROM air_facilities
 WHERE facility_name ILIKE '%quillon%' OR facility_name ILIKE '%osterby%'
 """
+
+NAME_SEARCH_SQL = CROSS_PROGRAM_SEARCH_SQL + """
+UNION ALL
+SELECT 'water', npdes_id, facility_name, city, state_code FROM water_facilities
+WHERE facility_name ILIKE '%quillon%' OR facility_name ILIKE '%osterby%'
+"""
+
+SEARCH_ALL_TERMS_SQL = """
+WITH q(search, a, b) AS (VALUES ('freight', 'tarnwell', 'freight'), ('chemical', 'quillon', 'chemical'))
+SELECT q.search, handler_id, activity_location, source_type, seq_number, handler_name, location_city, location_state,
+       location_zip, contact_email_address,
+       CASE fed_waste_generator WHEN '1' THEN 'LQG' WHEN '2' THEN 'SQG' WHEN '3' THEN 'VSQG'
+            WHEN 'N' THEN 'Not a Generator' ELSE 'Other' END AS generator_status
+FROM handler_filings JOIN q ON contains(lower(handler_name), q.a) AND contains(lower(handler_name), q.b)
+WHERE current_record = 'Y' AND NOT regexp_matches(lower(coalesce(contact_email_address, '')), '@[dfp]')
+"""

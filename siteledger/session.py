@@ -119,3 +119,28 @@ def materialize(df, name: str):
     path = job_dir(df.sparkSession, "stage", name, uuid.uuid4().hex)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class LatestStep:
+    """Stores each step of a loop like :func:`materialize` and removes the one before it.
+
+    A long loop then needs room for two steps.  Only folders that this object
+    wrote are removed, and only once the next step is complete, so a lost
+    executor never needs what is gone.
+    """
+
+    def __init__(self, name: str):
+        self._name, self._path = name, None
+
+    def store(self, df):
+        """Write the next step and read it back; frames read from earlier steps can't be used any more."""
+        import uuid
+
+        spark, before = df.sparkSession, self._path
+        path = job_dir(spark, "stage", self._name, uuid.uuid4().hex)
+        df.write.parquet(path)
+        self._path = path
+        if before:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(before)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return spark.read.parquet(path)

@@ -17,7 +17,8 @@ from frames import diff
 MODULES = ["siteledger.plans.accounts", "siteledger.plans.domains", "siteledger.plans.air",
            "siteledger.plans.scorecard", "siteledger.plans.industry", "siteledger.plans.roster",
            "siteledger.plans.shipments", "siteledger.plans.search", "siteledger.sources.catalog",
-           "siteledger.plans.benchmark"]
+           "siteledger.plans.benchmark", "siteledger.plans.organisations", "siteledger.plans.cross_program",
+           "siteledger.plans.reporting", "siteledger.plans.water", "siteledger.plans.corrective"]
 
 
 def _pairs():
