@@ -640,28 +640,6 @@ SELECT generator_location_state, count(*) AS manifests, count(*) FILTER (WHERE n
 FROM f GROUP BY ALL
 """
 
-_RX = ("'(UN\\d{4}),\\s*(.+?)(?:\\s*\\((.*?)\\))?,\\s*(\\d{1,2}(?:\\.\\d)?)(?:\\s*\\((.*?)\\))?,?\\s*(?:PG\\s*)?([IVX]{1,3})'")
-
-PARSE_SHIPPING_DESCRIPTIONS_SQL = f"""
-SELECT dot_printed_information,
-       regexp_extract(dot_printed_information, {_RX}, 1) AS un_number,
-       regexp_extract(dot_printed_information, {_RX}, 2) AS shipping_name,
-       regexp_extract(dot_printed_information, {_RX}, 3) AS technical_names,
-       regexp_extract(dot_printed_information, {_RX}, 4) AS hazard_class,
-       regexp_extract(dot_printed_information, {_RX}, 5) AS subsidiary_class,
-       regexp_extract(dot_printed_information, {_RX}, 6) AS packing_group
-FROM (SELECT DISTINCT dot_printed_information FROM waste_lines WHERE dot_printed_information IS NOT NULL)
-"""
-
-WASTE_LINE_PROFILE_SQL = f"""
-SELECT dot_printed_information, non_haz_waste_description, count(DISTINCT manifest_tracking_number) AS manifests,
-       count(*) AS lines,
-       coalesce(regexp_extract(dot_printed_information, {_RX}, 1), '') AS un_number,
-       coalesce(regexp_extract(dot_printed_information, {_RX}, 4), '') AS hazard_class,
-       coalesce(regexp_extract(dot_printed_information, {_RX}, 6), '') AS packing_group
-FROM waste_lines GROUP BY dot_printed_information, non_haz_waste_description
-"""
-
 VERIFY_GENERATOR_STATUS_SQL = _account_sites_cte() + f""",
 g AS (SELECT generator_id, count(*) AS shipments, count(DISTINCT manifest_tracking_number) AS distinct_manifests,
              max({_SHIPPED}) AS last_shipped, sum({_TONS}) AS tons FROM manifests GROUP BY ALL)

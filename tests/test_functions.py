@@ -11,6 +11,7 @@ from siteledger.functions import (email_domain, generator_status, is_present, li
                                   parse_mdy_dash, parse_mdy_slash, parse_shipping_description, pct,
                                   round_to, safe_ratio, snapshot_stamp, street_address, url_id)
 from siteledger.functions.text import code_prefix, composite_key
+from siteledger.plans.shipments import waste_line_profile
 
 
 def one_col(spark, values, ddl="v string"):
@@ -83,6 +84,29 @@ def test_shipping_descriptions(spark):
     assert tuple(rows[4]) == (None,) * 6
 
 
+@pytest.mark.parametrize("text,fields", [
+    ("RQ UN1993, A, B (C, D), 4.1 (6.1), PG III x", ("UN1993", "A, B", "C, D", "4.1", "6.1", "III")),  # anywhere in the text
+    ("un1993, A, 3, II", ("",) * 6), ("UN1993, A, 3, ii", ("",) * 6),  # case counts
+    ("UN199, A, 3, II", ("",) * 6), ("UN1993 A, 3, II", ("",) * 6),  # four digits, then a comma
+    ("UN1993, A, 3, II, B, 8, I", ("UN1993", "A", "", "3", "", "II")),  # the shortest name
+    ("UN1993, A (B) C (D), 8, I", ("UN1993", "A", "B) C (D", "8", "", "I")),
+    ("UN1993, A (B) C, 8, I", ("UN1993", "A (B) C", "", "8", "", "I")),  # only names right before the class
+    ("UN1993, A (B, 3, II), 4, I", ("UN1993", "A", "B, 3, II", "4", "", "I")),
+    ("UN1993, A, 8 I", ("UN1993", "A", "", "8", "", "I")), ("UN1993,A,8PGI", ("UN1993", "A", "", "8", "", "I")),
+    ("UN1993, A, 2.1", ("",) * 6), ("UN1993, A, II", ("",) * 6), ("", ("",) * 6)])
+def test_every_clause_of_a_shipping_description(spark, text, fields):
+    assert tuple(one_col(spark, [text]).select(*parse_shipping_description("v")).first()) == fields
+
+
+def test_waste_lines_are_profiled_with_their_fields(spark):
+    both = "UN1993, PAINT, 3, II"
+    rows = [("M1", both, None), ("M1", both, None), ("M2", both, None), ("M2", None, " rags "), ("M3", None, None)]
+    lines = spark.createDataFrame(rows, "manifest_tracking_number string, dot_printed_information string, "
+                                        "non_haz_waste_description string")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in waste_line_profile(lines).collect()}
+    assert got == {(both, None): (2, 3, "UN1993", "3", "II"), (None, " rags "): (1, 1, "", "", ""), (None, None): (1, 1, "", "", "")}
+
+
 def test_keys_addresses_prefixes_and_links(spark):
     df = spark.createDataFrame([("A", None, "12"), ("A", "b", None), (None, None, "421")],
                                "a string, b string, c string")
