@@ -20,6 +20,7 @@ from siteledger.functions.dates import days_between, parse_mdy_dash, parse_mdy_s
 from siteledger.functions.numbers import amount_or_zero
 from siteledger.functions.text import composite_key
 from siteledger.plans.domains import account_air_sites
+from siteledger.sources.stored import replace_table
 from siteledger.sources.tables import Tables
 
 
@@ -249,9 +250,7 @@ def store_typed_air_facts(facts: dict[str, DataFrame], root: str) -> DataFrame:
 
     stored = []
     for name, df in facts.items():
-        path = f"{root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        stored.append(df.sparkSession.read.parquet(path))
+        stored.append(replace_table(df, f"{root.rstrip('/')}/{name}"))
     return reduce(lambda a, b: a.unionByName(b), stored).select(*TYPED_FACT_COLUMNS)
 
 

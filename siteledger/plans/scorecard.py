@@ -28,6 +28,7 @@ from siteledger.plans.air import (DEFAULT_WINDOW, ScoreWindow, action_facts, act
                                   evaluation_facts, violation_facts)
 from siteledger.plans.domains import account_air_sites
 from siteledger.session import job_dir, materialize
+from siteledger.sources.stored import replace_table
 from siteledger.sources.tables import Tables
 
 MEASURES = ("facilities", "evaluations", "facs_with_eval", "evals_with_viol", "violations",
@@ -218,9 +219,7 @@ def quarterly_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
     copy, and read back, so callers see the stored result.
     """
     _, active, ev, vi, ac = _air_inputs(spark, root)
-    path = job_dir(spark, "quarterly_scorecard")
-    quarterly_scorecard(active, ev, vi, ac).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(quarterly_scorecard(active, ev, vi, ac), job_dir(spark, "quarterly_scorecard"))
 
 
 def _account_sites_once(spark: SparkSession, root: str) -> tuple[Tables, DataFrame]:

@@ -24,6 +24,7 @@ from siteledger.operators.aggregates import exact_medians
 from siteledger.operators.rules import load_rules
 from siteledger.plans.accounts import account_sites, current_filings
 from siteledger.session import job_dir, materialize
+from siteledger.sources.stored import replace_table
 from siteledger.sources.tables import Tables
 
 
@@ -443,16 +444,6 @@ def typed_manifest_quality(manifests: DataFrame) -> DataFrame:
     return out.withColumn("unusable_pct", pct("unusable", "manifests", 1))
 
 
-def store_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a table whole, replacing the earlier copy, and return the stored rows.
-
-    Spark's output committer publishes files only when the job commits, so a
-    stopped run leaves no partial files and a rerun replaces the table whole.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 # -- jobs over a data set folder -------------------------------------------------
 
 def _sites(spark: SparkSession, root: str):
@@ -527,7 +518,7 @@ def weekly_snapshot_stamp_job(spark: SparkSession, root: str) -> DataFrame:
 
 def typed_manifests_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the typed manifest table and store it in the shared folder."""
-    return store_table(typed_manifests(Tables(spark, root).manifests), job_dir(spark, "typed_manifests"))
+    return replace_table(typed_manifests(Tables(spark, root).manifests), job_dir(spark, "typed_manifests"))
 
 
 def typed_manifest_quality_job(spark: SparkSession, root: str) -> DataFrame:

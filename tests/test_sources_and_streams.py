@@ -11,8 +11,10 @@ import os
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from siteledger.sources import archives, call_records, csv_ingest, roster_csv
+from siteledger.sources.stored import replace_table, stored_table, superseded_copies
 from siteledger.streaming import upserts
 
 
@@ -68,6 +70,59 @@ def test_nested_archives_land_tables(spark, scratch_dir):
     assert by_file == {"a": 2, "b": 2, "air_sites": 1}
 
 
+def test_one_archive_is_unpacked_by_many_tasks_and_equal_paths_stay_apart(spark, scratch_dir):
+    header = "Name,Id\n"
+    inner = _zip({"x.csv": f"{header}inner,1\n".encode()})
+    archives_of = {"week1.zip": {"t/a.csv": f"{header}one,1\n", "t/b.csv": f"{header}two,2\n", "u.zip": _zip({"deep.zip": inner})},
+                   "week2.zip": {"t/a.csv": "id,name\n3,three\n", "t/c.csv": "id,name\n"}}
+    os.makedirs(f"{scratch_dir}/arch/more")
+    for name, members in archives_of.items():
+        with open(f"{scratch_dir}/arch/{name}", "wb") as fh:
+            fh.write(_zip(members))
+    with open(f"{scratch_dir}/arch/more/week2.zip", "wb") as fh:
+        fh.write(_zip({"t/a.csv": f"{header}four,4\n"}))
+    rows = archives.expand_archives(spark, csv_ingest.list_files(spark, f"{scratch_dir}/arch", "*.zip"), f"file://{scratch_dir}/x").collect()
+    assert len({r.member for r in rows}) == len(rows) == 6
+    assert {"t/b.csv", "t/c.csv", "u/deep/x.csv"} < {r.member for r in rows}
+    assert all(os.path.getsize(f"{scratch_dir}/x/{r.member}") == r.bytes for r in rows)
+    landed = archives.ingest_by_directory(spark, f"{scratch_dir}/x", f"{scratch_dir}/db", "weekly").collect()
+    assert [tuple(r) for r in landed] == [("t", 5, 4)]
+    table = archives.landed_table(spark, f"{scratch_dir}/db", "t")
+    assert sorted(table.columns) == ["id", "name"]
+    assert sorted((r.id, r.name) for r in table.collect()) == [("1", "one"), ("2", "two"), ("3", "three"), ("4", "four")]
+
+
+def test_jobs_do_not_grow_with_the_tables(spark, scratch_dir):
+    def jobs(tables):
+        for n in range(tables):
+            _write(f"{scratch_dir}/in{tables}/t{n}/a.csv", f"c{n % 3},shared\n{n},0{n}\n")
+        tracker = spark.sparkContext.statusTracker()
+        spark.sparkContext.setJobGroup(f"land{tables}", "")
+        landed = archives.ingest_by_directory(spark, f"{scratch_dir}/in{tables}", f"{scratch_dir}/db{tables}", "weekly").collect()
+        assert len(landed) == tables and all(r.row_count == 1 for r in landed)
+        ids = tracker.getJobIdsForGroup(f"land{tables}")
+        spark.sparkContext.setJobGroup("", "")
+        return len(ids)
+
+    assert jobs(9) <= jobs(2) + 1
+    assert archives.landed_table(spark, f"{scratch_dir}/db9", "t4").first().asDict() == {"c1": "4", "shared": "04"}
+
+
+def test_a_stopped_write_leaves_the_earlier_copy(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    with pytest.raises(FileNotFoundError):
+        stored_table(spark, path)
+    replace_table(spark.range(5), path)
+    broken = spark.range(1000, numPartitions=8).select(F.when(F.col("id") == 999, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(broken, path)
+    assert stored_table(spark, path).count() == 5
+    # The new copy may be made from the one it replaces.
+    assert replace_table(stored_table(spark, path).filter("id > 1"), path).count() == 3
+    assert stored_table(spark, path).count() == 3
+    assert len(superseded_copies(spark, path)) == 1
+
+
 def test_archive_members_may_not_escape(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/arch")
     with open(f"{scratch_dir}/arch/bad.zip", "wb") as fh:
