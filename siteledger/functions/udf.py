@@ -36,27 +36,34 @@ def register_scalar(spark: SparkSession, name: str, fn: Callable, return_type: s
 
 def aggregate_with(df: DataFrame, by: Sequence[str], col: str, fn: Callable[[pd.Series], object],
                    merge: Callable[[pd.Series], object], return_type: str = "double",
-                   buckets: int = 64, name: str | None = None) -> DataFrame:
-    """Reduce ``col`` within each group of ``by`` with a caller's pandas function.
+                   buckets: int = 64, name: str | None = None,
+                   finish: Callable[[object], object] | None = None, state_type: str | None = None) -> DataFrame:
+    """Reduce ``col`` within each group of ``by`` with a caller's pandas functions.
 
     The reduction runs in two levels so that no task holds a whole group: each
     group's rows are spread over ``buckets`` sub-groups by a hash of the row,
-    ``fn`` reduces each sub-group, and ``merge`` reduces the partial results
-    of a group.  Only reductions that can be taken apart like this are right:
-    sums, counts (merged by sum), minima and maxima, but no means or medians.  NULL values of ``col`` reach ``fn`` as missing values.
+    ``fn`` reduces each sub-group to a state, ``merge`` reduces the states of a
+    group to one, and ``finish``, if given, turns that into the result.  States
+    are of ``state_type`` (the result's type unless given); an array holds what
+    a mean or a variance needs, such as count and sum.  Medians can't be taken
+    apart like this.  NULL values of ``col`` reach ``fn`` as missing values.
     """
-    out_name = name or f"{col}_agg"
+    state_type, out_name = state_type or return_type, name or f"{col}_agg"
 
-    @F.pandas_udf(return_type)
+    @F.pandas_udf(state_type)
     def first_level(s: pd.Series) -> object:
         return fn(s)
 
-    @F.pandas_udf(return_type)
+    @F.pandas_udf(state_type)
     def second_level(s: pd.Series) -> object:
         return merge(s)
 
+    @F.pandas_udf(return_type)
+    def last_step(states: pd.Series) -> pd.Series:
+        return pd.Series([None if state is None else finish(state) for state in states])
+
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
     partial = (df.select(*by, col, salt.alias("_bucket"))
                .groupBy(*by, "_bucket").agg(first_level(F.col(col)).alias("_partial")))
-    return partial.groupBy(*by).agg(second_level(F.col("_partial")).alias(out_name))
-
+    merged = partial.groupBy(*by).agg(second_level(F.col("_partial")).alias(out_name))
+    return merged.withColumn(out_name, last_step(out_name)) if finish else merged

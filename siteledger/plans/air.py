@@ -20,6 +20,7 @@ from siteledger.functions.dates import days_between, parse_mdy_dash, parse_mdy_s
 from siteledger.functions.numbers import amount_or_zero
 from siteledger.functions.text import composite_key
 from siteledger.plans.domains import account_air_sites
+from siteledger.session import job_dir, materialize
 from siteledger.sources.stored import replace_table
 from siteledger.sources.tables import Tables
 
@@ -186,19 +187,19 @@ def active_sites_asof(history: DataFrame, sites: DataFrame, window: ScoreWindow
     acct_sites = sites.select("account_id", "pgm_sys_id").distinct()
     # Only the accounts' sites are expanded over quarter ends: the history of
     # every other site is dropped by a semi join before the explode.
-    pts = status_points(history).join(acct_sites.select("pgm_sys_id"), "pgm_sys_id", "left_semi")
+    pts = status_points(history.join(acct_sites.select("pgm_sys_id"), "pgm_sys_id", "left_semi"))
     cal = calendar_array(window)
-    latest = (pts.withColumn("q", F.explode(F.filter(cal, lambda c: c["q_end"] >= F.col("status_date"))))
-              .groupBy("pgm_sys_id", F.col("q.quarter").alias("quarter"))
+    # One entry without a quarter marks every site that has a history at all.
+    ends = F.array_append(F.filter(cal, lambda c: c["q_end"] >= F.col("status_date")), F.lit(None))
+    latest = (pts.withColumn("q", F.explode(ends)).groupBy("pgm_sys_id", F.col("q.quarter").alias("quarter"))
               .agg(F.max_by("status_code", "status_date").alias("status_code")))
-    covered = latest.filter(is_active_air_status("status_code")).select("pgm_sys_id", "quarter")
-    with_history = acct_sites.join(pts.select("pgm_sys_id").distinct(), "pgm_sys_id", "left_semi")
-    accounts_with_history = with_history.select("account_id").distinct()
-    by_status = acct_sites.join(covered, "pgm_sys_id").select("account_id", "quarter", "pgm_sys_id")
-    assumed = (acct_sites.join(accounts_with_history, "account_id", "left_anti")
-               .withColumn("q", F.explode(cal))
-               .select("account_id", F.col("q.quarter").alias("quarter"), "pgm_sys_id"))
-    return by_status.unionByName(assumed)
+    active = F.when(is_active_air_status("status_code"), F.col("quarter"))
+    per_site = latest.groupBy("pgm_sys_id").agg(F.collect_list(active).alias("quarters"))  # one per quarter at most
+    # Stored, so that the history is read once for both results below.
+    known = materialize(acct_sites.join(per_site, "pgm_sys_id", "left"), "active_quarters")
+    with_history = known.filter("quarters is not null").select("account_id").distinct()
+    assumed = known.join(with_history, "account_id", "left_anti").withColumn("quarters", cal["quarter"])
+    return known.unionByName(assumed).select("account_id", F.explode("quarters").alias("quarter"), "pgm_sys_id")
 
 
 def violation_leaderboard(sites: DataFrame, facilities: DataFrame, violations: DataFrame) -> DataFrame:
@@ -287,7 +288,6 @@ def quarter_calendar_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def air_active_sites_asof_job(spark: SparkSession, root: str) -> DataFrame:
-    from siteledger.session import materialize
 
     t, sites = _air(spark, root)
     # The account sites feed three branches; storing them once keeps each
@@ -306,8 +306,6 @@ def violation_leaderboard_job(spark: SparkSession, root: str) -> DataFrame:
 
 def typed_air_facts_job(spark: SparkSession, root: str) -> DataFrame:
     """Store the typed air event tables in the shared folder and return their rows."""
-    from siteledger.session import job_dir
-
     t = Tables(spark, root)
     facts = typed_air_facts(t.air_evaluations, t.air_violations, t.air_actions)
     return store_typed_air_facts(facts, job_dir(spark, "typed_air_facts"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.sources.csv_ingest import CSV_READ_OPTIONS
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+#: Whole numbers that read back as the same text: no leading zeros, no plus sign.
+INTEGER_TEXT = r"^(0|-?[1-9][0-9]*)$"
 
 
 def roster_column(name: str) -> str:
@@ -17,20 +18,22 @@ def roster_column(name: str) -> str:
     return re.sub(r"\s", "_", name.strip().lower())
 
 
+def _kind(column: str) -> Column:
+    """What a value needs its column to be: NULL anything, 1 a whole number, 2 text."""
+    value = F.col(column)
+    whole = value.rlike(INTEGER_TEXT) & value.try_cast("bigint").isNotNull()
+    return F.when(value.isNotNull(), F.when(whole, 1).otherwise(2))
+
+
 def type_integer_columns(df: DataFrame) -> DataFrame:
-    """Cast every text column whose non-NULL values all look like integers to bigint.
+    """Make columns of whole numbers bigint, if every value survives that unchanged.
 
-    One aggregate pass decides for all columns at once; columns with other
-    values (or no values) stay text exactly as read.
+    A column's kind is the largest that any value needs, so parts of the data
+    can be judged apart and the verdict is the same however files are split: one
+    ``00123`` anywhere keeps the column text.  Columns without values stay text.
     """
-    checks = [F.bool_and(F.col(c).isNull() | F.col(c).rlike(INTEGER_TEXT)).alias(c) for c in df.columns]
-    present = [F.count(F.col(c)).alias(f"n_{c}") for c in df.columns]
-    verdict = df.agg(*checks, *present).first()
-    out = []
-    for c in df.columns:
-        integral = bool(verdict[c]) and verdict[f"n_{c}"] > 0
-        out.append(F.col(c).cast("bigint").alias(c) if integral else F.col(c))
-    return df.select(*out)
+    kinds = df.agg(*[F.max(_kind(c)).alias(c) for c in df.columns]).first()
+    return df.select(*[F.col(c).cast("bigint").alias(c) if kinds[c] == 1 else F.col(c) for c in df.columns])
 
 
 def read_roster(spark: SparkSession, path: str) -> DataFrame:

@@ -137,9 +137,17 @@ def test_roster_csv_types(spark, scratch_dir):
            "Row ID,Account ID,Facility ID,Business Unit,Status,Type,Value\n"
            "1,7,0012, Freight ,active ,EPA,txd000001234\n2,7,0012,,Closed,epa,TXD1\n")
     df = roster_csv.read_roster(spark, f"{scratch_dir}/r")
-    assert df.dtypes == [("row_id", "bigint"), ("account_id", "bigint"), ("facility_id", "bigint"),
+    assert df.dtypes == [("row_id", "bigint"), ("account_id", "bigint"), ("facility_id", "string"),
                          ("business_unit", "string"), ("status", "string"), ("type", "string"), ("value", "string")]
-    assert tuple(df.orderBy("row_id").first()) == (1, 7, 12, " Freight ", "active ", "EPA", "txd000001234")
+    assert tuple(df.orderBy("row_id").first()) == (1, 7, "0012", " Freight ", "active ", "EPA", "txd000001234")
+
+
+def test_one_leading_zero_keeps_a_column_text_however_files_are_split(spark, scratch_dir):
+    for n in range(6):
+        _write(f"{scratch_dir}/r/{n}.csv", f"ID,Zip,Big,Plus,None\n{n},{'00123' if n == 4 else 12345 + n},{10 ** 18 * 3 * n},+{n},\n")
+    df = roster_csv.read_roster(spark, f"{scratch_dir}/r")
+    assert df.dtypes == [("id", "bigint"), ("zip", "string"), ("big", "string"), ("plus", "string"), ("none", "string")]
+    assert "00123" in {r.zip for r in df.collect()}
 
 
 def test_call_responses_without_calls_give_no_rows(spark, scratch_dir):

@@ -64,3 +64,12 @@ def test_aggregate_with_matches_direct_reduction_on_a_hot_group(spark):
     with pytest.raises(TypeError):
         aggregate_with(df, ["site"], "found", lambda s: float((s == "Y").sum()))
     assert {r.site: r.top for r in biggest.collect()} == {"hot": 1.0, "cold": 1.0}
+
+
+def test_a_mean_over_a_hot_group_is_right(spark):
+    rows = [("hot", float(i)) for i in range(5000)] + [("cold", 2.0), ("cold", None), ("none", None)]
+    df = spark.createDataFrame(rows, "site string, v double")
+    out = aggregate_with(df, ["site"], "v", lambda s: [float(s.count()), float(s.sum())],
+                         lambda states: [float(sum(part)) for part in zip(*states)], state_type="array<double>",
+                         finish=lambda state: state[1] / state[0] if state[0] else None, name="mean")
+    assert {r.site: r.mean for r in out.collect()} == {"hot": 2499.5, "cold": 2.0, "none": None}
