@@ -5,15 +5,16 @@ documents and Dirichlet priors: a word's prior is what its stem shows, a
 stem's prior the share of toxic documents.  A toll per word makes ordinary
 text score below zero, so the maximal-scoring segments of a text are its
 toxic passages; one linear scan finds them all.  Their scores are set against
-those that clean text of the same length reaches by chance (the extreme-value
-law of such maxima), and the evidence of all significant passages together
-becomes a probability by a logistic curve.
+those that clean text of the same length reaches by chance: the best scores of
+clean texts follow an extreme-value law, whose rate other labelled texts give.
+The evidence of all significant passages together becomes a probability by a
+logistic curve.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,8 +25,11 @@ from pyspark.sql import functions as F
 from siteledger.llm.workers import share
 from siteledger.sources.tables import scan_table
 
-#: Labelled documents the model is fitted on, at most, and words and stems it keeps, at most.
-FIT_DOCUMENTS, FIT_TERMS = 100_000, 100_000
+#: Labelled documents the model is fitted on, at most.
+FIT_DOCUMENTS = 100_000
+
+#: How many passages of a clean text may count as toxic by chance, on average.
+CHANCE = 0.05
 
 #: Characters in a stem; observations a prior counts for; what each word costs a segment.
 STEM_CHARS, PRIOR_WEIGHT, TOLL = 5, 8.0, 0.5
@@ -45,11 +49,13 @@ class _Weights(dict):
 
 @dataclass
 class ToxicityModel:
-    """Word and stem weights, the decay of chance scores, and the logistic curve."""
+    """Word and stem weights, the law of chance scores, and the logistic curve."""
 
     weights: dict[str, float]
     decay: float
     curve: tuple[float, float] = (0.0, 1.0)
+    rate: float = 1.0  # passages that clean text has by chance, per word and at a score of zero
+    chance: float = CHANCE
     _lookup: _Weights = field(init=False, repr=False)
 
     def __post_init__(self):
@@ -57,11 +63,21 @@ class ToxicityModel:
 
     def passages(self, words: Sequence[str]) -> list[tuple[int, int, float]]:
         """First word, word after the last, and evidence of every significant passage."""
-        scores = np.fromiter(map(self._lookup.__getitem__, words), np.float64, len(words))
-        chance = math.log(len(words) + 1)
-        found = ((a, b, self.decay * s - chance) for a, b, s in maximal_segments(scores))
+        chance = math.log(self.rate * (len(words) + 1) / self.chance)
+        found = ((a, b, self.decay * s - chance) for a, b, s in self._segments(words))
         return [(a, b, evidence) for a, b, evidence in found if evidence > 0]
 
+    def _segments(self, words: Sequence[str]) -> list[tuple[int, int, float]]:
+        return maximal_segments(np.fromiter(map(self._lookup.__getitem__, words), np.float64, len(words)))
+
+    def peak(self, words: Sequence[str]) -> float:
+        """The best score of a text set against its length, as the extreme-value law takes it."""
+        return self.decay * max((s for _, _, s in self._segments(words)), default=0.0) - math.log(len(words) + 1)
+
+    def evidence(self, words: Sequence[str]) -> float:
+        """The evidence of all significant passages together."""
+        return sum(evidence for _, _, evidence in self.passages(words))
+
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         base, slope = self.curve
         return 1 / (1 + np.exp(-(base + slope * np.log1p(evidence))))
@@ -72,23 +88,24 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
     One pass over the positive scores: each begins a candidate, which absorbs
     earlier ones as long as their start lies lower and their end not higher
-    than its own.
+    than its own.  A candidate remembers the last one that starts lower than
+    itself, so looking back never passes the same candidates twice.
     """
     total = np.concatenate([[0.0], np.cumsum(scores)])
-    kept: list[tuple[int, int, float, float]] = []  # start, end, running total before and after
+    kept: list[tuple[int, int, float, float, int]] = []  # start, end, running total before and after, last lower start
     for at in np.flatnonzero(scores > 0).tolist():
         begin, end, low, high = at, at + 1, total[at], total[at + 1]
-        skipped = len(kept)
+        lower = len(kept) - 1
         while True:
-            while skipped and kept[skipped - 1][2] >= low:
-                skipped -= 1
-            if not skipped or kept[skipped - 1][3] >= high:
+            while lower >= 0 and kept[lower][2] >= low:
+                lower = kept[lower][4]
+            if lower < 0 or kept[lower][3] >= high:
                 break
-            begin, _, low, _ = kept[skipped - 1]
-            del kept[skipped - 1:]
-            skipped = len(kept)
-        kept.append((begin, end, low, high))
-    return [(begin, end, float(high - low)) for begin, end, low, high in kept]
+            begin, _, low, _, next_lower = kept[lower]
+            del kept[lower:]
+            lower = next_lower
+        kept.append((begin, end, low, high, lower))
+    return [(begin, end, float(high - low)) for begin, end, low, high, _ in kept]
 
 
 def _words(text: str | Column) -> Column:
@@ -117,8 +134,7 @@ def _curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(at[0]), float(max(at[1], 1e-3))
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
-                 fit_terms: int = FIT_TERMS) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", chance: float = CHANCE) -> ToxicityModel:
     """Fit the model on labelled documents; rows without a label are ignored.
 
     Half of the documents give the word weights, the other half the logistic
@@ -132,7 +148,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
     size = learn.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"), F.sum(F.size("words")).alias("words")).first()
     n, positive, total = size.n, size.toxic or 0, size.words or 0
     if not 0 < positive < n:
-        return ToxicityModel({}, 1.0, (-5.0, 1e-3))
+        return ToxicityModel({}, 1.0, (-5.0, 1e-3), chance)
     base = positive / n
     seen = learn.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
     words = seen.groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("k"))
@@ -150,24 +166,29 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
              .select(F.col("word").alias("term"), weight(share("k", "n", by_stem)).alias("weight"),
                      (F.col("n") - F.col("k")).alias("clean"))
              .union(stems.select("stem", weight(by_stem), F.col("stem_n") - F.col("stem_k"))))
-    top = terms.filter("weight > 0").orderBy(F.desc("weight"), "term").limit(fit_terms).collect()
+    top = terms.filter("weight > 0").collect()  # no more than the labelled documents hold
     whole = [r for r in top if not r.term.endswith("*")]
     decay = _chance_decay(np.array([r.weight for r in whole]), np.array([(r.clean + 0.5) / total for r in whole]))
-    model = ToxicityModel({r.term: r.weight for r in top}, decay)
-    marks = _evidence(rows.filter("for_curve"), model).select("toxic", "evidence").toPandas()
+    model = ToxicityModel({r.term: r.weight for r in top}, decay, chance=chance)
+    # Best scores of clean texts follow Gumbel's law with a known decay, so one mean gives its rate.
+    peaks = _measure(rows.filter("for_curve and toxic = 0"), model, ToxicityModel.peak)
+    spread = peaks.agg(F.avg(F.exp(-F.col("measure")))).first()[0]
+    model.rate = 1 / spread if spread else 1.0
+    marks = _measure(rows.filter("for_curve"), model, ToxicityModel.evidence).toPandas()
     if marks["toxic"].nunique() == 2:
-        model.curve = _curve(marks["evidence"].to_numpy(float), marks["toxic"].to_numpy(float))
+        model.curve = _curve(marks["measure"].to_numpy(float), marks["toxic"].to_numpy(float))
     return model
 
 
-def _evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+def _measure(rows: DataFrame, model: ToxicityModel, of: Callable[[ToxicityModel, list[str]], float]) -> DataFrame:
+    """Label and some measure of each text."""
     shared = share(rows.sparkSession, model)
 
     @F.pandas_udf("double")
-    def evidence(words: pd.Series) -> pd.Series:
-        return pd.Series([sum(e for _, _, e in shared.value.passages(w.split(" "))) for w in words], dtype="float64")
+    def measure(words: pd.Series) -> pd.Series:
+        return pd.Series([of(shared.value, w.split()) for w in words], dtype="float64")
 
-    return rows.withColumn("evidence", evidence(F.array_join("words", " ")))
+    return rows.select("toxic", measure(F.array_join("words", " ")).alias("measure"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "toxicity") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 import numpy as np
 import xxhash
@@ -229,3 +230,12 @@ def test_toxic_passages_are_found_in_texts_not_seen(spark, words):
             found = " ".join(row.text.split()[row.toxicity.firsts[0]:row.toxicity.afters[0]])
             assert "blarghead" in found
     assert fit_toxicity(seen.limit(0)).weights == {}
+
+
+def test_a_million_words_are_scanned_in_one_pass():
+    rng = np.random.default_rng(3)
+    drift = np.where(rng.random(1_000_000) < 0.3, 1.0, -0.9) * rng.random(1_000_000)
+    started = time.process_time()
+    found = maximal_segments(drift)
+    assert time.process_time() - started < 20
+    assert len(found) > 100_000 and all(a[1] <= b[0] for a, b in zip(found, found[1:]))
