@@ -6,102 +6,183 @@ first line by their exact Jaccard similarity, and those that differ from it
 against all others in the band.  The links make components, of which the
 first line stays.
 
-DataFrame functions only.
+Signatures and exact similarities are worked out with numpy in Spark's tasks;
+everything else is DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import lru_cache
+
+import numpy as np
+import pandas as pd
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siteledger.llm.components import connected_components
-from siteledger.llm.expressions import let
+from siteledger.llm.workers import ship_package
+from siteledger.operators.components import connected_components
 from siteledger.session import materialize
 from siteledger.sources.tables import scan_table
 
 #: Characters in a shingle, and the part of their shingles that similar lines share.
 SHINGLE_CHARS, SIMILARITY = 5, 0.8
 
-#: Bands of a signature and the values in each: of lines just similar enough, two in 10,000 share no band.
-BANDS, BAND_ROWS = 12, 3
-
-#: Shingles that the signature of a longer line is taken from: those with the smallest hashes.
-SKETCH = 64
+#: Bands of a signature and the values in each: of lines just similar enough, three in 1,000 share no band.
+BANDS, BAND_ROWS = 15, 5
 
 #: Of the 64 bits that mark a signature, those in which similar lines differ at most; 6 are usual.
 MARKS_APART = 20
 
-_ALL_SHINGLES = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))"
-
-
-def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Every line that isn't blank, with its document, number and hash."""
-    return docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("print"),
-                       F.posexplode(F.split(text, "\n")).alias("line_no", "line")) \
-        .filter(F.col("line").rlike(r"\S")).withColumn("hash", F.xxhash64("line"))
-
+#: Turns in which shingles are dealt to the values of a signature before the rest is filled one by one.
+_TURNS = 4
 
-def _shingles(line: str) -> Column:
-    """The hashes of a line's different shingles: sets of numbers are much faster than sets of strings."""
-    found = F.regexp_extract_all(line, F.lit(_ALL_SHINGLES), F.lit(1))
-    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
+_VALUES = BANDS * BAND_ROWS
+_OPEN = np.uint64((1 << 64) - 1)
+_PART = 1 << 20
 
 
-def _signatures(lines: DataFrame) -> DataFrame:
-    """Every distinct line's hash, bands and marks (two bits of each of 32 values); lines without shingles have none.
+def _mix(hashes: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
+    mixed = (hashes + np.asarray(salt, np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ mixed >> np.uint64(32)
 
-    For each value the shingles are put in another order, and the first one
-    counts.  A mixed hash gives four orders: by all of its bits, and by those
-    from the 17th, 33rd and 49th on.
-    """
-    def least_from(mixed: Column, bit: int) -> Column:
-        return F.array_min(F.transform(mixed, lambda h: F.shiftleft(h, bit)) if bit else mixed)
 
-    def four(hashes: Column, n: int) -> Column:
-        return let(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(n))),
-                   lambda mixed: F.array(*[least_from(mixed, bit) for bit in (0, 16, 32, 48)]))
+def shingle_hashes(text: str) -> np.ndarray:
+    """A hash of the shingle at each character; for a very long text, the different ones in any order."""
+    if len(text) > 2 * _PART:
+        parts = (text[at:at + _PART + SHINGLE_CHARS - 1] for at in range(0, len(text) - SHINGLE_CHARS + 1, _PART))
+        return np.unique(np.concatenate([np.unique(shingle_hashes(part)) for part in parts]))
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    size = max(0, len(codes) - SHINGLE_CHARS + 1)
+    hashes = np.zeros(size, np.uint64)
+    for n in range(SHINGLE_CHARS):
+        hashes = hashes * np.uint64(0x100000001B3) + codes[n:n + size]
+    return _mix(hashes, 0)
 
-    def bands(values: Column) -> Column:
-        return F.array(*[F.xxhash64(F.lit(b), *[values[b * BAND_ROWS + r] for r in range(BAND_ROWS)])
-                         for b in range(BANDS)])
 
-    def marks(values: Column) -> Column:
-        return F.aggregate(F.slice(values, 1, 32), F.lit(0).cast("long"), lambda bits, value: F.shiftleft(bits, 2)
-                           .bitwiseOR(F.shiftrightunsigned(value, 48).bitwiseAND(F.lit(3).cast("long"))))
+def signatures(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Bands (one row per line) and marks of lines that have a shingle each.
 
-    sketch = F.slice(F.sort_array(_shingles("line")), 1, SKETCH)
-    values = let(sketch, lambda hashes: F.concat(*[four(hashes, n) for n in range(BANDS * BAND_ROWS // 4)]))
-    signed = let(values, lambda v: F.struct(bands(v).alias("bands"), marks(v).alias("marks")))
-    return lines.filter(F.length("line") >= SHINGLE_CHARS).select("hash", signed.alias("signed")) \
-        .select("hash", "signed.*").dropDuplicates(["hash"])
+    Each shingle is hashed once and dealt to one of the values, which keeps the
+    smallest.  Values that got none take part in further turns, and what is
+    still open then gets the smallest of all shingles in an order of its own.
+    However a value comes about, two lines agree in it as often as they share
+    shingles.
+    """
+    found = [shingle_hashes(line) for line in lines] if len(lines) == 1 else _hash_together(lines)
+    size = np.array([len(h) for h in found])
+    hashes, owner = np.concatenate(found), np.repeat(np.arange(len(lines)), size)
+    values = np.full(len(lines) * _VALUES, _OPEN)
+    for turn in range(_TURNS):
+        short = (values == _OPEN).reshape(-1, _VALUES).any(1)
+        if not short.any():
+            break
+        use = slice(None) if short.all() else short[owner]
+        mixed = _mix(hashes[use], turn + 1)
+        dealt = np.full(len(values), _OPEN)
+        np.minimum.at(dealt, owner[use] * _VALUES + ((mixed >> np.uint64(32)) * np.uint64(_VALUES) >> np.uint64(32)).astype(np.int64), mixed)
+        values = np.where(values == _OPEN, dealt, values)
+    still = np.flatnonzero(values == _OPEN)
+    if len(still):
+        line, place = np.divmod(still, _VALUES)
+        begin = np.cumsum(size[line]) - size[line]
+        each = np.arange(size[line].sum()) + np.repeat((np.cumsum(size) - size)[line] - begin, size[line])
+        values[still] = np.minimum.reduceat(_mix(hashes[each], np.repeat(place + _TURNS + 1, size[line])), begin)
+    values = values.reshape(-1, BANDS, BAND_ROWS)
+    bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2])
+    for n in range(BAND_ROWS):
+        bands = _mix(bands * np.uint64(31) + values[:, :, n], n)
+    marks = np.zeros(len(lines), np.uint64)
+    for value in values.reshape(-1, _VALUES)[:, :32].T:
+        marks = marks << np.uint64(2) | value & np.uint64(3)
+    return bands.view(np.int64), marks.view(np.int64)
+
+
+def _hash_together(lines: list[str]) -> list[np.ndarray]:
+    """The shingle hashes of each line, worked out over all lines at once."""
+    hashes = shingle_hashes("".join(lines))
+    ends = np.cumsum([len(line) for line in lines])
+    return [hashes[end - len(line):end - SHINGLE_CHARS + 1] for end, line in zip(ends.tolist(), lines)]
+
+
+def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every band of every line that is long enough; a task names a line again only after many others."""
+    seen: set[int] = set()
+    keys, lines, held = [], [], 0
+
+    def signed() -> pd.DataFrame:
+        bands, marks = signatures(lines)
+        return pd.DataFrame({"band": bands.ravel(), "hash": np.repeat(np.array(keys, np.uint64).view(np.int64), BANDS),
+                             "marks": np.repeat(marks, BANDS)})
+
+    for batch in batches:
+        for text in batch["text"]:
+            for line in (text or "").split("\n"):
+                if len(line) < SHINGLE_CHARS or not line.strip(" \t\x0b\f\r"):
+                    continue
+                key = xxhash.xxh64_intdigest(line.encode(), 42)  # as xxhash64() gives it
+                if key in seen:
+                    continue
+                seen.add(key)
+                if held and held + len(line) > _PART:
+                    yield signed()
+                    keys, lines, held = [], [], 0
+                keys.append(key)
+                lines.append(line)
+                held += len(line)
+            if len(seen) > _PART:
+                seen.clear()
+    if lines:
+        yield signed()
+
+
+@lru_cache(maxsize=256)
+def _shingle_set(line: str) -> np.ndarray:
+    return np.unique(shingle_hashes(line))
+
+
+def _share(a: str, b: str) -> float:
+    """The Jaccard similarity of two lines' shingles; both have some."""
+    first, second = _shingle_set(a), _shingle_set(b)
+    both = len(np.intersect1d(first, second, assume_unique=True))
+    return both / (len(first) + len(second) - both)
 
 
-def _are_similar(a: str, b: str, similarity: float) -> Column:
-    """Whether two lines share enough of their shingles."""
-    return let(F.struct(_shingles(a).alias("a"), _shingles(b).alias("b")), lambda s: let(
-        F.size(F.array_intersect(s["a"], s["b"])),
-        lambda both: (both > 0) & (both >= similarity * (F.size(s["a"]) + F.size(s["b"]) - both))))
+def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Every line that isn't blank, with its document, number and hash."""
+    return docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("print"),
+                       F.posexplode(F.split(text, "\n")).alias("line_no", "line")) \
+        .filter(F.col("line").rlike(r"\S")).withColumn("hash", F.xxhash64("line"))
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``hash`` and ``first``) whose lines are similar."""
+    @F.pandas_udf("double")
+    def share_of_shingles(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([_share(*lines) for lines in zip(a, b)], dtype="float64")
+
     pairs = materialize(pairs.distinct(), "line_pairs")
     named = pairs.select("hash").union(pairs.select("first")).distinct()
     texts = materialize(lines.select("hash", "line").join(named, "hash", "left_semi").dropDuplicates(["hash"]),
                         "candidate_lines")
     with_texts = pairs.join(texts.toDF("hash", "a"), "hash").join(texts.toDF("first", "b"), "first")
-    return materialize(with_texts.filter(_are_similar("a", "b", similarity)).select("hash", "first"), "line_links")
+    return materialize(with_texts.filter(share_of_shingles("a", "b") >= similarity).select("hash", "first"), "line_links")
 
 
-def _links(lines: DataFrame, similarity: float) -> DataFrame:
+def _links(docs: DataFrame, text: str, lines: DataFrame, similarity: float) -> DataFrame:
     """Links that join similar distinct lines."""
     def alike(a: str, b: str) -> Column:
         return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MARKS_APART
 
-    members = materialize(_signatures(lines), "line_signatures").select("hash", "marks", F.explode("bands").alias("band"))
-    firsts = members.groupBy("band").agg(F.min("hash").alias("first"), F.min_by("marks", "hash").alias("first_marks"),
-                                         F.max("hash").alias("last")).filter("first < last").drop("last")
-    compared = materialize(members.join(firsts, "band").filter("hash > first"), "line_bands")
+    members = docs.select(F.col(text).cast("string").alias("text")).mapInPandas(_sign, "band long, hash long, marks long")
+    # One shuffle brings a band together; most lines are alone in theirs and go no further.
+    in_band = Window.partitionBy("band").orderBy("hash")
+    compared = materialize(members.select(
+        "*", F.first("hash").over(in_band).alias("first"), F.first("marks").over(in_band).alias("first_marks"),
+        F.lag("hash").over(in_band).alias("before")).filter("hash > first and hash > before").drop("before"), "line_bands")
     to_first = _similar(compared.filter(alike("marks", "first_marks")).select("hash", "first"), lines, similarity)
     # Two lines like the first are linked through it.  Any other line may be like one of them, or like another.
     rest = compared.join(to_first.withColumn("linked", F.lit(True)), ["hash", "first"], "left").select(
@@ -124,8 +205,9 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shorter than a shingle are similar only to equal ones.  Rows equal in
     identifier and text are one document and lose the same lines.
     """
+    ship_package(docs.sparkSession)
     lines = _lines(docs, doc_id, text)
-    roots = connected_components(_links(lines, similarity), "hash", "first").withColumnRenamed("node", "hash")
+    roots = connected_components(_links(docs, text, lines, similarity), "hash", "first").withColumnRenamed("node", "hash")
     places = lines.select("doc_id", "print", "line_no", "hash").distinct()
     places = places.join(roots, "hash", "left").withColumn("hash", F.coalesce("root", "hash"))
     places = materialize(places.select("doc_id", "print", "line_no", "hash"), "line_groups")
@@ -152,11 +234,12 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     All rows and columns stay; a document of which no line is left has an empty
     text, and NULL texts stay NULL.
     """
-    dropped = _by_document(repeated_lines(docs, doc_id, text)).toDF("_id", "_print", "_dropped")
-    joined = docs.join(dropped, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_print")), "left")
-    lines = F.split(text, "\n")
-    kept = F.array_join(F.filter(lines, lambda line, n: ~F.array_contains("_dropped", n)), "\n")
-    out = joined.withColumn(text, F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(kept))
+    dropped = _by_document(repeated_lines(docs, doc_id, text))
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("row_id"), F.xxhash64(text).alias("row_print"),
+                       F.split(text, "\n").alias("lines"))
+    joined = rows.join(dropped, F.col("row_id").eqNullSafe(F.col("doc_id")) & (F.col("row_print") == F.col("print")), "left")
+    kept = F.array_join(F.filter("lines", lambda line, n: ~F.array_contains("dropped", n)), "\n")
+    changed = {text: F.when(F.col("dropped").isNull(), F.col("row")[text]).otherwise(kept)}
     if length in docs.columns:
-        out = out.withColumn(length, F.length(text).cast(docs.schema[length].dataType))
-    return out.select(*[F.col(f"`{c}`") for c in docs.columns])
+        changed[length] = F.length(changed[text]).cast(docs.schema[length].dataType)
+    return joined.select(*[changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
