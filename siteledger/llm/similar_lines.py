@@ -1,10 +1,10 @@
 """Keep one of each group of lines that are equal or nearly so, over all documents.
 
 Lines are compared as sets of character shingles.  MinHash signatures put
-similar lines into a common band.  Lines in a band are checked against its
-first line by their exact Jaccard similarity, and those that differ from it
-against all others in the band.  The links make components, of which the
-first line stays.
+similar lines into a common band.  Lines in a band are checked against the one
+that leads it by their exact Jaccard similarity.  Lines that no leader links to
+the others are then checked against all lines of their bands.  The links make
+components, of which the first line stays.
 
 Signatures and exact similarities are worked out with numpy in Spark's tasks;
 everything else is DataFrame functions.
@@ -33,7 +33,10 @@ SHINGLE_CHARS, SIMILARITY = 5, 0.8
 BANDS, BAND_ROWS = 15, 5
 
 #: Of the 64 bits that mark a signature, those in which similar lines differ at most; 6 are usual.
-MARKS_APART = 20
+MARKS_APART = 16
+
+#: Orders in which a band's leader is chosen.
+LEADERS = 3
 
 #: Turns in which shingles are dealt to the values of a signature before the rest is filled one by one.
 _TURNS = 4
@@ -96,8 +99,8 @@ def signatures(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     for n in range(BAND_ROWS):
         bands = _mix(bands * np.uint64(31) + values[:, :, n], n)
     marks = np.zeros(len(lines), np.uint64)
-    for value in values.reshape(-1, _VALUES)[:, :32].T:
-        marks = marks << np.uint64(2) | value & np.uint64(3)
+    for value in values.reshape(-1, _VALUES)[:, :64].T:
+        marks = marks << np.uint64(1) | value & np.uint64(1)
     return bands.view(np.int64), marks.view(np.int64)
 
 
@@ -139,16 +142,20 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield signed()
 
 
-@lru_cache(maxsize=256)
 def _shingle_set(line: str) -> np.ndarray:
     return np.unique(shingle_hashes(line))
 
 
+_short_shingle_set = lru_cache(maxsize=1 << 13)(_shingle_set)
+
+
 def _share(a: str, b: str) -> float:
     """The Jaccard similarity of two lines' shingles; both have some."""
-    first, second = _shingle_set(a), _shingle_set(b)
-    both = len(np.intersect1d(first, second, assume_unique=True))
-    return both / (len(first) + len(second) - both)
+    sets = [(_short_shingle_set if len(line) < 2000 else _shingle_set)(line) for line in (a, b)]
+    merged = np.concatenate(sets)
+    merged.sort(kind="stable")  # two sorted runs are merged in one pass
+    both = np.count_nonzero(merged[1:] == merged[:-1])
+    return both / (len(merged) - both)
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -172,27 +179,33 @@ def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
     return materialize(with_texts.filter(share_of_shingles("a", "b") >= similarity).select("hash", "first"), "line_links")
 
 
-def _links(docs: DataFrame, text: str, lines: DataFrame, similarity: float) -> DataFrame:
-    """Links that join similar distinct lines."""
+def _groups(docs: DataFrame, text: str, lines: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``root``, the smallest hash of its group, for every line that joins a group but its root."""
     def alike(a: str, b: str) -> Column:
         return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MARKS_APART
 
     members = docs.select(F.col(text).cast("string").alias("text")).mapInPandas(_sign, "band long, hash long, marks long")
-    # One shuffle brings a band together; most lines are alone in theirs and go no further.
-    in_band = Window.partitionBy("band").orderBy("hash")
+    # One shuffle brings a band together; most lines are alone in theirs and go no further.  Which line of a
+    # band leads it differs by band, so that lines unlike one leader meet others.
+    in_band = Window.partitionBy("band").orderBy(F.xxhash64("hash", F.pmod("band", F.lit(LEADERS))), "hash")
     compared = materialize(members.select(
         "*", F.first("hash").over(in_band).alias("first"), F.first("marks").over(in_band).alias("first_marks"),
-        F.lag("hash").over(in_band).alias("before")).filter("hash > first and hash > before").drop("before"), "line_bands")
-    to_first = _similar(compared.filter(alike("marks", "first_marks")).select("hash", "first"), lines, similarity)
-    # Two lines like the first are linked through it.  Any other line may be like one of them, or like another.
-    rest = compared.join(to_first.withColumn("linked", F.lit(True)), ["hash", "first"], "left").select(
-        "band", "hash", "marks", F.coalesce("linked", F.lit(False)).alias("linked"))
-    others = rest.toDF("band", "other", "other_marks", "other_linked")
-    pairs = rest.filter("not linked").join(others, "band").filter(
-        (F.col("other_linked") | (F.col("hash") > F.col("other"))) & alike("marks", "other_marks"))
+        F.lag("hash").over(in_band).alias("before")).filter("hash <> first and hash <> before").drop("before"), "line_bands")
+    to_first = connected_components(_similar(
+        compared.filter(alike("marks", "first_marks")).select("hash", "first"), lines, similarity), "hash", "first")
+
+    def with_group(rows: DataFrame, line: str, group: str) -> DataFrame:
+        return rows.join(to_first.toDF(line, group), line, "left").withColumn(group, F.coalesce(group, line))
+
+    # Lines that no leader links to their band's main group may be like any other line of the band.
+    grouped = materialize(with_group(with_group(compared, "hash", "group"), "first", "main").select(
+        "band", "hash", "marks", "group", (F.col("group") != F.col("main")).alias("apart")), "line_bands")
+    others = grouped.toDF("band", "other", "other_marks", "other_group", "other_apart")
+    pairs = grouped.filter("apart").join(others, "band").filter(
+        (F.col("group") != F.col("other_group")) & (~F.col("other_apart") | (F.col("hash") > F.col("other"))) & alike("marks", "other_marks"))
     among_others = _similar(pairs.select(F.greatest("hash", "other").alias("hash"), F.least("hash", "other").alias("first")),
                             lines, similarity)
-    return to_first.union(among_others)
+    return connected_components(to_first.toDF("hash", "first").union(among_others), "hash", "first")
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -207,7 +220,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     ship_package(docs.sparkSession)
     lines = _lines(docs, doc_id, text)
-    roots = connected_components(_links(docs, text, lines, similarity), "hash", "first").withColumnRenamed("node", "hash")
+    roots = _groups(docs, text, lines, similarity).withColumnRenamed("node", "hash")
     places = lines.select("doc_id", "print", "line_no", "hash").distinct()
     places = places.join(roots, "hash", "left").withColumn("hash", F.coalesce("root", "hash"))
     places = materialize(places.select("doc_id", "print", "line_no", "hash"), "line_groups")
