@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from small_documents import make_docs
 
-from siteledger.llm.byte_model import score_texts
+from siteledger.llm.byte_model import count_corpus, fit_byte_model, score_texts
 from siteledger.llm.components import connected_components
 from siteledger.llm.repeated_passages import SPAN, repeated_ranges
 from siteledger.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
@@ -199,6 +199,21 @@ def test_byte_model_predicts_like_texts_better_than_others(spark, words, odd_tex
     assert math.isclose(got.base_score, wanted, rel_tol=1e-9)
 
 
+def test_the_next_bytes_of_every_context_share_one_probability(spark, words):
+    texts = ["", None, "", "tea", "tea", "toe"] + [words(6) for _ in range(60)] + [""] * 30
+    model = fit_byte_model(count_corpus(make_docs(spark, texts)))
+    begun = [b"\xfe" * 5 + (t or "").encode() for t in texts] + [b"\xfe" * 5 + b"zq", b"#####", b"eateat"]
+    contexts = {text[at:at + 5] for text in begun for at in range(len(text) - 4)}
+    following = [b for b in range(256) if b != 0xFE]
+    for context in contexts:
+        codes = np.array([int.from_bytes(context, "big") << 8 | b for b in following], np.int64)
+        assert 0.5 < (10 ** model.log10_bytes(codes)).sum() <= 1 + 1e-9, context
+    empty, tea, toe = model.log10_texts([b"", b"tea", b"toe"])
+    # 33 of 96 texts are empty, so a little less than that is their probability.
+    assert 0.9 * 33 / 96 < 10 ** empty < 33 / 96
+    assert empty > tea > toe
+
+
 def test_maximal_segments_equal_repeated_best_search():
     def best_first(scores, offset=0):
         """The best segment, then those left and right of it."""
