@@ -26,81 +26,127 @@ NAMED = {"mit license": "mit", "apache license": "apache", "general public licen
 
 #: Further notice phrases: words in a row that a licence's notice is known by.
 NOTICES = {
-    "permission is hereby granted free of charge to any person": "mit",
-    "redistribution and use in source and binary forms": "bsd",
-    "bsd license": "bsd",
-    "mozilla public license": "mpl",
-    "lesser general public license": "lgpl",
+    "academic free license": "afl",
     "affero general public license": "agpl",
-    "eclipse public license": "epl",
-    "isc license": "isc",
+    "all rights reserved": "reserved",
+    "artistic license": "artistic",
     "boost software license": "bsl",
-    "creative commons": "cc",
+    "bsd license": "bsd",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
     "cc by": "cc",
     "cc0": "cc0",
+    "common development and distribution license": "cddl",
+    "common public license": "cpl",
+    "creative commons": "cc",
+    "do what the fuck you want to public license": "wtfpl",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "free documentation license": "gfdl",
+    "gnu gpl": "gpl",
+    "gnu lgpl": "lgpl",
+    "isc license": "isc",
+    "lesser general public license": "lgpl",
+    "library general public license": "lgpl",
+    "licensed under the apache license": "apache",
+    "microsoft public license": "ms-pl",
+    "mozilla public license": "mpl",
+    "open software license": "osl",
+    "permission is hereby granted free of charge to any person": "mit",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "php license": "php",
+    "postgresql license": "postgresql",
+    "python software foundation license": "psf",
+    "redistribution and use in source and binary forms": "bsd",
+    "released into the public domain": "public-domain",
+    "server side public license": "sspl",
+    "sil open font license": "ofl",
     "this is free and unencumbered software released into the public domain": "unlicense",
-    "all rights reserved": "reserved",
+    "this software is provided as is without any express or implied warranty": "zlib",
+    "universal permissive license": "upl",
+    "zlib license": "zlib",
+    "zope public license": "zpl",
 }
 
+#: First parts of the licence identifiers that tags may use.
+FAMILIES = """0bsd afl agpl apache apsl artistic blessing bsd bsl cc cc0 cddl cecill cpl curl ecl efl epl eupl fsfap gfdl gpl hpnd
+icu ijg imagemagick ipl isc json lgpl libpng lppl mit mpl ms-pl ms-rl mulanpsl ncsa nist-pd odbl ofl openssl osl php postgresql psf
+python qpl ruby sgi-b sissl sleepycat sspl unicode unlicense upl vim w3c wtfpl x11 zend zlib zpl""".split()
+
 #: Words of a tag that an expression of licence identifiers follows.
 TAG = "spdx license identifier"
 
 #: How sure a find makes us that the text is under the licence: a tag, a named licence, another notice.
 TAG_WEIGHT, NAMED_WEIGHT, NOTICE_WEIGHT = 0.99, 0.9, 0.7
 
-_EXPRESSION = re.compile(rb"[ \t]*:?[ \t]*([^\r\n]*)")
-_SYMBOL = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
-_BINDS = {"or": 1, "and": 2, "with": 3}
+_EXPRESSION = re.compile(rb"[ \t]*:[ \t]*([^\r\n]*)")
+_SYMBOL = re.compile(r"[()]|[A-Za-z0-9.+:-]+|[^\s()A-Za-z0-9.+:-]+")
+_BINDS = {"or": 1, "and": 2}
+
+# What may follow a family: version numbers, and the words that tell its variants apart.
+_IDENTIFIER = re.compile(
+    f"({'|'.join(map(re.escape, FAMILIES))})"
+    r"(-(v?[0-9][0-9.]*|clause|only|or|later|by|sa|nc|nd|patent|clear|attribution|no|nuclear|license|style))*[+]?"
+    r"|licenseref-[a-z0-9.-]+")
 
 
-def parse_expression(text: str) -> list[frozenset[str]] | None:
-    """The choices that a licence expression leaves, each a set of licences that hold together.
+def parse_expression(text: str) -> list[str] | None:
+    """A licence expression in postfix order: what ``and`` and ``or`` join stands before them.
 
     ``WITH`` ties an exception to its licence (``gpl-2.0 with classpath``) and
     binds closest, then ``AND``, then ``OR``.  The expression ends at the first
-    symbol that cannot go on it; None if there is none.
+    symbol that cannot go on it, such as a word that is no licence identifier;
+    None if there is none.  The result is as long as the expression, whatever
+    its parentheses.
     """
-    values: list[list[frozenset[str]]] = []
+    out: list[str] = []
     waiting: list[str] = []
-
-    def combine() -> None:
-        operator, right, left = waiting.pop(), values.pop(), values.pop()
-        if operator == "or":
-            both = left + right
-        elif operator == "and":
-            both = [a | b for a in left for b in right]
-        else:
-            both = [frozenset(f"{a} with {b}" for a in x for b in y) for x in left for y in right]
-        values.append(list(dict.fromkeys(both)))
-
-    expects_value = True
-    for symbol in map(str.lower, _SYMBOL.findall(text)):
+    expects_value, symbols = True, iter(map(str.lower, _SYMBOL.findall(text)))
+    for symbol in symbols:
         if expects_value and symbol == "(":
             waiting.append(symbol)
-        elif expects_value and symbol not in _BINDS and symbol != ")":
-            values.append([frozenset([symbol])])
+        elif expects_value and _IDENTIFIER.fullmatch(symbol):
+            out.append(symbol)
             expects_value = False
+        elif not expects_value and symbol == "with" and out[-1] not in _BINDS:
+            exception = next(symbols, "")
+            if not exception[:1].isalnum():
+                break
+            out[-1] += f" with {exception}"
         elif not expects_value and symbol in _BINDS:
             while waiting and _BINDS.get(waiting[-1], 0) >= _BINDS[symbol]:
-                combine()
+                out.append(waiting.pop())
             waiting.append(symbol)
             expects_value = True
         elif not expects_value and symbol == ")" and "(" in waiting:
-            while waiting[-1] != "(":
-                combine()
-            waiting.pop()
+            while (operator := waiting.pop()) != "(":
+                out.append(operator)
         else:
             break
-    if expects_value and waiting and waiting[-1] in _BINDS:
-        waiting.pop()  # an operator without a right side
-    while waiting:
-        if waiting[-1] == "(":
-            waiting.pop()
-        elif len(values) > 1:
-            combine()
-        else:
-            waiting.pop()
-    return values[0] if values else None
+    if not out:
+        return None
+    if expects_value:  # an operator without a right side, and parentheses opened behind it
+        while waiting.pop() == "(":
+            pass
+    return out + [operator for operator in reversed(waiting) if operator != "("]
+
+
+def licences_in(expression: list[str]) -> set[str]:
+    """All licences that an expression in postfix order names."""
+    return set(expression) - set(_BINDS)
+
+
+def choices(expression: list[str]) -> list[frozenset[str]]:
+    """The sets of licences that an expression lets one choose from; there may be very many."""
+    values: list[list[frozenset[str]]] = []
+    for symbol in expression:
+        if symbol not in _BINDS:
+            values.append([frozenset([symbol])])
+            continue
+        right, left = values.pop(), values.pop()
+        both = left + right if symbol == "or" else [a | b for a in left for b in right]
+        values.append(list(dict.fromkeys(both)))
+    return values[0]
 
 
 @cache
@@ -127,11 +173,11 @@ def scan_text(text: bytes) -> tuple:
     for (at, (kind, size, label)), after in zip(found, np.searchsorted(gaps, [at for at, _ in found]).tolist()):
         if kind == "tag":
             ends = word_bounds(spaced)[1] if ends is None else ends
-            line = _EXPRESSION.match(text, int(ends[after - 1]))[1].decode("utf-8", "replace")
-            choices = parse_expression(line)
-            if choices:
-                expressions.append(" or ".join(" and ".join(sorted(c)) for c in choices))
-                labels |= set().union(*choices)
+            line = _EXPRESSION.match(text, int(ends[after - 1]))
+            expression = line and parse_expression(line[1].decode("utf-8", "replace"))
+            if expression:
+                expressions.append(" ".join(expression))
+                labels |= licences_in(expression)
                 doubt["tag"] = 1 - TAG_WEIGHT
             continue
         labels.add(label)
@@ -147,7 +193,7 @@ def find_licenses(docs: DataFrame, text: str = "text", output: str = "licenses")
 
     ``places`` are the word positions (from 0) of phrases that name a licence
     outright, ``named`` their labels, ``labels`` those of all notices and tags,
-    ``expressions`` what the tags say, as choices, and ``score`` the probability
+    ``expressions`` what the tags say, in postfix order, and ``score`` the probability
     that the text is under some licence.  Rows are judged one by one; NULL and
     empty texts name none.  A column called ``output`` is replaced.
     """

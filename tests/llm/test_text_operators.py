@@ -13,7 +13,8 @@ from tokenizers import Tokenizer, models
 
 from siteledger.llm.byte_pairs import SPLIT_PATTERN, decode_ids, encode_texts, multilingual_ranks, read_ranks
 from siteledger.llm.decontamination import find_benchmark_text
-from siteledger.llm.licenses import find_licenses, parse_expression
+from siteledger.llm.licenses import NAMED, NOTICES, find_licenses, licences_in, parse_expression
+from siteledger.llm.licenses import choices as expand
 from siteledger.llm.quality_rules import judge_quality, learn_rules, text_statistics
 from siteledger.llm.unigram_tokens import PieceCounter, count_tokens
 
@@ -130,15 +131,40 @@ def test_token_counts_with_several_spaces_equal_the_unigram_tokenizer(across):
     ("(mit", [{"mit"}]), ("mit or", [{"mit"}]), ("or mit", None), ("()", None), ("", None)])
 def test_licence_expressions(text, choices):
     got = parse_expression(text)
-    assert got == (choices and [frozenset(c) for c in choices])
+    assert (got and expand(got)) == (choices and [frozenset(c) for c in choices])
+
+
+@pytest.mark.parametrize("text,licences", [
+    ("before release", None), ("see LICENSE file", None), ("MIT */ int isc", {"mit"}), ("MIT, ISC", {"mit"}),
+    ("(BSD-3-Clause or GPL-2.0-or-later) and CC-BY-SA-4.0", {"bsd-3-clause", "gpl-2.0-or-later", "cc-by-sa-4.0"}),
+    ("mit or (", {"mit"}), ("mit and ((isc or", {"mit", "isc"}), ("mitten", None), ("MIT with", {"mit"}),
+    (" and ".join(["(mit or isc)"] * 20_000), {"mit", "isc"}), ("(" * 5000 + "mit", {"mit"})])
+def test_only_licence_identifiers_make_an_expression(text, licences):
+    got = parse_expression(text)
+    assert (got and licences_in(got)) == licences
+
+
+def test_named_licences_and_notices_equal_a_search_for_every_phrase(spark, words):
+    rng = random.Random(8)
+    phrases = {**NAMED, **NOTICES}
+    texts = []
+    for _ in range(300):
+        parts = [rng.choice([rng.choice(list(phrases)), words(2), rng.choice(list(phrases)).rsplit(" ", 1)[0]]) for _ in range(6)]
+        texts.append("".join(part.upper() + rng.choice([" ", ", ", "-", "\n"]) for part in parts))
+    for row in find_licenses(make_docs(spark, texts)).collect():
+        tokens = plain_words(row.text)
+        places = {phrase: [n for n in range(len(tokens)) if tokens[n:n + phrase.count(" ") + 1] == phrase.split()] for phrase in phrases}
+        assert row.licenses.places == sorted(n for phrase in NAMED for n in places[phrase])
+        assert row.licenses.named == sorted({NAMED[phrase] for phrase in NAMED if places[phrase]})
+        assert row.licenses.labels == sorted({phrases[phrase] for phrase in phrases if places[phrase]})
 
 
 def test_licences_found_in_texts(spark, odd_texts):
     texts = odd_texts + ["The MIT License and the mit-license.", "x\n// SPDX-License-Identifier: MIT OR ISC\ny",
-                         "GNU Lesser General Public License", "commit license"]
+                         "GNU Lesser General Public License", "Every file needs an SPDX license identifier before MIT"]
     found = [row.licenses for row in find_licenses(make_docs(spark, texts)).orderBy("n_chars", "doc_id").collect()
              if row.text in texts[-4:]]
     got = sorted((f.places, f.named, f.labels, f.expressions) for f in found)
-    assert got == [([], [], [], []), ([], [], ["isc", "mit"], ["mit or isc"]),
+    assert got == [([], [], [], []), ([], [], ["isc", "mit"], ["mit isc or"]),
                    ([1, 5], ["mit"], ["mit"], []), ([2], ["gpl"], ["gpl", "lgpl"], [])]
     assert all(0 <= f.score <= 1 for f in found)
