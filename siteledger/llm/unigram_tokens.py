@@ -48,7 +48,10 @@ class PieceCounter(dict):
     def __init__(self, scores: dict[str, float]):
         super().__init__()
         self._unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
-        self._bytes = all(f"<0x{b:02X}>" in scores for b in range(256))
+        byte_pieces = {f"<0x{b:02X}>" for b in range(256)}
+        self._bytes = byte_pieces <= scores.keys()
+        if self._bytes:  # they stand for bytes; a text that spells one out has other pieces
+            scores = {piece: score for piece, score in scores.items() if piece not in byte_pieces}
         self._letters = {piece for piece in scores if len(piece) == 1}
         self._words_apart = SPACE in scores and not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in scores)
         self._pieces = ahocorasick.Automaton()

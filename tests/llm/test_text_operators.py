@@ -110,6 +110,13 @@ def test_token_counts_equal_the_unigram_tokenizer(spark, odd_texts):
     assert got[None] == got[""] == 0 and got["a"] == 1
 
 
+def test_byte_pieces_stand_for_bytes_not_for_their_names():
+    letters = {letter: -5.0 for letter in "▁x<0A>"}
+    with_bytes = PieceCounter(letters | {f"<0x{b:02X}>": -1.0 for b in range(256)})
+    assert with_bytes.count("x<0x0A>") == PieceCounter(letters).count("x<0x0A>") == 8
+    assert with_bytes.count("xé") == 4 and with_bytes.count("\n") == 2
+
+
 @pytest.mark.parametrize("across", [{}, {"a▁b": -2.0, "c▁": -3.0}])
 def test_token_counts_with_several_spaces_equal_the_unigram_tokenizer(across):
     rng = random.Random(6)
