@@ -43,7 +43,7 @@ _TURNS = 4
 
 _VALUES = BANDS * BAND_ROWS
 _OPEN = np.uint64((1 << 64) - 1)
-_PART = 1 << 20
+_PART = 1 << 18
 
 
 def _mix(hashes: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
@@ -136,7 +136,7 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 keys.append(key)
                 lines.append(line)
                 held += len(line)
-            if len(seen) > _PART:
+            if len(seen) > 4 * _PART:
                 seen.clear()
     if lines:
         yield signed()

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -56,10 +56,9 @@ class ToxicityModel:
     curve: tuple[float, float] = (0.0, 1.0)
     rate: float = 1.0  # passages that clean text has by chance, per word and at a score of zero
     chance: float = CHANCE
-    _lookup: _Weights = field(init=False, repr=False)
 
     def __post_init__(self):
-        self._lookup = _Weights(self.weights)
+        self.weights = _Weights(self.weights)
 
     def passages(self, words: Sequence[str]) -> list[tuple[int, int, float]]:
         """First word, word after the last, and evidence of every significant passage."""
@@ -68,7 +67,7 @@ class ToxicityModel:
         return [(a, b, evidence) for a, b, evidence in found if evidence > 0]
 
     def _segments(self, words: Sequence[str]) -> list[tuple[int, int, float]]:
-        return maximal_segments(np.fromiter(map(self._lookup.__getitem__, words), np.float64, len(words)))
+        return maximal_segments(np.fromiter(map(self.weights.__getitem__, words), np.float64, len(words)))
 
     def peak(self, words: Sequence[str]) -> float:
         """The best score of a text set against its length, as the extreme-value law takes it."""

@@ -14,6 +14,12 @@ from pyspark.sql import SparkSession
 import siteledger
 
 
+#: Texts sent to a worker at a time.  Spark's default of 10,000 rows suits numbers, not whole documents.
+TEXTS_PER_BATCH = 1000
+
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 @cache
 def _ship(application: str) -> None:
     """Send the package's modules to all workers of the application, once."""
@@ -24,7 +30,13 @@ def _ship(application: str) -> None:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let workers import this package even where it isn't installed."""
+    """Let workers import this package even where it isn't installed, and bound the texts they hold.
+
+    The number of rows in a batch is lowered for the session unless someone has
+    set it already.
+    """
+    if spark.conf.get(_BATCH) == "10000":
+        spark.conf.set(_BATCH, TEXTS_PER_BATCH)
     _ship(spark.sparkContext.applicationId)
 
 
