@@ -33,7 +33,7 @@ from siteledger.sources.tables import scan_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Answers kept in memory per encoder, for pieces and for token pairs; beyond it they are worked out again.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 class _Remembered(dict):
@@ -163,6 +163,12 @@ def _encoder(lines: bytes, pattern: str) -> BytePairEncoder:
     return BytePairEncoder(read_ranks(lines), pattern)
 
 
+@lru_cache(maxsize=1)
+def _tokens(lines: bytes) -> dict[int, bytes]:
+    """The bytes of each token id."""
+    return {rank: token for token, rank in read_ranks(lines).items()}
+
+
 def _rank_file(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -197,8 +203,8 @@ def decode_ids(docs: DataFrame, rank_file: str, ids: str = "token_ids", output:
 
     @F.pandas_udf("binary")
     def decode(rows: pd.Series) -> pd.Series:
-        encoder = _encoder(shared.value, SPLIT_PATTERN)
-        return pd.Series([encoder.decode(row) for row in rows])
+        tokens = _tokens(shared.value)
+        return pd.Series([b"".join(map(tokens.__getitem__, row)) for row in rows])
 
     return docs.withColumn(output, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
 
@@ -220,7 +226,21 @@ def tokenised_documents(spark: SparkSession, folder: str, tokenizers: str | None
 
 
 def tokenise(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The documents with ``token_ids`` in place of their text, and whether these decode to the same text."""
-    ranks = multilingual_ranks(tokenizers)
-    decoded = decode_ids(encode_texts(docs, ranks), ranks, output="_decoded")
-    return decoded.withColumn("decodes_to_text", F.col("_decoded") == utf8("text")).drop("text", "_decoded")
+    """The documents with ``token_ids`` in place of their text, and whether these decode to the same text.
+
+    One worker does both, so that only one encoder is in memory per task.  NULL
+    and empty texts have no tokens; whether a NULL text is decoded to is NULL.
+    """
+    shared = share(docs.sparkSession, _rank_file(multilingual_ranks(tokenizers)))
+
+    @F.pandas_udf("token_ids array<int>, decodes boolean")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        encoder = _encoder(shared.value, SPLIT_PATTERN)
+        ids = [encoder.encode(text or "") for text in texts]
+        return pd.DataFrame({"token_ids": ids, "decodes": [None if text is None else encoder.decode(row) == text.encode()
+                                                           for text, row in zip(texts, ids)]})
+
+    kept = [name for name in docs.columns if name not in ("text", "token_ids", "decodes_to_text")]
+    rows = docs.select(F.struct(*kept).alias("row"), encode(F.col("text").cast("string")).alias("found"))
+    return rows.select(*[F.col("row")[name].alias(name) for name in kept], F.col("found.token_ids").alias("token_ids"),
+                       F.col("found.decodes").alias("decodes_to_text"))

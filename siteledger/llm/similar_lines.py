@@ -146,7 +146,7 @@ def _shingle_set(line: str) -> np.ndarray:
     return np.unique(shingle_hashes(line))
 
 
-_short_shingle_set = lru_cache(maxsize=1 << 13)(_shingle_set)
+_short_shingle_set = lru_cache(maxsize=1 << 11)(_shingle_set)
 
 
 def _share(a: str, b: str) -> float:

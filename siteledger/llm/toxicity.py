@@ -194,14 +194,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ou
     """Add a struct column with the ``score`` (0 to 1) and the toxic passages as word ranges.
 
     ``firsts`` and ``afters`` give each passage's first word and the one after
-    its last.  Every row is scored by itself; NULL and empty texts have no
+    its last, the strongest passage first.  Every row is scored by itself; NULL and empty texts have no
     passages and the lowest score.  A column called ``output`` is replaced.
     """
     shared = share(docs.sparkSession, model)
 
     @F.pandas_udf("score double, firsts array<int>, afters array<int>")
     def score(words: pd.Series) -> pd.DataFrame:
-        found = [shared.value.passages(w.split()) for w in words]
+        found = [sorted(shared.value.passages(w.split()), key=lambda passage: -passage[2]) for w in words]
         evidence = np.array([sum(e for _, _, e in rows) for rows in found], float)
         return pd.DataFrame({"score": shared.value.probability(evidence),
                              "firsts": [[a for a, _, _ in rows] for rows in found],
