@@ -3,8 +3,9 @@
 Every string of 50 bytes is sent to where its anchor belongs: the 16 bytes in
 it with the smallest hash.  Equal strings have equal anchors, so they meet
 there, and neighbouring strings mostly share one and travel as one fragment.
-Where they meet, strings whose anchor stands in one document only are unique;
-the others are put in suffix order by deep-shallow sorting.
+Where they meet, strings whose anchor stands in one document only are unique.
+Of the others each different fragment is put in suffix order once, by
+deep-shallow sorting, however many documents hold it.
 """
 
 from __future__ import annotations
@@ -31,9 +32,12 @@ SPAN, ANCHOR = 50, 16
 #: Bytes to which strings are sorted eight at a time; blind tries order what is still equal then.
 SHALLOW = 32
 
-#: Text handled at a time, in bytes.
+#: Longest stretch of one text whose anchors are looked for at a time, in bytes.
 _PART = 4 << 20
 
+#: Text whose fragments are packed together, and text sorted at a time.  Larger packs compress better.
+_PACKED, _SORTED = 32 << 20, 4 << 20
+
 _PLACE_BITS = 23
 _NONE = np.empty(0, np.int64)
 
@@ -139,14 +143,14 @@ def _send(buckets: int):
                 if len(text) >= SPAN and first_copy.setdefault(whole, row_id) < row_id:
                     # An earlier copy in this task has all of its strings: nothing to look up.
                     yield pd.DataFrame({"bucket": [whole % buckets], "fragments": [None], "id": [row_id],
-                                        "print": [mark], "ranges": [_pack(np.array([0]), np.array([len(text)]))]})
+                                        "print": [mark], "range": [len(text)]})
                     continue
                 first_copy[whole] = row_id
                 for start in range(0, len(text) - SPAN + 1, _PART):
                     ids.append((row_id, mark, start))
                     texts.append(text[start:start + _PART + SPAN - 1])
                     size += len(texts[-1])
-                    if size >= _PART:
+                    if size >= _PACKED:
                         yield _by_bucket(ids, texts, buckets)
                         ids, texts, size = [], [], 0
         if texts:
@@ -175,12 +179,12 @@ def _by_bucket(ids: list, texts: list[bytes], buckets: int) -> pd.DataFrame:
                                                 first[part].astype(np.int32), count[part].astype(np.uint8),
                                                 text[source].tobytes())))
     out = pd.DataFrame(rows, columns=["bucket", "fragments"])
-    return out.assign(id=0, print=0, ranges=None)
+    return out.assign(id=0, print=0, range=0)
 
 
 def _meet(batch: pd.DataFrame) -> pd.DataFrame:
     """Ranges of the documents in one bucket that an earlier document holds too."""
-    done = batch[batch["fragments"].isna()][["id", "print", "ranges"]]
+    done = batch[batch["fragments"].isna()][["id", "print", "range"]]
     sent = [f for f in batch["fragments"] if f is not None]
     keys, owners = [], []
     for packed in sent:
@@ -190,32 +194,48 @@ def _meet(batch: pd.DataFrame) -> pd.DataFrame:
     if not sent:
         return done
     shared = _shared_keys(np.concatenate(keys), np.concatenate(owners))
+    numbers: dict[bytes, int] = {}  # every different fragment once, however many documents hold it
     kept = []
     for packed, own in zip(sent, keys):
         documents, place, first, count, raw = _unpack(packed)
-        use = np.flatnonzero(np.isin(own, shared))
-        size = count.astype(np.int64) + SPAN - 1
-        begin = np.cumsum(size) - size
-        text = np.frombuffer(raw, np.uint8)
-        kept.append((documents[place[use]], first[use].astype(np.int64), size[use], own[use],
-                     [text[a:b] for a, b in zip(begin[use], begin[use] + size[use])]))
-    documents, first, size, own = (np.concatenate([k[n] for k in kept]) for n in range(4))
+        end = np.cumsum(count.astype(np.int64) + SPAN - 1)
+        use = np.flatnonzero(_is_in(own, shared))
+        begin = end[use] - count[use] - SPAN + 1
+        number = [numbers.setdefault(raw[a:b], len(numbers)) for a, b in zip(begin.tolist(), end[use].tolist())]
+        kept.append((documents[place[use]], first[use].astype(np.int64), np.array(number, np.int64), own[use]))
+    documents, first, number, own = (np.concatenate(column) for column in zip(*kept))
     if not len(own):
         return done
-    pieces = [piece for k in kept for piece in k[4]]
-    order = np.argsort(own, kind="stable")
-    found, at = [], 0
-    while at < len(order):  # whole anchors at a time, about _PART bytes of text
-        upto = at + max(1, int(np.searchsorted(np.cumsum(size[order[at:]]), _PART)))
-        upto = int(np.searchsorted(own[order], own[order[min(upto, len(order)) - 1]], "right"))
-        part = order[at:upto]
-        found.append(_later_strings(documents[part], first[part], size[part], [pieces[n] for n in part]))
-        at = upto
-    documents, begin, end = (np.concatenate(column) for column in zip(*found))
-    rows = pd.DataFrame({"id": documents[:, 0], "print": documents[:, 1], "begin": begin, "end": end})
-    packed = [(key[0], key[1], _pack(g["begin"].to_numpy(), g["end"].to_numpy()))
-              for key, g in rows.groupby(["id", "print"], sort=False)]
-    return pd.concat([done, pd.DataFrame(packed, columns=["id", "print", "ranges"])], ignore_index=True)
+    first += documents[:, 2]
+    pieces = list(numbers)
+    size = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    earliest = np.full(len(pieces), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, number, documents[:, 0])
+    key = np.empty(len(pieces), np.uint64)
+    key[number] = own
+    piece, begin, end = _earlier_elsewhere(pieces, size, key, earliest)
+    # A later copy repeats the whole fragment; in the first one only strings count that other fragments hold.
+    again = documents[:, 0] > earliest[number]
+    copies, firsts = np.flatnonzero(again), np.flatnonzero(~again)
+    found = np.searchsorted(piece, number[firsts])
+    times = np.searchsorted(piece, number[firsts], "right") - found
+    which = np.repeat(found - np.cumsum(times) + times, times) + np.arange(times.sum())
+    firsts = np.repeat(firsts, times)
+    begin = np.concatenate([first[copies], first[firsts] + begin[which]])
+    end = np.concatenate([first[copies] + size[number[copies]], first[firsts] + end[which]])
+    return pd.concat([done, _ranges(documents[np.concatenate([copies, firsts])], begin, end)], ignore_index=True)
+
+
+def _ranges(documents: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pd.DataFrame:
+    """One row per range, with begin and end in one number: no text is longer than 32 bits can say."""
+    return pd.DataFrame({"id": documents[:, 0], "print": documents[:, 1], "range": begin << 32 | end})
+
+
+def _is_in(keys: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Which keys are among the given sorted ones."""
+    if not len(some):
+        return np.zeros(len(keys), bool)
+    return some[np.minimum(np.searchsorted(some, keys), len(some) - 1)] == keys
 
 
 def _fragment_keys(text: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -238,30 +258,54 @@ def _shared_keys(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return keys[heads][np.minimum.reduceat(owners, heads) < np.maximum.reduceat(owners, heads)]
 
 
-def _later_strings(documents: np.ndarray, first: np.ndarray, size: np.ndarray, pieces: list) -> tuple:
-    """Ranges covered by strings of which an earlier document has an equal one."""
-    text = np.concatenate([*pieces, np.zeros(8, np.uint8)])
+def _earlier_elsewhere(pieces: list[bytes], size: np.ndarray, key: np.ndarray,
+                       earliest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of different fragments that an earlier document holds in another fragment, by fragment.
+
+    ``earliest`` is the first document with each fragment.  Only fragments with
+    the same anchor can share strings, so one that is alone with its anchor is
+    left out.
+    """
+    order = np.argsort(key, kind="stable")
+    heads = np.append(True, key[order][1:] != key[order][:-1])
+    order = order[~(heads & np.append(heads[1:], True))]
+    found, at = [(_NONE, _NONE, _NONE)], 0
+    ends, keys = np.cumsum(size[order]), key[order]
+    while at < len(order):  # whole anchors at a time, about _SORTED bytes of text
+        upto = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _SORTED))
+        upto = int(np.searchsorted(keys, keys[min(max(upto, at), len(order) - 1)], "right"))
+        part = order[at:upto]
+        number, begin, end = _later_strings(earliest[part], size[part], [pieces[n] for n in part.tolist()])
+        found.append((part[number], begin, end))
+        at = upto
+    piece, begin, end = (np.concatenate(column) for column in zip(*found))
+    order = np.argsort(piece, kind="stable")
+    return piece[order], begin[order], end[order]
+
+
+def _later_strings(earliest: np.ndarray, size: np.ndarray, pieces: list[bytes]) -> tuple:
+    """Ranges covered by strings that also stand in a fragment of an earlier document."""
+    text = np.frombuffer(b"".join([*pieces, bytes(8)]), np.uint8)
     strings = size - SPAN + 1
     fragment = np.repeat(np.arange(len(size)), strings)
     within = np.arange(len(fragment)) - np.repeat(np.cumsum(strings) - strings, strings)
     order, heads = string_groups(text, (np.cumsum(size) - size)[fragment] + within)
-    ids = documents[fragment, 0]
-    earliest = np.empty(len(ids), np.int64)
-    earliest[order] = np.repeat(np.minimum.reduceat(ids[order], heads), np.diff(heads, append=len(ids)))
-    later = np.flatnonzero(earliest < ids)
+    ids = earliest[fragment]
+    least = np.empty(len(ids), np.int64)
+    least[order] = np.repeat(np.minimum.reduceat(ids[order], heads), np.diff(heads, append=len(ids)))
+    later = np.flatnonzero(least < ids)
     if not len(later):
-        return documents[:0], _NONE, _NONE
+        return _NONE, _NONE, _NONE
     breaks = np.flatnonzero((np.diff(later) != 1) | (np.diff(fragment[later]) != 0))
     begins, ends = later[np.append(0, breaks + 1)], later[np.append(breaks, len(later) - 1)]
-    start = documents[fragment[begins], 2] + first[fragment[begins]]
-    return documents[fragment[begins]], start + within[begins], start + within[ends] + SPAN
+    return fragment[begins], within[begins], within[ends] + SPAN
 
 
-def merge_ranges(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def merge_ranges(ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Begin and end of the maximal ranges that the given ones cover or touch."""
-    if not len(packed):
+    if not len(ranges):
         return _NONE, _NONE
-    begin, end = (np.concatenate(column) for column in zip(*map(_unpack, packed)))
+    begin, end = ranges >> 32, ranges & 0xFFFFFFFF
     order = np.argsort(begin)
     begin, reach = begin[order], np.maximum.accumulate(end[order])
     apart = np.flatnonzero(begin[1:] > reach[:-1])
@@ -282,17 +326,17 @@ def repeated_ranges(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ship_package(docs.sparkSession)
     keyed = (docs.drop(output).withColumn("_id", F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1)))
              .withColumn("_print", F.xxhash64(utf8(text))))
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = (keyed.select(F.col("_id").alias("id"), utf8(text).alias("text"))
-              .mapInPandas(_send(buckets), "bucket long, fragments binary, id long, print long, ranges binary")
-              .groupBy("bucket").applyInPandas(_meet, "id long, print long, ranges binary"))
+              .mapInPandas(_send(buckets), "bucket long, fragments binary, id long, print long, range long")
+              .groupBy("bucket").applyInPandas(_meet, "id long, print long, range long"))
 
     @F.pandas_udf("begins array<long>, ends array<long>")
     def merge(lists: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([merge_ranges(packed) for packed in lists], columns=["begins", "ends"])
+        return pd.DataFrame([merge_ranges(ranges) for ranges in lists], columns=["begins", "ends"])
 
     # Stored, so that the fragments can be let go before the texts are joined.
-    by_text = materialize(ranges.groupBy("id", "print").agg(F.collect_list("ranges").alias("ranges")).select(
+    by_text = materialize(ranges.groupBy("id", "print").agg(F.collect_list("range").alias("ranges")).select(
         F.col("id").alias("_id"), F.col("print").alias("_print"), merge("ranges").alias(output)), "repeated_ranges")
     return keyed.join(by_text, ["_id", "_print"], "left").drop("_id", "_print")
 

@@ -7,10 +7,12 @@ import random
 import time
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import functions as F
 from small_documents import make_docs
 
+from siteledger.llm import repeated_passages
 from siteledger.llm.byte_model import count_corpus, fit_byte_model, score_texts
 from siteledger.llm.components import connected_components
 from siteledger.llm.repeated_passages import SPAN, repeated_ranges
@@ -105,6 +107,23 @@ def test_repeated_passages_equal_a_search_for_every_string(spark, words, odd_tex
     assert found > 20
 
 
+def test_a_passage_of_many_documents_is_sorted_once(words, monkeypatch):
+    notice = words(60).encode()
+    texts = [f"{n:05d} ".encode() + words(8).encode() + notice + words(8).encode() for n in range(400)]
+    sorted_strings = []
+    sort = repeated_passages.string_groups
+    monkeypatch.setattr(repeated_passages, "string_groups",
+                        lambda text, at: sorted_strings.append(len(at)) or sort(text, at))
+    sent = repeated_passages._send(1)(iter([pd.DataFrame({"id": range(400), "text": texts})]))
+    met = repeated_passages._meet(pd.concat(list(sent), ignore_index=True))
+    assert set(met["id"]) == set(range(1, 400))
+    for doc_id, ranges in met.groupby("id")["range"]:
+        begins, ends = repeated_passages.merge_ranges(ranges.to_numpy())
+        assert any(notice in texts[doc_id][a:b] for a, b in zip(begins, ends))
+    # All copies together hold this many strings; only the fragments at the notice's edges differ.
+    assert sum(sorted_strings) < 400 * (len(notice) - SPAN + 1) / 2
+
+
 def test_similar_lines_keep_the_first_of_each_group(spark, words):
     def shingles(line):
         return {line[i:i + SHINGLE_CHARS] for i in range(len(line) - SHINGLE_CHARS + 1)}
