@@ -6,15 +6,17 @@ cost of an escape, estimated from how many different bytes followed it, and
 takes its own bytes out of the choice below.  Texts end with an end symbol,
 so the probabilities of all texts add up to one.
 
-The trie keeps, at each depth, the strings that make up at least a fixed share
-of the training bytes.  So its size is bounded however much text is counted,
-and it does not depend on the amount of text what is kept.
+Every string of the training texts counts, however rare.  What a string of six
+bytes costs depends on the contexts that end in its fourth and fifth byte and
+on a short table of pairs, so the trie is built in parts, one for each group of
+such pairs.  Workers hold the costs of the most frequent strings; those of all
+others are joined to the texts that hold them.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -30,8 +32,8 @@ from siteledger.sources.tables import scan_table
 #: Longest string in the trie: five bytes of context and the byte that follows.
 DEPTH = 6
 
-#: Strings kept at each depth, at most: those with at least this part of all training bytes.
-STRINGS_PER_DEPTH = 1 << 20
+#: Frequent strings whose costs are sent to every worker, at most; those of other strings are joined.
+FREQUENT_STRINGS = 1 << 21
 
 #: Frequent words whose counts are sent to every worker; those of other words are joined.
 FREQUENT_WORDS = 1 << 18
@@ -75,7 +77,7 @@ class _Index:
 
     def __init__(self, keys: np.ndarray):
         self.keys = keys
-        bits = max(4, int(4 * len(keys)).bit_length())
+        bits = max(4, int(2 * len(keys)).bit_length())
         self._shift, self._mask = np.uint64(64 - bits), (1 << bits) - 1
         self._rows = np.full(1 << bits, -1, np.int32)
         left = np.arange(len(keys), dtype=np.int32)
@@ -113,8 +115,8 @@ def _with_starts(depth: int, keys: np.ndarray, counts: np.ndarray, texts: int) -
 class ByteModel:
     """Code lengths of bytes from counts of strings.
 
-    ``counts`` gives, for each depth from 1 to ``DEPTH``, the kept strings as
-    numbers and how often each was seen; ``total`` is the number of bytes seen.
+    ``counts`` gives, for each depth from 1 to ``DEPTH``, the strings as numbers
+    and how often each was seen; ``total`` is the number of bytes seen.
     """
 
     def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]], total: int):
@@ -220,37 +222,124 @@ _END_WORD = b" "
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How often each string and each word stands in a batch of texts."""
     for batch in batches:
-        texts = [text.translate(LOWER_ASCII) for text in batch["text"]]
-        words = Counter({_END_WORD: len(texts)})
-        for text in texts:
-            words.update(text.split())
-        yield pd.DataFrame({"is_word": True, "key": _word_keys(list(words)), "n": list(words.values())})
-        kept, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for stream, _ in strings_of(texts):
-            code = _codes(stream)
-            new, n = np.unique(code[stream[DEPTH - 1:] != _BEFORE[0]], return_counts=True)
-            kept, place = np.unique(np.concatenate([kept, new]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, n]), minlength=len(kept)).astype(np.int64)
-        yield pd.DataFrame({"is_word": False, "key": kept, "n": counts})
-
-
-def count_corpus(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Counts of all words and strings of the training texts: ``is_word``, ``key`` and ``n``."""
+        for training, rows in batch.groupby("training"):
+            texts = [text.translate(LOWER_ASCII) for text in rows["text"]]
+            if training:
+                words = Counter({_END_WORD: len(texts)})
+                for text in texts:
+                    words.update(text.split())
+                yield _counted(True, _word_keys(list(words)), np.array(list(words.values())), True)
+            kept, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+            for stream, _ in strings_of(texts):
+                code = _codes(stream)
+                new, n = np.unique(code[stream[DEPTH - 1:] != _BEFORE[0]], return_counts=True)
+                kept, counts = _add_up(np.concatenate([kept, new]), np.concatenate([counts, n]))
+            yield _counted(False, kept, counts, training)
+
+
+def _counted(is_word: bool, keys: np.ndarray, uses: np.ndarray, training: bool) -> pd.DataFrame:
+    return pd.DataFrame({"is_word": is_word, "key": keys, "n": uses if training else 0, "uses": uses})
+
+
+def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the sum of each one's counts."""
+    kept, place = np.unique(keys, return_inverse=True)
+    return kept, np.bincount(place, counts, minlength=len(kept)).astype(np.int64)
+
+
+def count_corpus(docs: DataFrame, text: str = "text", training: Column | None = None) -> DataFrame:
+    """Counts of the words of the training texts and of the strings of all texts.
+
+    The columns are ``is_word``, ``key``, ``n`` (occurrences in training texts)
+    and ``uses`` (in all texts).  Without ``training`` all texts are for training.
+    """
     ship_package(docs.sparkSession)
-    counts = docs.select(utf8(text).alias("text")).mapInPandas(_count, "is_word boolean, key long, n long")
-    return counts.groupBy("is_word", "key").agg(F.sum("n").alias("n"))
+    chosen = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
+    counts = docs.select(utf8(text).alias("text"), chosen.alias("training")).mapInPandas(
+        _count, "is_word boolean, key long, n long, uses long")
+    return counts.groupBy("is_word", "key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+
 
+def _ends(keys: np.ndarray, counts: np.ndarray, depths: Iterable[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each depth, the last bytes of the strings and how often they were seen."""
+    return [_add_up(keys & (1 << 8 * depth) - 1, counts) for depth in depths]
 
-def fit_byte_model(counts: DataFrame, strings_per_depth: int = STRINGS_PER_DEPTH) -> ByteModel:
-    """Build the trie from a table of :func:`count_corpus`."""
+
+def _with_contexts(depth: int, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The last ``depth`` bytes of some strings, and as many before their last byte, with how often they were seen.
+
+    A context is seen as often as all that follows it.
+    """
+    [(ends, seen)] = _ends(keys, counts, [depth])
+    if depth == DEPTH:
+        return ends, seen
+    [(contexts, followed)] = _ends(keys >> 8, counts, [depth])
+    new = (contexts & 255 != _BEFORE[0]) & ~np.isin(contexts, ends)
+    return np.append(ends, contexts[new]), np.append(seen, followed[new])
+
+
+def fit_byte_model(counts: DataFrame) -> ByteModel:
+    """One model of all strings in a table of :func:`count_corpus`, for texts whose strings fit into memory."""
+    strings = counts.filter("not is_word and n > 0").select("key", "n").toArrow()
+    keys, n = (strings[name].to_numpy() for name in ("key", "n"))
+    return ByteModel(_ends(keys, n, range(1, DEPTH + 1)), int(n.sum()))
+
+
+def string_costs(counts: DataFrame) -> DataFrame:
+    """The log10 probability of the last byte of every counted string: ``key``, ``uses`` and ``log``.
+
+    Strings meet by the two bytes before their last one.  All longer contexts
+    of a string end in these, so each group has all it needs but the counts of
+    single bytes and of pairs, of which there are 65,536 at most.
+    """
+    spark = counts.sparkSession
     strings = counts.filter("not is_word")
-    total = strings.agg(F.sum("n")).first()[0] or 0
-    ends = F.array(*[F.struct(F.lit(d).alias("depth"), F.col("key").bitwiseAND((1 << 8 * d) - 1).alias("key"))
-                     for d in range(1, DEPTH + 1)])
-    kept = (strings.select(F.explode(ends).alias("end"), "n").groupBy("end.depth", "end.key")
-            .agg(F.sum("n").alias("n")).filter(F.col("n") * strings_per_depth >= total).toPandas())
-    by_depth = [kept[kept["depth"] == d].sort_values("key") for d in range(1, DEPTH + 1)]
-    return ByteModel([(rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)) for rows in by_depth], total)
+    pairs = (strings.filter("n > 0").groupBy(F.col("key").bitwiseAND(0xFFFF).alias("pair"))
+             .agg(F.sum("n").alias("n")).toArrow())
+    pairs, seen = pairs["pair"].to_numpy(), pairs["n"].to_numpy()
+    shared = share(spark, (_ends(pairs, seen, (1, 2)), int(seen.sum())))
+
+    def cost(rows: pd.DataFrame) -> pd.DataFrame:
+        short, total = shared.value
+        keys, n = rows["key"].to_numpy(), rows["n"].to_numpy()
+        long = [_with_contexts(depth, keys[n > 0], n[n > 0]) for depth in range(3, DEPTH + 1)]
+        model = ByteModel(short + long, total)
+        return pd.DataFrame({"key": keys, "uses": rows["uses"], "log": model.log10_bytes(keys)})
+
+    groups = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    before = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    return (strings.select("key", "n", "uses", (before % groups).alias("group"))
+            .groupBy("group").applyInPandas(cost, "key long, uses long, log double"))
+
+
+def _least_uses(costs: DataFrame, strings: int) -> int:
+    """A number of uses that at most so many strings reach."""
+    steps = costs.groupBy(F.floor(8 * F.log2("uses")).alias("step")).agg(
+        F.count("*").alias("strings"), F.max("uses").alias("most"))
+    room = strings
+    for row in sorted(steps.collect(), key=lambda row: -row.step):
+        if row.strings > room:
+            return row.most + 1
+        room -= row.strings
+    return 0
+
+
+def _look_up(texts: Sequence[bytes], index: _Index, logs: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Of each text, the sum over the strings in the index, and the strings that are not in it."""
+    sums, missed = [np.empty(0)], []
+    for stream, starts in strings_of(texts):
+        score, places, codes = np.zeros(len(stream)), [], []
+        for at in range(0, len(stream) - DEPTH + 1, _PART):
+            here = stream[at:at + _PART + DEPTH - 1]
+            code = _codes(here)
+            row = index.find(code)
+            score[at + DEPTH - 1:at + len(here)] = logs[row]
+            other = np.flatnonzero((row < 0) & (here[DEPTH - 1:] != _BEFORE[0]))
+            places.append(other + at + DEPTH - 1)
+            codes.append(code[other])
+        sums.append(np.add.reduceat(score, starts))
+        missed += np.split(np.concatenate(codes), np.searchsorted(np.concatenate(places), starts[1:]))
+    return np.concatenate(sums), missed
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text", output: str = "language_model") -> DataFrame:
@@ -264,38 +353,46 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", output: s
     ``output`` is replaced.
     """
     spark = docs.sparkSession
-    counts = materialize(count_corpus(docs.filter(training), text), "corpus_counts")
-    model = fit_byte_model(counts)
+    counts = materialize(count_corpus(docs, text, training), "corpus_counts")
+    costs = materialize(string_costs(counts), "string_costs")
+    least = _least_uses(costs, FREQUENT_STRINGS)
+    listed = costs.filter(F.col("uses") >= least).select("key", "log").toArrow()
     words = counts.filter("is_word").select("key", "n")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("kinds")).first()
-    frequent = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas()
+    frequent = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()
     below = float(np.log10(size.tokens + 0.1 * (size.kinds + 1)))
-    shared = share(spark, (model, _Index(frequent["key"].to_numpy(np.int64)),
-                           np.log10(frequent["n"].to_numpy(float) + 0.1) - below))
+    shared = share(spark, (_Index(listed["key"].to_numpy()), np.append(listed["log"].to_numpy(), 0),
+                           _Index(frequent["key"].to_numpy()), np.log10(frequent["n"].to_numpy() + 0.1) - below))
 
-    @F.pandas_udf("score double, n_tokens long, n_known long, base_score double, rare array<long>")
+    @F.pandas_udf("score double, n_tokens long, n_known long, base_score double, rare array<long>, strings array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
-        model, known, logs = shared.value
+        index, costs, known, logs = shared.value
         texts = [text.translate(LOWER_ASCII) for text in texts]
         rows = []
-        for value, text in zip(model.log10_texts(texts), texts):
+        for value, strings, text in zip(*_look_up(texts, index, costs), texts):
             keys = _word_keys([*text.split(), _END_WORD])
             row = known.find(keys)
             hit = row >= 0
-            rows.append((value, len(keys), int(hit.sum()), float(logs[row[hit]].sum()), keys[~hit]))
-        return pd.DataFrame(rows, columns=["score", "n_tokens", "n_known", "base_score", "rare"])
+            rows.append((value, len(keys), int(hit.sum()), float(logs[row[hit]].sum()), keys[~hit], strings))
+        return pd.DataFrame(rows, columns=["score", "n_tokens", "n_known", "base_score", "rare", "strings"])
 
     marked = materialize(docs.withColumn("_row", F.monotonically_increasing_id())
                          .withColumn("_scored", score(utf8(text))).drop(text, output), "scored_texts")
     scored = F.col("_scored")
-    rare = (marked.select("_row", F.explode(scored["rare"]).alias("key")).join(words, "key").groupBy("_row")
-            .agg(F.count("*").alias("_known"), F.sum(F.log10(F.col("n") + 0.1) - below).alias("_logs")))
-    known, logs = F.coalesce("_known", F.lit(0)), F.coalesce("_logs", F.lit(0.0))
+    looked_up = (marked.select("_row", F.lit(True).alias("is_word"), F.explode(scored["rare"]).alias("key"))
+                 .unionAll(marked.select("_row", F.lit(False), F.explode(scored["strings"]))))
+    values = (words.select(F.lit(True).alias("is_word"), "key", (F.log10(F.col("n") + 0.1) - below).alias("log"))
+              .unionAll(costs.filter(F.col("uses") < least).select(F.lit(False), "key", "log")))
+    is_word = F.col("is_word")
+    rare = looked_up.join(values, ["is_word", "key"]).groupBy("_row").agg(
+        F.count_if(is_word).alias("_known"), F.sum(F.when(is_word, F.col("log"))).alias("_logs"),
+        F.sum(F.when(~is_word, F.col("log"))).alias("_costs"))
+    known, logs, costs = F.coalesce("_known", F.lit(0)), F.coalesce("_logs", F.lit(0.0)), F.coalesce("_costs", F.lit(0.0))
     unseen = (F.size(scored["rare"]) - known) * (-1.0 - below)
     return marked.join(rare, "_row", "left").withColumn(output, F.struct(
-        scored["score"].alias("score"), (scored["base_score"] + logs + unseen).alias("base_score"),
+        (scored["score"] + costs).alias("score"), (scored["base_score"] + logs + unseen).alias("base_score"),
         scored["n_tokens"].alias("n_tokens"), (scored["n_known"] + known).alias("n_known"),
-        F.lit(size.tokens).cast("long").alias("train_tokens"))).drop("_row", "_scored", "_known", "_logs")
+        F.lit(size.tokens).cast("long").alias("train_tokens"))).drop("_row", "_scored", "_known", "_logs", "_costs")
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from small_documents import make_docs
 
-from siteledger.llm import repeated_passages
+from siteledger.llm import byte_model, repeated_passages
 from siteledger.llm.byte_model import count_corpus, fit_byte_model, score_texts
 from siteledger.llm.components import connected_components
 from siteledger.llm.repeated_passages import SPAN, repeated_ranges
@@ -218,6 +218,18 @@ def test_byte_model_predicts_like_texts_better_than_others(spark, words, odd_tex
     assert math.isclose(got.base_score, wanted, rel_tol=1e-9)
 
 
+def test_rare_strings_count_as_in_a_model_held_whole(spark, words, odd_texts, monkeypatch):
+    monkeypatch.setattr(byte_model, "FREQUENT_STRINGS", 100)
+    docs = make_docs(spark, odd_texts + [words(50) for _ in range(60)])
+    seen = F.coalesce(F.col("doc_id") % 3 != 0, F.lit(False))
+    model = fit_byte_model(count_corpus(docs.filter(seen)))
+    texts = {r.doc_id: (r.text or "").encode().lower() for r in docs.filter("doc_id > 5").collect()}
+    got = {r.doc_id: r.language_model.score for r in score_texts(docs, seen).filter("doc_id > 5").collect()}
+    assert got.keys() == texts.keys()
+    for doc_id, wanted in zip(texts, model.log10_texts(list(texts.values()))):
+        assert math.isclose(got[doc_id], wanted, rel_tol=1e-9), doc_id
+
+
 def test_the_next_bytes_of_every_context_share_one_probability(spark, words):
     texts = ["", None, "", "tea", "tea", "toe"] + [words(6) for _ in range(60)] + [""] * 30
     model = fit_byte_model(count_corpus(make_docs(spark, texts)))
