@@ -33,3 +33,15 @@ def test_transporter_reach(spark):
         "T2": (None, 1, 1, 1, dt.date(2024, 1, 5), dt.date(2024, 1, 5)),
         "T9": (None, 1, 1, 1, dt.date(2025, 1, 2), dt.date(2025, 1, 2)),
     }
+
+
+def test_the_shuffle_is_as_wide_as_the_table(spark):
+    """A task's part must not grow with the table, so no shuffle of manifests has a fixed number of parts."""
+    manifests = spark.range(40, numPartitions=40).selectExpr(
+        "concat('M', id) AS manifest_tracking_number", "concat('G', id % 7) AS generator_id",
+        "'TX' AS generator_location_state", "'20240105' AS shipped_date", "array('T1') AS transporter_ids")
+    filings = spark.createDataFrame([("T1", "Y", "Alpha Haulers")], FILINGS)
+    reach = transporter_reach(manifests, filings)
+    assert [tuple(r)[2:5] for r in reach.collect()] == [(40, 7, 1)]
+    plan = reach._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(", 160") == 2
