@@ -36,7 +36,7 @@ SHALLOW = 32
 _PART = 4 << 20
 
 #: Text whose fragments are packed together, and text sorted at a time.  Larger packs compress better.
-_PACKED, _SORTED = 32 << 20, 4 << 20
+_PACKED, _SORTED = 12 << 20, 4 << 20
 
 _PLACE_BITS = 23
 _NONE = np.empty(0, np.int64)
@@ -162,7 +162,7 @@ def _by_bucket(ids: list, texts: list[bytes], buckets: int) -> pd.DataFrame:
     text = np.frombuffer(b"".join(texts), np.uint8)
     lengths = np.array([len(t) for t in texts])
     begins = np.cumsum(lengths) - lengths
-    found = [(np.full(len(first), n), first, count, keys) for n, t in enumerate(texts)
+    found = [(np.full(len(first), n, np.int32), first.astype(np.int32), count.astype(np.uint8), keys) for n, t in enumerate(texts)
              for first, count, keys in [_fragments(np.frombuffer(t, np.uint8))]]
     owner, first, count, keys = (np.concatenate(column) for column in zip(*found))
     bucket = (keys >> np.uint64(20)) % np.uint64(buckets)
@@ -171,12 +171,12 @@ def _by_bucket(ids: list, texts: list[bytes], buckets: int) -> pd.DataFrame:
     documents = np.array(ids, np.int64).reshape(-1, 3)
     rows = []
     for part in np.split(order, cuts):
-        size = count[part] + SPAN - 1
+        size = count[part].astype(np.int64) + SPAN - 1
         ends = np.cumsum(size)
         source = np.repeat(begins[owner[part]] + first[part] - (ends - size), size) + np.arange(ends[-1])
         held, place = np.unique(owner[part], return_inverse=True)
         rows.append((int(bucket[part[0]]), _pack(documents[held], place.astype(np.uint16 if len(held) < 65536 else np.int32),
-                                                first[part].astype(np.int32), count[part].astype(np.uint8),
+                                                first[part], count[part],
                                                 text[source].tobytes())))
     out = pd.DataFrame(rows, columns=["bucket", "fragments"])
     return out.assign(id=0, print=0, range=0)
