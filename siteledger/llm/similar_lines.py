@@ -12,8 +12,7 @@ everything else is DataFrame functions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -43,7 +42,8 @@ _TURNS = 4
 
 _VALUES = BANDS * BAND_ROWS
 _OPEN = np.uint64((1 << 64) - 1)
-_PART = 1 << 18
+_PART = 1 << 18  # characters hashed together
+_SHORT = 2000  # characters; longer lines are hashed alone
 
 
 def _mix(hashes: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
@@ -142,20 +142,52 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield signed()
 
 
-def _shingle_set(line: str) -> np.ndarray:
-    return np.unique(shingle_hashes(line))
-
-
-_short_shingle_set = lru_cache(maxsize=1 << 11)(_shingle_set)
-
-
-def _share(a: str, b: str) -> float:
-    """The Jaccard similarity of two lines' shingles; both have some."""
-    sets = [(_short_shingle_set if len(line) < 2000 else _shingle_set)(line) for line in (a, b)]
-    merged = np.concatenate(sets)
-    merged.sort(kind="stable")  # two sorted runs are merged in one pass
-    both = np.count_nonzero(merged[1:] == merged[:-1])
-    return both / (len(merged) - both)
+def _shingle_sets(lines: Iterable[str]) -> dict[str, np.ndarray]:
+    """The different shingle hashes of each line, in order; short lines are hashed together."""
+    sets: dict[str, np.ndarray] = {}
+    group, held = [], 0
+    for line in [*dict.fromkeys(lines), None]:
+        if group and (line is None or held + len(line) > _PART):
+            for member, hashes in zip(group, _hash_together(group)):
+                hashes.sort()
+                new = np.ones(len(hashes), bool)
+                np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+                sets[member] = hashes[new]
+            group, held = [], 0
+        if line is not None:
+            group.append(line)
+            held += len(line)
+    return sets
+
+
+def are_similar(a: Sequence[str], b: Sequence[str], similarity: float) -> list[bool]:
+    """Whether the lines of each pair share that part of their shingles; all lines have some.
+
+    Most pairs are told apart by counting how many shingles of one line have a
+    place in a table that marks those of the other.  That count is never too
+    low, so only pairs that reach the number needed are compared exactly.
+    """
+    sets = _shingle_sets(line for line in (*a, *b) if len(line) < _SHORT)
+    table, marked, marks = np.zeros(1 << 16, bool), None, np.zeros(0, np.uint16)
+    found = []
+    for one, other in zip(a, b):
+        x, y = (sets[line] if len(line) < _SHORT else np.unique(shingle_hashes(line)) for line in (one, other))
+        least = similarity / (1 + similarity) * (len(x) + len(y)) - 1e-6
+        if min(len(x), len(y)) < least:
+            found.append(False)
+            continue
+        if marked != other:
+            table[marks] = False
+            marked, marks = other, y.astype(np.uint16)
+            table[marks] = True
+        if np.count_nonzero(table[x.astype(np.uint16)]) < least:
+            found.append(False)
+            continue
+        merged = np.concatenate((x, y))
+        merged.sort()
+        both = np.count_nonzero(merged[1:] == merged[:-1])
+        found.append(both / (len(merged) - both) >= similarity)
+    return found
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -165,18 +197,15 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         .filter(F.col("line").rlike(r"\S")).withColumn("hash", F.xxhash64("line"))
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (``hash`` and ``first``) whose lines are similar."""
-    @F.pandas_udf("double")
-    def share_of_shingles(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([_share(*lines) for lines in zip(a, b)], dtype="float64")
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``hash`` and ``first``) whose lines are similar; ``texts`` has each line once, by its hash."""
+    @F.pandas_udf("boolean")
+    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series(are_similar(a.tolist(), b.tolist(), similarity), dtype="bool")
 
     pairs = materialize(pairs.distinct(), "line_pairs")
-    named = pairs.select("hash").union(pairs.select("first")).distinct()
-    texts = materialize(lines.select("hash", "line").join(named, "hash", "left_semi").dropDuplicates(["hash"]),
-                        "candidate_lines")
     with_texts = pairs.join(texts.toDF("hash", "a"), "hash").join(texts.toDF("first", "b"), "first")
-    return materialize(with_texts.filter(share_of_shingles("a", "b") >= similarity).select("hash", "first"), "line_links")
+    return materialize(with_texts.filter(similar("a", "b")).select("hash", "first"), "line_links")
 
 
 def _groups(docs: DataFrame, text: str, lines: DataFrame, similarity: float) -> DataFrame:
@@ -191,8 +220,11 @@ def _groups(docs: DataFrame, text: str, lines: DataFrame, similarity: float) ->
     compared = materialize(members.select(
         "*", F.first("hash").over(in_band).alias("first"), F.first("marks").over(in_band).alias("first_marks"),
         F.lag("hash").over(in_band).alias("before")).filter("hash <> first and hash <> before").drop("before"), "line_bands")
+    named = compared.select("hash").union(compared.select("first")).distinct()
+    texts = materialize(lines.select("hash", "line").join(named, "hash", "left_semi").dropDuplicates(["hash"]),
+                        "candidate_lines")
     to_first = connected_components(_similar(
-        compared.filter(alike("marks", "first_marks")).select("hash", "first"), lines, similarity), "hash", "first")
+        compared.filter(alike("marks", "first_marks")).select("hash", "first"), texts, similarity), "hash", "first")
 
     def with_group(rows: DataFrame, line: str, group: str) -> DataFrame:
         return rows.join(to_first.toDF(line, group), line, "left").withColumn(group, F.coalesce(group, line))
@@ -204,7 +236,7 @@ def _groups(docs: DataFrame, text: str, lines: DataFrame, similarity: float) ->
     pairs = grouped.filter("apart").join(others, "band").filter(
         (F.col("group") != F.col("other_group")) & (~F.col("other_apart") | (F.col("hash") > F.col("other"))) & alike("marks", "other_marks"))
     among_others = _similar(pairs.select(F.greatest("hash", "other").alias("hash"), F.least("hash", "other").alias("first")),
-                            lines, similarity)
+                            texts, similarity)
     return connected_components(to_first.toDF("hash", "first").union(among_others), "hash", "first")
 
 

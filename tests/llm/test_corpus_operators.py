@@ -17,7 +17,7 @@ from siteledger.llm.byte_model import count_corpus, fit_byte_model, score_texts
 from siteledger.llm.components import connected_components
 from siteledger.llm.repeated_passages import SPAN, repeated_ranges
 from siteledger.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
-from siteledger.llm.similar_lines import SHINGLE_CHARS, drop_repeated_lines
+from siteledger.llm.similar_lines import SHINGLE_CHARS, are_similar, drop_repeated_lines
 from siteledger.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
 
 
@@ -175,6 +175,20 @@ def test_short_lines_that_differ_in_one_word_are_found(spark, words):
     assert sum(b in kept for _, b in pairs) <= 3
 
 
+def test_pairs_compared_together_equal_pairs_compared_one_by_one(words):
+    rng = random.Random(6)
+    pairs = [("-" * 5, "-" * 90), ("abcde", "abcde"), ("abcde", "abcdef"), ("abcdefgh", "abcdefghi")]
+    for size in [8, 30, 60, 500] * 60:
+        line = words(size).split()
+        other = list(line)
+        for _ in range(rng.randint(0, size // 8)):
+            other[rng.randrange(size)] = words(1)
+        pairs += [(" ".join(line), " ".join(other)), (" ".join(other), pairs[-1][0])]
+    wanted = [share_of_shingles(a, b) >= 0.8 for a, b in pairs]
+    assert 50 < sum(wanted) < len(pairs) - 50
+    assert are_similar([a for a, _ in pairs], [b for _, b in pairs], 0.8) == wanted
+
+
 def test_lines_linked_only_through_others_are_one_group(spark, words):
     chains = []
     for _ in range(40):
