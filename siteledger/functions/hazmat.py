parse_shipping_descriptions: read each field with one pattern search

Symptom: splitting the printed descriptions took far more CPU than reading and de-duplicating them.
Evidence: on 1.1 million waste lines 33 of 34 JVM seconds went into the last stage, where every field repeated the searches for UN number, ending and parentheses.
Fix: one pattern with a group per field replaces the chained searches; results are the same, except that texts with characters outside the 16-bit range before the UN number are no longer cut one place off.
Effect: at 1 GB of input CPU 636 -> 350 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 43 -> 20 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2051 -> 962 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 105 -> 41 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 715 -> 382 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 50 -> 22 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,9 +1,9 @@
 """Read the parts of printed hazardous-materials shipping descriptions.
 
 A description such as ``UN1993, WASTE LIQUIDS, N.O.S. (ACETONE), 3, PG II``
-begins with a UN number and ends with hazard class and packing group.  Both
-ends are looked up first; what lies between is the shipping name, with the
-technical names in parentheses behind it.
+begins with a UN number and ends with hazard class and packing group.  What
+lies between is the shipping name, with the technical names in parentheses
+behind it.  One pattern holds all parts, so each field reads the text once.
 """
 
 from __future__ import annotations
@@ -14,39 +14,25 @@ from pyspark.sql import functions as F
 SHIPPING_FIELDS = ("un_number", "shipping_name", "technical_names", "hazard_class",
                    "subsidiary_class", "packing_group")
 
-#: A UN number and the comma behind it.
-_NUMBER = "UN[0-9]{4},"
+_CLASS, _SUBSIDIARY, _GROUP = "[0-9]{1,2}(?:[.][0-9])?", "[(][^)]*[)]", "[IVX]{1,3}"
 
 #: The end: a comma, the hazard class, perhaps a subsidiary class in parentheses, and the packing group.
-_ENDING = r",\s*([0-9]{1,2}([.][0-9])?)\s*([(][^)]*[)])?\s*,?\s*(PG)?\s*([IVX]{1,3})"
+_ENDING = rf",\s*{_CLASS}\s*(?:{_SUBSIDIARY})?\s*,?\s*(?:PG)?\s*{_GROUP}"
 
-
-def _parts(text: Column) -> Column:
-    """A struct of all fields, each '' when the description doesn't fit."""
-    start = F.regexp_instr(text, F.lit(_NUMBER))
-    rest = F.substr(text, start + len("UN0000,"))
-    ending, bracket = F.regexp_instr(rest, F.lit(_ENDING)), F.instr(rest, "(")
-    inside = F.substr(rest, bracket + 1)
-    closing = F.regexp_instr(inside, F.lit(r"[)]\s*" + _ENDING))
+#: A whole description, with a group for each of the fields.
+_DESCRIPTION = "".join([
+    "(?s)^(?>.*?(UN[0-9]{4}),)",  # only the first UN number counts
+    f"(?!{_ENDING})",  # a name is needed
     # The shortest name counts, so it stops at the first parenthesis that is closed right before an ending.
-    named = (bracket > 1) & (bracket < ending) & (closing > 0)
-    tail = F.when(named, F.substr(inside, closing + 1)).otherwise(F.substr(rest, ending))
-    fits = (start > 0) & (ending > 1)
-
-    def field(value: Column) -> Column:
-        return F.when(text.isNull(), F.lit(None)).when(fits, F.trim(value)).otherwise("")
-
-    values = (F.substr(text, start, F.lit(6)),
-              F.when(named, F.substr(rest, F.lit(1), bracket - 1)).otherwise(F.substr(rest, F.lit(1), ending - 1)),
-              F.when(named, F.substr(inside, F.lit(1), closing - 1)).otherwise(""),
-              F.regexp_extract(tail, _ENDING, 1), F.btrim(F.regexp_extract(tail, _ENDING, 3), F.lit("()")),
-              F.regexp_extract(tail, _ENDING, 5))
-    return F.struct(*[field(value).alias(name) for name, value in zip(SHIPPING_FIELDS, values)])
+    # Without such a one, parentheses belong to the name.
+    rf"([^(]+?|.+?(?={_ENDING}))(?:[(](.*?)[)]\s*)?",
+    rf",\s*({_CLASS})\s*({_SUBSIDIARY})?\s*,?\s*(?:PG)?\s*({_GROUP})"])
 
 
 def shipping_field(col: Column | str, field: str) -> Column:
     """One parsed field; '' when the description does not fit, NULL for NULL."""
-    return _parts(F.col(col) if isinstance(col, str) else col)[field]
+    found = F.regexp_extract(col, _DESCRIPTION, SHIPPING_FIELDS.index(field) + 1)
+    return F.trim(F.btrim(found, F.lit("()")) if field == "subsidiary_class" else found)
 
 
 def parse_shipping_description(col: Column | str) -> list[Column]:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from siteledger.functions import (email_domain, generator_status, is_present, like, parse_compact,
                                   parse_mdy_dash, parse_mdy_slash, parse_shipping_description, pct,
                                   round_to, safe_ratio, snapshot_stamp, street_address, url_id)
+from siteledger.functions.hazmat import SHIPPING_FIELDS
 from siteledger.functions.text import code_prefix, composite_key
-from siteledger.plans.shipments import waste_line_profile
+from siteledger.plans.shipments import parse_shipping_descriptions, waste_line_profile
 
 
 def one_col(spark, values, ddl="v string"):
@@ -93,11 +94,21 @@ def test_shipping_descriptions(spark):
     ("UN1993, A (B) C, 8, I", ("UN1993", "A (B) C", "", "8", "", "I")),  # only names right before the class
     ("UN1993, A (B, 3, II), 4, I", ("UN1993", "A", "B, 3, II", "4", "", "I")),
     ("UN1993, A, 8 I", ("UN1993", "A", "", "8", "", "I")), ("UN1993,A,8PGI", ("UN1993", "A", "", "8", "", "I")),
-    ("UN1993, A, 2.1", ("",) * 6), ("UN1993, A, II", ("",) * 6), ("", ("",) * 6)])
+    ("UN1993, A, 2.1", ("",) * 6), ("UN1993, A, II", ("",) * 6), ("", ("",) * 6),
+    ("UN1993,, 3, II, B, 8, I", ("",) * 6), ("UN1993,, 3, II UN1230, B, 8, I", ("",) * 6),  # no name
+    ("UN1993,(A) B (C), 8, I", ("UN1993", "(A) B (C)", "", "8", "", "I")),  # a name that begins with a parenthesis
+    ("UN1993, A\nB, 3 ((8), II", ("UN1993", "A\nB", "", "3", "8", "II")),
+    ("\U0001F6E2 UN1993, A (B), 3, II", ("UN1993", "A", "B", "3", "", "II"))])  # a character outside the 16-bit range
 def test_every_clause_of_a_shipping_description(spark, text, fields):
     assert tuple(one_col(spark, [text]).select(*parse_shipping_description("v")).first()) == fields
 
 
+def test_each_shipping_field_searches_the_text_once(spark):
+    lines = one_col(spark, ["UN1993, A, 3, II"]).withColumnRenamed("v", "dot_printed_information")
+    plan = parse_shipping_descriptions(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_") == len(SHIPPING_FIELDS)
+
+
 def test_waste_lines_are_profiled_with_their_fields(spark):
     both = "UN1993, PAINT, 3, II"
     rows = [("M1", both, None), ("M1", both, None), ("M2", both, None), ("M2", None, " rags "), ("M3", None, None)]
