op13_quality_classifier: count a short text's features by sorting them

Symptom: scoring documents kept the Python workers busy for most of the run, whatever the length of a text.
Evidence: each text filled and searched tables of 131,072 counters twice over, about 1 of 1.6 ms; picking runs of characters by index took much of the rest.
Fix: texts with fewer runs than counters sort their features instead, and runs are hashed in slices; features, counts and model stay the same.
Effect: at 0.6 GB of input CPU 629 -> 354 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 40 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4825 -> 2372 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 105 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 433 -> 266 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -46,31 +46,31 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def _hash_part(spaced: str) -> np.ndarray:
     """Buckets of the words, runs and pairs in a text that begins and ends with a space and has no two in a row."""
-    codes = np.frombuffer(spaced.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    codes = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * _powers(_BASE, len(codes) - 1))])
     back = _powers(_BACK, len(codes))
     space = np.flatnonzero(codes == 0x20)
-    begins, ends = [space[:-1] + 1], [space[1:]]
+    begin, end = space[:-1] + 1, space[1:]
+    words = (total[end] - total[begin]) * back[begin]
+    # Pairs of words hash by their difference, so that any word said twice in a row gives the same bucket.
+    found = [words, words[1:] - words[:-1]]
     inner = np.cumsum(codes == 0x20)  # spaces up to and including each place
     for size in RUNS:
-        first = np.arange(len(codes) - size + 1)
+        places = len(codes) - size + 1
+        runs = (total[size:] - total[:-size]) * back[:places]
         # A run may begin or end with a space, but not reach past it, nor be a word that is counted already.
-        use = first[inner[first + size - 2] == inner[first]]
-        begins.append(use)
-        ends.append(use + size)
-    begin, end = np.concatenate(begins), np.concatenate(ends)
-    hashes = (total[end] - total[begin]) * back[begin]
-    # Pairs of words hash by their difference, so that any word said twice in a row gives the same bucket.
-    words = hashes[:len(space) - 1]
-    hashes = np.concatenate([hashes, words[1:] - words[:-1]])
+        found.append(runs[inner[size - 2:size - 2 + places] == inner[:places]])
+    hashes = np.concatenate(found)
     hashes ^= hashes >> np.uint64(29)
-    return (hashes * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    return (hashes * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
 
 def count_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The different buckets of a text and how often each occurs.  The end of a line counts as a word."""
     words = (text or "").replace("\n", " \n ").split(" ") + ["\n"]
     spaced = " ".join(filter(None, words))
+    if len(spaced) * len(RUNS) < 1 << BUCKET_BITS:  # sorting a few buckets is quicker than going through all
+        return np.unique(_hash_part(f" {spaced} "), return_counts=True)
     counts, at = np.zeros(1 << BUCKET_BITS, np.int64), 0
     while at < len(spaced):
         end = spaced.find(" ", at + _PART)

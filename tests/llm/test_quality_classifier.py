@@ -28,6 +28,14 @@ def test_features_are_words_pairs_and_runs_of_characters(odd_texts):
         assert len(wanted) * 0.98 <= len(buckets) <= len(wanted)  # hashing puts few together
 
 
+def test_short_and_long_texts_are_counted_alike(words):
+    line, times = words(100), 200
+    once, often = (dict(zip(*count_features(text))) for text in (line, "\n".join([line] * times)))
+    more = [count - times * once.get(bucket, 0) for bucket, count in often.items()]
+    # Between the lines, each line end makes a pair with the next word.
+    assert [m for m in more if m] == [times - 1] and once.keys() <= often.keys()
+
+
 def test_unseen_texts_are_told_apart(spark, words):
     def texts(first, n):
         return [(first + i, words(60) if i % 3 else " ".join(f"{w}***" for w in words(60).split())) for i in range(n)]
